@@ -1,0 +1,5 @@
+"""Reading the Parquet tables a job starts from."""
+
+from stowage.session import read_table
+
+__all__ = ["read_table"]
