@@ -60,14 +60,14 @@ def write_manifests(chunked: DataFrame, root: str) -> None:
     )
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def _versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    fs, path = _hadoop_fs(spark, root)
+    fs, path = hadoop_fs(spark, root)
     if not fs.exists(path):
         return []
     found = []
