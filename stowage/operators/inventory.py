@@ -68,7 +68,8 @@ def mlsd_files(lines: DataFrame, with_facts: bool = False) -> DataFrame:
     files = parse_mlsd_listing(lines).where(F.col("type") == "file")
     if not with_facts:
         return files.groupBy("year", "name").agg(F.max("size").alias("size"))
-    best = F.max(F.struct(F.coalesce("size", F.lit(-1)).alias("rank"), "size", "facts", "modify"))
+    rank = F.struct(F.coalesce("size", F.lit(-1)), F.coalesce("modify", F.lit("")))
+    best = F.max_by(F.struct("size", "facts", "modify"), rank)
     return files.groupBy("year", "name").agg(best.alias("b")).select(
         "year", "name", "b.size", "b.modify", "b.facts"
     )
