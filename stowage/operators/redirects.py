@@ -13,13 +13,14 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from stowage.session import ship_by_value, shared_dir
 
 ship_by_value(__name__)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def resolve_reference(base: pd.Series, ref: pd.Series) -> pd.Series:
     """RFC 3986 resolution of ``ref`` against ``base``."""
     from urllib.parse import urljoin

@@ -334,7 +334,11 @@ def record_line_ranges(warc_files: DataFrame) -> DataFrame:
     ``record_no`` counts marker lines up to and including each line; lines
     before the first marker form record 0. Lines keep their trailing CR.
     """
-    split = warc_files.select("path", F.split("content", "\n", -1).alias("lines"))
+    # The generator keeps the split array materialized once per file; a plain
+    # projection would be inlined into the lambdas below and re-split per line.
+    split = warc_files.select(
+        "path", F.explode(F.array(F.split("content", "\n", -1))).alias("lines")
+    )
     marker = _strip("get(lines, i)")
     ranged = split.selectExpr(
         "path",
