@@ -191,3 +191,135 @@ def unresolved_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def transfer_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest logged checksum per file against the bytes now stored."""
     return transfer.verify_stored(_t(spark, tables_dir, "transfer_log"), _t(spark, tables_dir, "archive_files"))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return, used as tests.
+
+_ENTRIES = r"""
+manifests AS (
+  SELECT TRY_CAST(regexp_extract(key, '^archive/tmp/chunks/chunks_([0-9]+)\.json$', 1) AS BIGINT) AS chunk_id, body
+  FROM manifest_files WHERE regexp_full_match(key, 'archive/tmp/chunks/chunks_[0-9]+\.json')
+),
+raw_entries AS (
+  SELECT chunk_id, CAST(j.key AS INTEGER) AS position, j.value AS e
+  FROM manifests, json_each(manifests.body) AS j
+),
+entries AS (
+  SELECT chunk_id, position,
+         CASE WHEN json_type(e, '$.name') = 'VARCHAR' THEN e ->> '$.name' END AS name,
+         CASE WHEN json_type(e, '$.year') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(e ->> '$.year' AS INTEGER)
+              WHEN json_type(e, '$.year') = 'VARCHAR' AND regexp_full_match(e ->> '$.year', '[0-9]+')
+              THEN TRY_CAST(e ->> '$.year' AS INTEGER) END AS year,
+         CASE WHEN json_type(e, '$.size') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              THEN CAST(trunc(CAST(e ->> '$.size' AS DOUBLE)) AS BIGINT) END AS size,
+         CASE WHEN json_type(e, '$.modify') = 'VARCHAR' THEN e ->> '$.modify' END AS modify,
+         CASE WHEN json_type(e, '$.type') = 'VARCHAR' THEN e ->> '$.type' END AS type,
+         coalesce(json_type(e, '$.year') = 'VARCHAR', false) AS year_is_string
+  FROM raw_entries
+)"""
+
+# Manifest entries, one typed row each.
+MANIFEST_ENTRIES_SQL = f"WITH {_ENTRIES.strip()} SELECT chunk_id, position, name, year, size, modify, type FROM entries"
+
+# Sorted years and entry count per manifest.
+CHUNK_YEARS_SQL = f"""
+WITH {_ENTRIES.strip()}
+SELECT m.chunk_id,
+       coalesce((SELECT list_sort(list_distinct(list(year))) FROM entries e
+                 WHERE e.chunk_id = m.chunk_id AND year IS NOT NULL), []) AS years,
+       (SELECT count(*) FROM entries e WHERE e.chunk_id = m.chunk_id) AS entries
+FROM (SELECT DISTINCT chunk_id FROM manifests) m
+"""
+
+# Entries, files, bytes, year span and string years per manifest.
+CHUNK_STATS_SQL = f"""
+WITH {_ENTRIES.strip()}
+SELECT chunk_id, count(*) AS entries, count(DISTINCT (year, name)) AS files,
+       CAST(coalesce(sum(coalesce(size, 0)), 0) AS BIGINT) AS bytes,
+       min(year) AS min_year, max(year) AS max_year, bool_or(year_is_string) AS string_years
+FROM entries GROUP BY chunk_id
+"""
+
+# Every named, dated entry with source and destination paths.
+COPY_PLAN_SQL = f"""
+WITH {_ENTRIES.strip()}
+SELECT chunk_id, position, year, name, size,
+       'ftp://ftp.wx-mirror.invalid/pub/data/' || year || '/' || name AS src_path,
+       's3://wx-archive/archive/data/' || year || '/' || name AS dst_path
+FROM entries WHERE name IS NOT NULL AND year IS NOT NULL
+"""
+
+# Primary-copy transfer progress per manifest.
+CHUNK_PROGRESS_SQL = f"""
+WITH {_ENTRIES.strip()},
+files AS (SELECT DISTINCT chunk_id, year, name FROM entries),
+logged AS (
+  SELECT chunk_id, year, name, bool_or(md5sum IS NOT NULL) AS ok
+  FROM transfer_log WHERE NOT validation GROUP BY ALL
+),
+per_chunk AS (
+  SELECT f.chunk_id, count(*) AS files, count(*) FILTER (WHERE l.ok) AS copied,
+         count(*) FILTER (WHERE NOT l.ok) AS failing
+  FROM files f LEFT JOIN logged l USING (chunk_id, year, name) GROUP BY f.chunk_id
+),
+runs AS (SELECT chunk_id, count(DISTINCT run_id) AS runs FROM transfer_log WHERE NOT validation GROUP BY 1)
+SELECT m.chunk_id, coalesce(files, 0) AS files, coalesce(copied, 0) AS copied, coalesce(failing, 0) AS failing,
+       coalesce(files, 0) - coalesce(copied, 0) - coalesce(failing, 0) AS untouched, coalesce(runs, 0) AS runs
+FROM (SELECT DISTINCT chunk_id FROM manifests) m
+LEFT JOIN per_chunk USING (chunk_id) LEFT JOIN runs USING (chunk_id)
+"""
+
+# Current outcome per file and destination, with attempts.
+LATEST_OUTCOMES_SQL = """
+WITH best AS (
+  SELECT validation, year, name,
+         max(struct_pack(t := logged_at, ok := md5sum IS NOT NULL, r := run_id, m := md5sum, msg := message)) AS b,
+         count(DISTINCT run_id) AS attempts
+  FROM transfer_log GROUP BY ALL
+)
+SELECT validation, year, name, b.r AS run_id, b.t AS logged_at, b.m AS md5sum, b.msg AS message,
+       b.ok AS ok, attempts
+FROM best
+"""
+
+# Per transfer run: chunk, destination, files, outcomes and span.
+RUN_SUMMARY_SQL = """
+WITH per_file AS (
+  SELECT run_id, year, name, bool_or(md5sum IS NOT NULL) AS ok FROM transfer_log GROUP BY ALL
+),
+counts AS (SELECT run_id, count(*) AS files, count(*) FILTER (WHERE ok) AS succeeded FROM per_file GROUP BY 1),
+runs AS (
+  SELECT run_id, min(chunk_id) AS chunk_id, bool_and(validation) AS validation,
+         min(logged_at) AS first_logged, max(logged_at) AS last_logged
+  FROM transfer_log GROUP BY 1
+)
+SELECT r.run_id, r.chunk_id, r.validation, c.files, c.succeeded, c.files - c.succeeded AS failed,
+       r.first_logged, r.last_logged
+FROM runs r JOIN counts c USING (run_id)
+"""
+
+# Files whose primary transfers never succeeded.
+UNRESOLVED_SQL = """
+WITH fails AS (SELECT * FROM transfer_log WHERE NOT validation AND md5sum IS NULL),
+grouped AS (
+  SELECT year, name, count(DISTINCT run_id) AS failed_runs, max(logged_at) AS last_failed,
+         arg_max(message, (logged_at, message)) AS last_message
+  FROM fails GROUP BY ALL
+)
+SELECT g.*, trim(split_part(last_message, ':', 1), ' ' || chr(9) || chr(10) || chr(13)) AS error_class
+FROM grouped g
+WHERE NOT EXISTS (SELECT 1 FROM transfer_log t WHERE NOT t.validation AND t.md5sum IS NOT NULL
+                  AND t.year = g.year AND t.name = g.name)
+"""
+
+# Latest logged checksum per file against the stored primary bytes.
+VERIFIED_SQL = """
+WITH logged AS (
+  SELECT year, name, arg_max(md5sum, (logged_at, md5sum)) AS logged_md5
+  FROM transfer_log WHERE NOT validation AND md5sum IS NOT NULL GROUP BY ALL
+)
+SELECT l.year, l.name, l.logged_md5, md5(a.raw) AS stored_md5,
+       CASE WHEN a.raw IS NULL THEN 'not_stored' WHEN md5(a.raw) = l.logged_md5 THEN 'verified'
+            ELSE 'corrupt' END AS status
+FROM logged l LEFT JOIN archive_files a ON a.path = 's3://wx-archive/archive/data/' || l.year || '/' || l.name
+"""
