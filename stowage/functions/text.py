@@ -5,18 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space, as str.strip() removes it ("trim" keeps \r).
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space that str.strip() removes from ASCII text ("trim" keeps \r).
+WHITE_SPACE = " \t\n\r\f\v"
 
 
 def strip(c: Column) -> Column:
     """Remove leading and trailing white space, including CR and tabs."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
-
-
-def strip_sql(expr: str) -> str:
-    """The same as :func:`strip` for use inside SQL lambda bodies."""
-    return f"regexp_replace({expr}, '^\\\\s+|\\\\s+$', '')"
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def drop_trailing_cr(c: Column) -> Column:

@@ -20,31 +20,34 @@ from stowage.functions import as_long, as_non_negative_long, host_of, segment_af
 from stowage.sources.warc import frame_warc
 
 MARKER = "WARC/1.0"
-_STRIP = "regexp_replace({}, '^\\\\s+|\\\\s+$', '')"
+# White space as str.strip() removes it for ASCII text.
+_WS = "' \\t\\n\\r\\u000C\\u000B'"
 
 
 def _strip(e: str) -> str:
-    return _STRIP.format(e)
-
-
-def _complete_lines(text: str, complete: str) -> str:
-    lines = f"split({text}, '\\n', -1)"
-    return f"(case when {complete} then {lines} else slice({lines}, 1, greatest(size({lines}) - 1, 0)) end)"
+    return f"btrim({e}, {_WS})"
 
 
 def field_map(text: str, complete: str = "true") -> Column:
-    """Map of the ``Name: value`` lines of ``text`` (SQL expressions)."""
-    lines = _complete_lines(text, complete)
-    name = _strip("substring_index(l, ':', 1)")
-    value = _strip("substring(l, instr(l, ':') + 1)")
+    """Map of the ``Name: value`` lines of column ``text`` (SQL expressions).
+
+    When ``complete`` is false the text after its last newline is a cut-off
+    line and is dropped. The fold keeps the last value of a repeated name.
+    """
+    whole = (
+        f"(case when {complete} then {text} else substring({text}, 1, "
+        f"length({text}) - length(substring_index({text}, '\\n', -1))) end)"
+    )
     pairs = (
-        f"filter(transform({lines}, l -> named_struct('k', {name}, 'v', {value}, "
-        "'has', instr(l, ':') > 0)), p -> p.has and p.k != '')"
+        f"transform(filter(split({whole}, '\\n', -1), l -> instr(l, ':') > 0), "
+        f"l -> named_struct('k', {_strip('substring_index(l, chr(58), 1)')}, "
+        f"'v', {_strip('substring(l, instr(l, chr(58)) + 1)')}))"
     )
-    deduped = (
-        f"filter({pairs}, (p, i) -> not exists(slice({pairs}, i + 2, size({pairs})), q -> q.k = p.k))"
+    fold = (
+        f"aggregate(filter({pairs}, p -> p.k != ''), cast(map() as map<string,string>), "
+        "(acc, p) -> map_concat(map_filter(acc, (k, v) -> k != p.k), map(p.k, p.v)))"
     )
-    return F.expr(f"map_from_entries(transform({deduped}, p -> struct(p.k, p.v)))")
+    return F.expr(fold)
 
 
 def _http_split(block: Column) -> tuple[Column, Column, Column]:
