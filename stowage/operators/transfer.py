@@ -4,7 +4,8 @@
 twice or recompute a DataFrame, so each copy is written under a temporary
 name and then moved into place, a file already present with the same bytes
 is left alone, and names that would leave the destination root are
-rejected. The outcome table is written once and both ledgers are read from
+rejected. A destination already holding other bytes is left as it is
+and reported as an error. The outcome table is written once and both ledgers are read from
 it, so a rerun of the ledger step never copies again.
 """
 
@@ -106,14 +107,17 @@ def _copy_batches(store_root: str):
                     size = len(raw)
                     try:
                         info = filesystem.get_file_info(target)
+                        present = info.type != pafs.FileType.NotFound
                         same = False
                         if info.type == pafs.FileType.File and info.size == size:
-                            with filesystem.open_input_stream(target) as f:
+                            with filesystem.open_input_stream(target, compression=None) as f:
                                 same = hashlib.md5(f.read()).hexdigest() == digest
-                        if not same:
+                        if present and not same:
+                            raise FileExistsError(f"{target} holds other bytes; not replaced")
+                        if not present:
                             filesystem.create_dir(os.path.dirname(target), recursive=True)
                             temp = f"{target}.{uuid.uuid4().hex}.part"
-                            with filesystem.open_output_stream(temp) as f:
+                            with filesystem.open_output_stream(temp, compression=None) as f:
                                 f.write(raw)
                             filesystem.move(temp, target)
                     except Exception as exc:

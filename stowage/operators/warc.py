@@ -13,7 +13,7 @@ lines into per-record arrays inside the file's row, so no line is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowage.functions import as_long, as_non_negative_long, host_of, segment_after, warc_sha1
@@ -222,18 +222,34 @@ def host_status(records: DataFrame) -> DataFrame:
 
 
 def fetch_times(records: DataFrame) -> DataFrame:
-    """Average and largest fetch time per host, metadata joined to responses."""
-    meta = records.where(F.col("warc_type") == "metadata").select(
+    """Average and largest fetch time per host, metadata matched to responses.
+
+    One pass: metadata rows are keyed by the response id they point to and
+    response rows by their own id, grouped per file and id, then per host.
+    Record ids are unique within a file, so each fetch meets one response.
+    """
+    t = F.col("warc_type")
+    is_meta = (t == "metadata") & F.col("concurrent_to").isNotNull()
+    is_resp = (t == "response") & F.col("record_id").isNotNull()
+    ms = as_long(F.try_element_at("body", F.lit("fetchTimeMs")))
+    keyed = records.where(is_meta | is_resp).select(
         "path",
-        F.col("concurrent_to").alias("response_id"),
-        as_long(F.try_element_at("body", F.lit("fetchTimeMs"))).alias("ms"),
-    ).where(F.col("ms").isNotNull() & F.col("response_id").isNotNull())
-    resp = records.where(F.col("warc_type") == "response").select(
-        "path", F.col("record_id").alias("response_id"), host_of(F.col("target_uri")).alias("host")
+        F.when(is_resp, F.col("record_id")).otherwise(F.col("concurrent_to")).alias("response_id"),
+        F.when(is_meta & ~is_resp, ms).alias("ms"),
+        F.when(is_resp, host_of(F.col("target_uri"))).alias("host"),
+        is_resp.alias("is_resp"),
     )
-    joined = meta.join(resp, ["path", "response_id"])
-    return joined.groupBy("host").agg(
-        F.count("*").alias("fetches"), F.avg("ms").alias("mean_ms"), F.max("ms").alias("max_ms")
+    per_response = keyed.groupBy("path", "response_id").agg(
+        F.count_if("is_resp").alias("responses"),
+        F.max("host").alias("host"),
+        F.count("ms").alias("n"),
+        F.sum("ms").alias("total"),
+        F.max("ms").alias("longest"),
+    ).where((F.col("responses") > 0) & (F.col("n") > 0))
+    return per_response.groupBy("host").agg(
+        F.sum(F.col("n") * F.col("responses")).alias("fetches"),
+        (F.sum(F.col("total") * F.col("responses")) / F.sum(F.col("n") * F.col("responses"))).alias("mean_ms"),
+        F.max("longest").alias("max_ms"),
     )
 
 
@@ -274,14 +290,26 @@ def file_structure(files: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def unanswered_requests(records: DataFrame) -> DataFrame:
-    """Requests with no response in the same file pointing back to them."""
-    req = records.where(F.col("warc_type") == "request")
-    answered = records.where(F.col("warc_type") == "response").select(
-        "path", F.col("concurrent_to").alias("record_id")
-    ).where(F.col("record_id").isNotNull()).distinct()
-    return req.join(answered, ["path", "record_id"], "left_anti").select(
-        "path", "record_no", "record_id", F.col("target_uri").alias("target_uri")
+    """Requests with no response in the same file pointing back to them.
+
+    One pass: requests keyed by their id and responses by the id they
+    answer meet in one window per file and id; requests without an id can
+    never be answered and skip the shuffle.
+    """
+    t = F.col("warc_type")
+    cols = ["path", "record_no", "record_id", "target_uri"]
+    rows = records.where((t == "request") | ((t == "response") & F.col("concurrent_to").isNotNull()))
+    keyed = rows.select(
+        *cols, (t == "request").alias("is_req"),
+        F.when(t == "request", F.col("record_id")).otherwise(F.col("concurrent_to")).alias("_key"),
     )
+    per_id = Window.partitionBy("path", "_key")
+    answered = keyed.where(F.col("_key").isNotNull()).withColumn(
+        "_answers", F.count_if(~F.col("is_req")).over(per_id)
+    )
+    open_requests = answered.where(F.col("is_req") & (F.col("_answers") == 0)).select(*cols)
+    without_id = keyed.where(F.col("is_req") & F.col("_key").isNull()).select(*cols)
+    return open_requests.unionByName(without_id)
 
 
 def warcinfo_catalog(records: DataFrame) -> DataFrame:
@@ -318,12 +346,16 @@ def heavy_hosts(records: DataFrame, share: float = 0.05) -> DataFrame:
     """Hosts with at least ``share`` of all responses, with their counts.
 
     Counts per host are combined map-side, so the shuffle carries at most
-    one row per host and task; the total is a scalar subquery.
+    one row per host and task. The per-host table is checkpointed once; the
+    total is a scalar subquery over it, so the records are read once.
     """
+    from stowage.session import shared_dir
+
+    shared_dir(records.sparkSession)
     rows = responses(records, complete_only=False)
-    total = rows.agg(F.count("*").alias("n"))
-    per_host = rows.where(F.col("host").isNotNull()).groupBy("host").agg(F.count("*").alias("c"))
-    return per_host.where(F.col("c") >= F.lit(share) * total.scalar()).select(
+    per_host = rows.groupBy("host").agg(F.count("*").alias("c")).checkpoint()
+    total = per_host.agg(F.sum("c").alias("n"))
+    return per_host.where(F.col("host").isNotNull() & (F.col("c") >= F.lit(share) * total.scalar())).select(
         "host", F.col("c").cast("double").alias("responses_estimate")
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stowage import layout
 from stowage.operators import integrity
 from stowage.session import read_table, run_dir
-from stowage.sinks import write_report_csv
+from stowage.sinks import commit_version, next_version, write_report_csv
 from stowage.sources.archive import scan_year_range as _scan_year_range
 
 
@@ -42,11 +42,13 @@ def archive_reconcile(
     The classification is written once as a table, which cuts the lineage
     back to the file scan; the mismatch report (``key,path_1,md5sum_1,
     path_2,md5sum_2``) and the match report (``year,key,path,md5sum``) are
-    header-less CSV read from it. A rerun replaces all three.
+    header-less CSV read from it. Each run writes a new version folder
+    ``v=N`` under ``out_dir`` and marks it committed when all three are
+    complete, so a rerun replaces the reports without deleting the old ones.
     """
-    out = out_dir or run_dir(spark, "archive_reconcile")
+    out = next_version(spark, out_dir or run_dir(spark, "archive_reconcile"))
     reconciled = integrity.reconcile_copies(_files(spark, tables_dir), start_year, end_year)
-    reconciled.write.mode("overwrite").parquet(f"{out}/reconciled")
+    reconciled.write.parquet(f"{out}/reconciled")
     table = spark.read.parquet(f"{out}/reconciled")
     write_report_csv(
         integrity.checksum_mismatches(table), f"{out}/mismatch_report",
@@ -56,6 +58,7 @@ def archive_reconcile(
         integrity.checksum_matches(table), f"{out}/match_report",
         integrity.MATCH_REPORT_COLUMNS,
     )
+    commit_version(spark, out)
     return table
 
 

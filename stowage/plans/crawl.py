@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stowage.operators import redirects, warc
 from stowage.session import read_table, run_dir
+from stowage.sinks import commit_version, next_version
 from stowage.sources.warc import scan_warc_records as _scan_warc_records
 
 
@@ -36,13 +37,14 @@ def warc_record_extract(spark: SparkSession, tables_dir: str, out_dir: str | Non
     Records that are cut off or whose Content-Length does not parse are
     also written to a quarantine table with their path and record number.
     """
-    out = out_dir or run_dir(spark, "warc_record_extract")
+    out = next_version(spark, out_dir or run_dir(spark, "warc_record_extract"))
     records = _records(spark, tables_dir).drop("is_http", "body")
-    records.write.mode("overwrite").parquet(f"{out}/records")
+    records.write.parquet(f"{out}/records")
     table = spark.read.parquet(f"{out}/records")
     table.where(~F.col("complete") | F.col("content_length").isNull()).select(
         "path", "record_no", "warc_type", "record_id", "content_length", "complete", "header"
-    ).write.mode("overwrite").parquet(f"{out}/quarantine")
+    ).write.parquet(f"{out}/quarantine")
+    commit_version(spark, out)
     return table.select(*warc.RECORD_COLUMNS)
 
 

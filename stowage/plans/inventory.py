@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stowage import layout
 from stowage.operators import inventory as inv
 from stowage.session import read_table, run_dir
-from stowage.sinks import CSV_OPTIONS, write_index_csv, write_version
+from stowage.sinks import CSV_OPTIONS, commit_version, next_version, write_index_csv
 from stowage.sinks.files import hadoop_fs
 from stowage.sources import index_csv
 from stowage.sources.listing import scan_inventory as _scan_inventory
@@ -49,11 +49,12 @@ def store_index_build(
     ``year,bytes,path``; the returned table is read back from a Parquet
     copy written in the same pass.
     """
-    out = out_dir or run_dir(spark, "store_index_build")
+    out = next_version(spark, out_dir or run_dir(spark, "store_index_build"))
     index = inv.store_index(_t(spark, tables_dir, "object_listing"), replica=replica)
-    index.write.mode("overwrite").parquet(f"{out}/table")
+    index.write.parquet(f"{out}/table")
     table = spark.read.parquet(f"{out}/table")
     write_index_csv(table, f"{out}/index_csv")
+    commit_version(spark, out)
     return table
 
 
@@ -103,11 +104,12 @@ def parse_unix_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_index_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Index the source server from its long listings and write the index CSV."""
-    out = out_dir or run_dir(spark, "source_index_build")
+    out = next_version(spark, out_dir or run_dir(spark, "source_index_build"))
     index = inv.source_index(_t(spark, tables_dir, "unix_lines"))
-    index.write.mode("overwrite").parquet(f"{out}/table")
+    index.write.parquet(f"{out}/table")
     table = spark.read.parquet(f"{out}/table").select("year", "path", "bytes")
     write_index_csv(table, f"{out}/index_csv")
+    commit_version(spark, out)
     return table
 
 
@@ -148,21 +150,22 @@ def index_line_check(spark: SparkSession, tables_dir: str, out_dir: str | None =
     Flagged lines are written with ``file_key`` and ``line_no`` to a
     quarantine table; the clean rows go to a table of their own.
     """
-    out = out_dir or run_dir(spark, "index_line_check")
+    out = next_version(spark, out_dir or run_dir(spark, "index_line_check"))
     lines = index_csv.index_fields(_t(spark, tables_dir, "index_lines")).withColumn(
         "problem", index_csv.line_problem()
     )
-    lines.write.mode("overwrite").parquet(f"{out}/checked")
+    lines.write.parquet(f"{out}/checked")
     checked = spark.read.parquet(f"{out}/checked")
     flagged = checked.where(F.col("problem").isNotNull()).select("file_key", "line_no", "line", "problem")
-    flagged.write.mode("overwrite").parquet(f"{out}/quarantine")
+    flagged.write.parquet(f"{out}/quarantine")
     clean = checked.where(F.col("problem").isNull() & (F.col("line_no") != 1)).select(
         "file_key", "line_no",
         F.get("fields", 0).cast("int").alias("year"),
         F.get("fields", 1).cast("bigint").alias("bytes"),
         F.get("fields", 2).alias("path"),
     )
-    clean.write.mode("overwrite").parquet(f"{out}/clean")
+    clean.write.parquet(f"{out}/clean")
+    commit_version(spark, out)
     return spark.read.parquet(f"{out}/quarantine")
 
 
@@ -178,21 +181,22 @@ def store_index_upsert(spark: SparkSession, tables_dir: str, index_root: str | N
     """Merge the fresh listing into the primary index and rewrite the index.
 
     Each entry is classified inserted, updated, unchanged or deleted. The
-    new index (all but deleted entries) is written as a new version of a
-    CSV table under ``index_root``; readers keep the previous version until
-    the new one commits.
+    new index (all but deleted entries) is written with the changes as a
+    new version ``v=N`` under ``index_root``; readers keep the previous
+    version until the new one commits.
     """
-    root = index_root or run_dir(spark, "store_index_upsert")
+    root = next_version(spark, index_root or run_dir(spark, "store_index_upsert"))
     old = index_csv.index_entries(_t(spark, tables_dir, "index_lines"), layout.STORE_INDEX_PREFIX)
     new = year_objects(
         _t(spark, tables_dir, "object_listing"), layout.PRIMARY_PREFIX,
         first_year=layout.FIRST_YEAR, last_year=layout.LAST_YEAR,
     ).select("year", F.col("name").alias("path"), F.col("size").alias("bytes"))
     merged = inv.upsert_index(old, new)
-    merged.write.mode("overwrite").parquet(f"{root}/changes")
+    merged.write.parquet(f"{root}/changes")
     changes = spark.read.parquet(f"{root}/changes")
     rewritten = changes.where(F.col("change") != "deleted").select("year", "bytes", "path").repartition(1)
-    write_version(rewritten, f"{root}/index", fmt="csv", header="true", **CSV_OPTIONS)
+    rewritten.write.options(header="true", **CSV_OPTIONS).csv(f"{root}/index")
+    commit_version(spark, root)
     return changes
 
 
@@ -213,8 +217,9 @@ def retry_missing_files(spark: SparkSession, tables_dir: str, manifest_root: str
     retry = missing.select(
         chunk.alias("chunk_id"), "year", F.col("path").alias("name"), F.col("bytes").alias("size")
     )
-    retry.write.mode("overwrite").parquet(f"{root}/planned")
-    planned = spark.read.parquet(f"{root}/planned")
+    plan_dir = next_version(spark, f"{root}/plans")
+    retry.write.parquet(plan_dir)
+    planned = spark.read.parquet(plan_dir)
     numbers = [r.chunk_id for r in planned.select("chunk_id").distinct().collect()]
     fs, _ = hadoop_fs(spark, root)
     jvm = spark.sparkContext._jvm

@@ -16,7 +16,7 @@ from stowage import layout
 from stowage.operators import chunking, manifests, transfer
 from stowage.operators.inventory import mlsd_files
 from stowage.session import read_table, run_dir
-from stowage.sinks import latest_version, write_manifests, write_version
+from stowage.sinks import commit_version, latest_version, next_version, write_manifests, write_version
 from stowage.sources.manifest import manifest_entries
 from stowage.sources.manifest import scan_manifest as _scan_manifest
 
@@ -43,14 +43,15 @@ def listing_chunk_plan(
     Every file lands in exactly one chunk; one JSON manifest per chunk keeps
     the entry's name, integer year, size and listing facts.
     """
-    out = out_dir or run_dir(spark, "listing_chunk_plan")
+    out = next_version(spark, out_dir or run_dir(spark, "listing_chunk_plan"))
     entries = mlsd_files(_t(spark, tables_dir, "mlsd_lines"), with_facts=True)
     chunked = chunking.assign_chunks_prefix(entries, chunk_bytes)
-    chunked.select("year", "name", "size", "chunk_id", "modify", "facts").write.mode("overwrite").parquet(
+    chunked.select("year", "name", "size", "chunk_id", "modify", "facts").write.parquet(
         f"{out}/plan"
     )
     plan = spark.read.parquet(f"{out}/plan")
     write_manifests(plan.select("chunk_id", "name", "year", "size", "facts"), f"{out}/manifests")
+    commit_version(spark, out)
     return plan.select("year", "name", "size", "chunk_id")
 
 
@@ -76,15 +77,16 @@ def manifest_entry_check(spark: SparkSession, tables_dir: str, out_dir: str | No
 
     Flagged entries go to ``quarantine`` and clean ones to ``clean``.
     """
-    out = out_dir or run_dir(spark, "manifest_entry_check")
+    out = next_version(spark, out_dir or run_dir(spark, "manifest_entry_check"))
     checked = manifests.entry_problems(_entries(spark, tables_dir)).drop("entry")
-    checked.write.mode("overwrite").parquet(f"{out}/checked")
+    checked.write.parquet(f"{out}/checked")
     table = spark.read.parquet(f"{out}/checked")
     flagged = table.where(F.size("problems") > 0).select("chunk_id", "position", "name", "problems")
-    flagged.write.mode("overwrite").parquet(f"{out}/quarantine")
+    flagged.write.parquet(f"{out}/quarantine")
     table.where(F.size("problems") == 0).select(
         "chunk_id", "position", "name", "year", "size", "modify", "type"
-    ).write.mode("overwrite").parquet(f"{out}/clean")
+    ).write.parquet(f"{out}/clean")
+    commit_version(spark, out)
     return spark.read.parquet(f"{out}/quarantine")
 
 
@@ -151,7 +153,7 @@ def transfer_chunk(
     )
     copy_root = f"{out}/{'replica' if validation else 'primary'}"
     outcomes = transfer.copy_files(transfer.attach_sources(plan, sources), copy_root)
-    outcomes.write.mode("overwrite").parquet(f"{out}/outcomes/run_id={run}")
+    outcomes.write.parquet(f"{out}/outcomes/run_id={run}")
     table = spark.read.parquet(f"{out}/outcomes/run_id={run}")
     transfer.write_ledgers(table, f"{out}/ledgers", run, validation)
     return table

@@ -2,6 +2,9 @@
 
 from stowage.sinks.files import (
     CSV_OPTIONS,
+    commit_version,
+    hadoop_fs,
+    is_committed,
     latest_version,
     next_version,
     write_index_csv,
@@ -11,6 +14,6 @@ from stowage.sinks.files import (
 )
 
 __all__ = [
-    "CSV_OPTIONS", "latest_version", "next_version", "write_index_csv",
+    "CSV_OPTIONS", "commit_version", "hadoop_fs", "is_committed", "latest_version", "next_version", "write_index_csv",
     "write_manifests", "write_report_csv", "write_version",
 ]

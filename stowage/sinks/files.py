@@ -25,9 +25,9 @@ def write_report_csv(
     path: str,
     columns: Sequence[str],
     single_file: bool = False,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
-    """Header-less CSV in a fixed column order; a rerun replaces it.
+    """Header-less CSV in a fixed column order.
 
     The report folder is written even when there are no rows. ``single_file``
     adds a final one-partition exchange so every earlier stage stays parallel.
@@ -43,7 +43,7 @@ def write_index_csv(index: DataFrame, path: str, single_file: bool = True) -> No
     out = index.select("year", "bytes", "path")
     if single_file:
         out = out.repartition(1)
-    out.write.mode("overwrite").options(header="true", **CSV_OPTIONS).csv(path)
+    out.write.options(header="true", **CSV_OPTIONS).csv(path)
 
 
 def write_manifests(chunked: DataFrame, root: str) -> None:
@@ -51,13 +51,9 @@ def write_manifests(chunked: DataFrame, root: str) -> None:
 
     Rows are hash-partitioned by chunk so each manifest is written by one
     task as one JSON Lines file; a chunk is bounded by its byte target.
+    The folder must not exist yet.
     """
-    (
-        chunked.repartition("chunk_id")
-        .write.mode("overwrite")
-        .partitionBy("chunk_id")
-        .json(root)
-    )
+    chunked.repartition("chunk_id").write.partitionBy("chunk_id").json(root)
 
 
 def hadoop_fs(spark: SparkSession, path: str):
@@ -66,6 +62,16 @@ def hadoop_fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = hadoop_fs(spark, path)
+    return fs.exists(hadoop_path)
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """True when ``folder`` was completely written (Spark or version marker)."""
+    return _exists(spark, f"{folder}/_SUCCESS") or _exists(spark, f"{folder}/_COMMITTED")
+
+
 def _versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     fs, path = hadoop_fs(spark, root)
     if not fs.exists(path):
@@ -74,25 +80,29 @@ def _versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                found.append((int(name[2:]), status.getPath().toString()))
+            found.append((int(name[2:]), status.getPath().toString()))
     return sorted(found)
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest committed version of a table, or None."""
-    found = _versions(spark, root)
-    return found[-1][1] if found else None
+    """Folder of the newest committed version under ``root``, or None."""
+    committed = [p for _, p in _versions(spark, root) if is_committed(spark, p)]
+    return committed[-1] if committed else None
 
 
 def next_version(spark: SparkSession, root: str) -> str:
-    """Folder for the next version of a table under ``root``."""
+    """Folder for the next version under ``root``; versions are never reused."""
     found = _versions(spark, root)
     number = found[-1][0] + 1 if found else 0
     return f"{root.rstrip('/')}/v={number:08d}"
 
 
+def commit_version(spark: SparkSession, folder: str) -> None:
+    """Mark a version folder complete; readers then switch to it."""
+    fs, path = hadoop_fs(spark, f"{folder}/_COMMITTED")
+    fs.create(path, False).close()
+
+
 def write_version(df: DataFrame, root: str, fmt: str = "parquet", **options) -> str:
     """Write ``df`` as a new version; readers keep the old one until it commits."""
     path = next_version(df.sparkSession, root)

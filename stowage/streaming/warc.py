@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.operators.warc import RECORD_COLUMNS, warc_records
-from stowage.streaming.upsert import run_to_end
+from stowage.streaming.upsert import run_to_end, write_batch_once
 
 WARC_FILE_SCHEMA = "path string, content string"
 
@@ -16,8 +16,8 @@ def run_record_extract(spark: SparkSession, source_dir: str, state_dir: str, fil
 
     Each micro-batch appends its records to ``records/batch_id=N`` and its
     incomplete or badly sized records to ``quarantine/batch_id=N``; a batch
-    replayed after a stop overwrites its own folders, and the checkpoint
-    makes every arriving file count once.
+    replayed after a stop skips folders it already committed, and the
+    checkpoint makes every arriving file count once.
     """
     files = (
         spark.readStream.schema(WARC_FILE_SCHEMA)
@@ -28,10 +28,11 @@ def run_record_extract(spark: SparkSession, source_dir: str, state_dir: str, fil
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.write.mode("overwrite").parquet(f"{state_dir}/records/batch_id={batch_id}")
-        batch.where(~F.col("complete") | F.col("content_length").isNull()).select(
+        write_batch_once(batch, f"{state_dir}/records/batch_id={batch_id}")
+        quarantined = batch.where(~F.col("complete") | F.col("content_length").isNull()).select(
             "path", "record_no", "warc_type", "record_id", "content_length", "complete", "header"
-        ).write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch_id={batch_id}")
+        )
+        write_batch_once(quarantined, f"{state_dir}/quarantine/batch_id={batch_id}")
         batch.unpersist()
 
     run_to_end(records.writeStream.foreachBatch(write), f"{state_dir}/checkpoint")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stowage.plans import archive
+from stowage.sinks import latest_version
 from tests.oracle import assert_same
 
 CASES = [
@@ -29,15 +30,19 @@ def test_job_matches_oracle(spark, medium, job, sql):
 def test_reconcile_writes_reports(spark, medium, scratch):
     table = archive.archive_reconcile(spark, medium, out_dir=scratch)
     assert_same(table, medium, archive.RECONCILED_KEYS_SQL)
-    mismatches = spark.read.csv(f"{scratch}/mismatch_report")
-    matches = spark.read.csv(f"{scratch}/match_report")
+    first = latest_version(spark, scratch)
+    mismatches = spark.read.csv(f"{first}/mismatch_report")
+    matches = spark.read.csv(f"{first}/match_report")
     statuses = {r.status: r.n for r in table.groupBy("status").agg(F.count("*").alias("n")).collect()}
     assert matches.count() == statuses.get("match", 0)
     assert mismatches.count() == sum(v for k, v in statuses.items() if k != "match")
     assert len(mismatches.columns) == 5 and len(matches.columns) == 4
-    # A rerun replaces the reports instead of adding to them.
+    # A rerun publishes a new version; the old one stays readable.
     archive.archive_reconcile(spark, medium, out_dir=scratch)
-    assert spark.read.csv(f"{scratch}/match_report").count() == statuses.get("match", 0)
+    second = latest_version(spark, scratch)
+    assert second != first
+    assert spark.read.csv(f"{second}/match_report").count() == statuses.get("match", 0)
+    assert spark.read.csv(f"{first}/match_report").count() == statuses.get("match", 0)
 
 
 def test_year_range_is_inclusive_and_exact(spark, medium):

@@ -152,3 +152,86 @@ def test_redirect_walks(spark):
     assert got["http://b/x"] == ("http://b/x", 2, "loop", None)
     assert got["http://c/1"] == ("http://elsewhere/", 1, "external", None)
     assert got["http://d/self"] == ("http://d/self", 1, "loop", None)
+
+
+def _by_folder(spark, data_dir, folder):
+    return _expected(_files(spark, folder, data_dir))
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_joined_crawl_reports_brute_force(spark, data_dir, folder):
+    tables = f"{data_dir}/{folder}"
+    recs = _by_folder(spark, data_dir, folder)
+    # fetch times
+    resp_by_id = {(r["path"], r["record_id"]): r for r in recs if r["warc_type"] == "response"}
+    fetch = {}
+    for r in recs:
+        if r["warc_type"] != "metadata":
+            continue
+        v = r["body"].get("fetchTimeMs")
+        if v is None or not v.lstrip("+-").isdigit():
+            continue
+        resp = resp_by_id.get((r["path"], r["concurrent_to"]))
+        if resp is None:
+            continue
+        fetch.setdefault(ref_host(resp["target_uri"]), []).append(int(v))
+    got = {r.host: (r.fetches, round(r.mean_ms, 6), r.max_ms) for r in crawl.fetch_time_by_host(spark, tables).collect()}
+    assert got == {h: (len(v), round(sum(v) / len(v), 6), max(v)) for h, v in fetch.items()}
+    # unanswered requests
+    answered = {(r["path"], r["concurrent_to"]) for r in recs if r["warc_type"] == "response"}
+    want = sorted((r["path"], r["record_no"], r["record_id"], r["target_uri"]) for r in recs
+                  if r["warc_type"] == "request" and (r["path"], r["record_id"]) not in answered)
+    assert sorted(map(tuple, crawl.unanswered_requests(spark, tables).collect())) == want
+    # host status
+    hosts = {}
+    for r in recs:
+        if r["warc_type"] == "response" and r["complete"] and r["http_status"] is not None:
+            c = hosts.setdefault(ref_host(r["target_uri"]), [0, 0, 0, 0, 0])
+            s = r["http_status"]
+            c[0] += 1
+            for k, (lo, hi) in enumerate([(200, 299), (300, 399), (400, 499), (500, 599)], start=1):
+                c[k] += lo <= s <= hi
+    assert {r.host: list(r)[1:] for r in crawl.crawl_host_status(spark, tables).collect()} == hosts
+    # duplicate payloads
+    groups = {}
+    for r in recs:
+        if r["warc_type"] == "response" and r["complete"] and r["payload"]:
+            groups.setdefault(ref.sha1_label(r["payload"]), []).append(r["target_uri"])
+    want = {d: (len(u), len(set(u)), min(u)) for d, u in groups.items() if len(u) >= 2}
+    got = {r.digest: (r.responses, r.uris, r.first_uri) for r in crawl.duplicate_payloads(spark, tables).collect()}
+    assert got == want
+    # file structure
+    per_file = {}
+    for r in recs:
+        per_file.setdefault(r["path"], []).append(r)
+    got = {r.path: r for r in crawl.warc_file_structure_check(spark, tables).collect()}
+    assert set(got) == {r.path for r in _files(spark, folder, data_dir).collect()}
+    for path, rs in per_file.items():
+        rs.sort(key=lambda x: x["record_no"])
+        g = got[path]
+        types = [x["warc_type"] for x in rs]
+        assert (g.records, g.warcinfo, g.request, g.response, g.metadata) == (
+            len(rs), types.count("warcinfo"), types.count("request"), types.count("response"), types.count("metadata"))
+        assert g.first_type == types[0] and g.truncated == (not rs[-1]["complete"])
+        dates = [x["warc_date"] for x in rs if x["warc_date"] is not None]
+        assert (g.first_date, g.last_date) == ((min(dates), max(dates)) if dates else (None, None))
+    # field pairs
+    want = set()
+    for r in recs:
+        merged = {k: v for k, v in r["headers"].items() if k not in r["body"]}
+        merged.update(r["body"])
+        want |= {(r["path"], r["record_no"], k, v) for k, v in merged.items()}
+    assert set(map(tuple, crawl.warc_field_pairs(spark, tables).collect())) == want
+    # length problems
+    want = {}
+    for r in recs:
+        http_len = r["body"].get("Content-Length")
+        if r["content_length"] is None:
+            want[(r["path"], r["record_no"])] = ("bad_length", None, None)
+        elif not r["complete"]:
+            want[(r["path"], r["record_no"])] = ("truncated", r["content_length"], r["block_bytes"])
+        elif (r["warc_type"] == "response" and r["is_http"] and http_len is not None
+              and http_len.lstrip("+-").isdigit() and int(http_len) != len(r["payload"].encode())):
+            want[(r["path"], r["record_no"])] = ("http_length", int(http_len), len(r["payload"].encode()))
+    got = {(r.path, r.record_no): (r.problem, r.declared, r.actual) for r in crawl.warc_length_check(spark, tables).collect()}
+    assert got == want

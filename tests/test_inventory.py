@@ -33,7 +33,9 @@ def test_store_and_source_index_write_csv(spark, data_dir, scratch, folder):
     tables = f"{data_dir}/{folder}"
     table = jobs.store_index_build(spark, tables, out_dir=scratch)
     assert_same(table, tables, jobs.PRIMARY_STORE_INDEX_SQL)
-    files = spark.read.option("header", True).csv(f"{scratch}/index_csv")
+    from stowage.sinks import latest_version
+
+    files = spark.read.option("header", True).csv(f"{latest_version(spark, scratch)}/index_csv")
     assert files.columns == ["year", "bytes", "path"]
     assert files.count() == table.count()
     assert len(set(files.inputFiles())) == 1
@@ -161,8 +163,8 @@ def test_upsert_and_retry(spark, medium, scratch):
     assert kinds <= {"inserted", "deleted", "updated", "unchanged"}
     from stowage.sinks import latest_version
 
-    current = latest_version(spark, f"{scratch}/index")
-    written = spark.read.option("header", True).csv(current)
+    current = latest_version(spark, scratch)
+    written = spark.read.option("header", True).csv(f"{current}/index")
     assert written.count() == changes.where("change != 'deleted'").count()
     retry = jobs.retry_missing_files(spark, medium, manifest_root=f"{scratch}/retry")
     assert retry.count() == jobs.missing_files(spark, medium).count()

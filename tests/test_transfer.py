@@ -94,7 +94,9 @@ def test_chunks_match_sequential_scan(spark, data_dir, cap):
 
 def test_chunk_plan_writes_every_entry(spark, medium, scratch):
     plan = jobs.listing_chunk_plan(spark, medium, chunk_bytes=20_000, out_dir=scratch)
-    written = spark.read.json(f"{scratch}/manifests")
+    from stowage.sinks import latest_version
+
+    written = spark.read.json(f"{latest_version(spark, scratch)}/manifests")
     assert written.count() == plan.count()
     assert {"name", "year", "size", "facts", "chunk_id"} <= set(written.columns)
     ids = sorted(r.chunk_id for r in plan.select("chunk_id").distinct().collect())
@@ -140,7 +142,9 @@ def test_manifest_entry_check_matches_python(spark, data_dir, scratch, folder):
     got = {(r.chunk_id, r.position): (r.name, list(r.problems))
            for r in jobs.manifest_entry_check(spark, tables, out_dir=scratch).collect()}
     assert got == _entry_problems_python(spark, tables)
-    clean = spark.read.parquet(f"{scratch}/clean").count()
+    from stowage.sinks import latest_version
+
+    clean = spark.read.parquet(f"{latest_version(spark, scratch)}/clean").count()
     assert clean + len(got) == jobs.scan_manifest(spark, tables).count()
 
 
