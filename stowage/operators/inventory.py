@@ -44,8 +44,8 @@ def parse_mlsd_listing(lines: DataFrame) -> DataFrame:
     ).selectExpr(
         "year",
         "name",
-        "map_from_entries(filter(items, (e, i) -> not exists("
-        "slice(items, i + 2, size(items)), o -> o.k = e.k))) as facts",
+        "aggregate(items, cast(map() as map<string,string>), "
+        "(acc, e) -> map_concat(map_filter(acc, (k, v) -> k != e.k), map(e.k, e.v))) as facts",
     )
     facts = F.col("facts")
     return parsed.where(~F.col("name").isin(".", "..") | F.col("name").isNull()).select(

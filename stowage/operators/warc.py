@@ -99,7 +99,10 @@ def parse_records(framed: DataFrame) -> DataFrame:
         .when(F.col("is_http"), field_map("_http_fields_text", "complete or _has_sep"))
         .otherwise(F.create_map().cast("map<string,string>"))
     )
-    return split.withColumn("body", body).drop("_http_fields_text")
+    parsed = split.withColumn("body", body).drop("_http_fields_text")
+    # A generator keeps the maps computed once per record; a projection would
+    # be inlined into every later reference and parse the text again.
+    return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
 
 
 RECORD_COLUMNS = [
@@ -328,18 +331,26 @@ def warcinfo_catalog(records: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- sketches
 
 
-def approx_distinct_hosts(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct response hosts per crawl segment."""
+def approx_distinct_hosts(records: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct response hosts per crawl segment.
+
+    ``hll_sketch_agg`` keeps a mergeable sketch of ``2**lg_k`` buckets per
+    group (relative standard error about ``1.04 / sqrt(2**lg_k)``, 0.8% at
+    14), and small groups are counted exactly.
+    """
     rows = responses(records, complete_only=False).withColumn("segment", segment_after(F.col("path"), "segments"))
     return rows.groupBy("segment").agg(
-        F.approx_count_distinct("host", rsd).cast("double").alias("hosts_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("host", lg_k)).cast("double").alias("hosts_estimate")
     )
 
 
-def approx_distinct_urls(records: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct target URIs of all responses."""
+def approx_distinct_urls(records: DataFrame, lg_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct target URIs of all responses
+    (relative standard error about 0.4% at ``lg_k`` 16)."""
     rows = records.where(F.col("warc_type") == "response")
-    return rows.agg(F.approx_count_distinct("target_uri", rsd).cast("double").alias("uris_estimate"))
+    return rows.agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("target_uri", lg_k)).cast("double").alias("uris_estimate")
+    )
 
 
 def heavy_hosts(records: DataFrame, share: float = 0.05) -> DataFrame:

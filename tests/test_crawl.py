@@ -235,3 +235,17 @@ def test_joined_crawl_reports_brute_force(spark, data_dir, folder):
             want[(r["path"], r["record_no"])] = ("http_length", int(http_len), len(r["payload"].encode()))
     got = {(r.path, r.record_no): (r.problem, r.declared, r.actual) for r in crawl.warc_length_check(spark, tables).collect()}
     assert got == want
+
+
+def test_distinct_hosts_within_bound(spark, data_dir):
+    tables = f"{data_dir}/sf0.1"
+    exact = {}
+    for r in _expected(_files(spark, "sf0.1", data_dir)):
+        if r["warc_type"] == "response":
+            seg = r["path"].split("/segments/", 1)[1].split("/", 1)[0]
+            exact.setdefault(seg, set()).add(ref_host(r["target_uri"]))
+    got = {r.segment: r.hosts_estimate for r in crawl.approx_distinct_hosts(spark, tables).collect()}
+    assert set(got) == set(exact)
+    for seg, hosts in exact.items():
+        n = len(hosts - {None})
+        assert abs(got[seg] - n) <= 0.05 * n
