@@ -255,12 +255,19 @@ def unresolved_failures(log: DataFrame) -> DataFrame:
 
 
 def verify_stored(
-    log: DataFrame, files: DataFrame, primary_root: str = layout.PRIMARY_ROOT
+    log: DataFrame,
+    files: DataFrame,
+    primary_root: str = layout.PRIMARY_ROOT,
+    validation: bool = False,
 ) -> DataFrame:
-    """Compare each file's latest logged checksum with the stored bytes' MD5."""
+    """Compare each file's latest logged checksum with the stored bytes' MD5.
+
+    ``validation`` selects the runs that copied into the replica; pass the
+    replica root as ``primary_root`` to check them against that copy.
+    """
     root = primary_root.rstrip("/")
     logged = (
-        log.where(~F.col("validation") & F.col("md5sum").isNotNull())
+        log.where((F.col("validation") == F.lit(validation)) & F.col("md5sum").isNotNull())
         .groupBy("year", "name")
         .agg(F.max(F.struct("logged_at", "md5sum")).md5sum.alias("logged_md5"))
         .withColumn("path", F.concat_ws("/", F.lit(root), F.col("year").cast("string"), F.col("name")))

@@ -292,6 +292,31 @@ def file_structure(files: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def segment_status(records: DataFrame) -> DataFrame:
+    """Per crawl segment: files, truncated files, and responses by status class.
+
+    Ranks segments for re-crawling: a segment with many cut-off files or
+    server errors is the first to fetch again.
+    """
+    per_file = records.groupBy("path").agg(
+        F.max_by(~F.col("complete"), F.col("record_no")).alias("_truncated"),
+        F.count_if((F.col("warc_type") == "response") & F.col("complete")).alias("_responses"),
+        F.count_if(F.col("http_status").between(200, 299)).alias("_ok"),
+        F.count_if(F.col("http_status").between(300, 399)).alias("_redirects"),
+        F.count_if(F.col("http_status").between(400, 499)).alias("_client"),
+        F.count_if(F.col("http_status").between(500, 599)).alias("_server"),
+    )
+    return per_file.groupBy(segment_after(F.col("path"), "segments").alias("segment")).agg(
+        F.count("*").alias("files"),
+        F.count_if("_truncated").alias("truncated_files"),
+        F.sum("_responses").alias("responses"),
+        F.sum("_ok").alias("ok"),
+        F.sum("_redirects").alias("redirects"),
+        F.sum("_client").alias("client_errors"),
+        F.sum("_server").alias("server_errors"),
+    )
+
+
 def unanswered_requests(records: DataFrame) -> DataFrame:
     """Requests with no response in the same file pointing back to them.
 

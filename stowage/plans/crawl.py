@@ -106,6 +106,11 @@ def warc_file_structure_check(spark: SparkSession, tables_dir: str) -> DataFrame
     return warc.file_structure(files, warc.warc_records(files))
 
 
+def crawl_segment_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawl segment: files, truncated files and responses by status class."""
+    return warc.segment_status(_records(spark, tables_dir))
+
+
 def unanswered_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request records that no response in the same file answers."""
     return warc.unanswered_requests(_records(spark, tables_dir))

@@ -195,6 +195,18 @@ def transfer_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transfer.verify_stored(_t(spark, tables_dir, "transfer_log"), _t(spark, tables_dir, "archive_files"))
 
 
+def replica_transfer_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest checksum of each validation run's copy against the replica's bytes.
+
+    The same check as ``transfer_verify`` for the runs that copied into the
+    replica: ``not_stored``, ``verified`` or ``corrupt`` per file.
+    """
+    return transfer.verify_stored(
+        _t(spark, tables_dir, "transfer_log"), _t(spark, tables_dir, "archive_files"),
+        layout.REPLICA_ROOT, validation=True,
+    )
+
+
 # Reference SQL (DuckDB) stating what the jobs above return, used as tests.
 
 _ENTRIES = r"""
@@ -300,6 +312,19 @@ SELECT r.run_id, r.chunk_id, r.validation, c.files, c.succeeded, c.files - c.suc
 FROM runs r JOIN counts c USING (run_id)
 """
 
+# Latest validation-run checksum per file against the stored replica bytes.
+REPLICA_VERIFIED_SQL = """
+WITH logged AS (
+  SELECT year, name, arg_max(md5sum, (logged_at, md5sum)) AS logged_md5
+  FROM transfer_log WHERE validation AND md5sum IS NOT NULL GROUP BY ALL
+)
+SELECT l.year, l.name, l.logged_md5, md5(a.raw) AS stored_md5,
+       CASE WHEN a.raw IS NULL THEN 'not_stored' WHEN md5(a.raw) = l.logged_md5 THEN 'verified'
+            ELSE 'corrupt' END AS status
+FROM logged l
+LEFT JOIN archive_files a ON a.path = 's3://wx-archive/archive/tmp/data_validation/' || l.year || '/' || l.name
+"""
+
 # Files whose primary transfers never succeeded.
 UNRESOLVED_SQL = """
 WITH fails AS (SELECT * FROM transfer_log WHERE NOT validation AND md5sum IS NULL),

@@ -249,3 +249,25 @@ def test_distinct_hosts_within_bound(spark, data_dir):
     for seg, hosts in exact.items():
         n = len(hosts - {None})
         assert abs(got[seg] - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_segment_status_brute_force(spark, data_dir, folder):
+    tables = f"{data_dir}/{folder}"
+    recs = _by_folder(spark, data_dir, folder)
+    files = {}
+    for r in recs:
+        files.setdefault(r["path"], []).append(r)
+    want = {}
+    for path, rs in files.items():
+        seg = path.split("/segments/", 1)[1].split("/", 1)[0]
+        w = want.setdefault(seg, [0, 0, 0, 0, 0, 0, 0])
+        w[0] += 1
+        w[1] += not max(rs, key=lambda x: x["record_no"])["complete"]
+        for r in rs:
+            s = r["http_status"]
+            w[2] += r["warc_type"] == "response" and r["complete"]
+            for k, (lo, hi) in enumerate([(200, 299), (300, 399), (400, 499), (500, 599)], start=3):
+                w[k] += s is not None and lo <= s <= hi
+    got = {r.segment: list(r)[1:] for r in crawl.crawl_segment_status(spark, tables).collect()}
+    assert got == want

@@ -20,6 +20,7 @@ CASES = [
     (jobs.transfer_run_summary, jobs.RUN_SUMMARY_SQL),
     (jobs.unresolved_failures, jobs.UNRESOLVED_SQL),
     (jobs.transfer_verify, jobs.VERIFIED_SQL),
+    (jobs.replica_transfer_verify, jobs.REPLICA_VERIFIED_SQL),
 ]
 
 
