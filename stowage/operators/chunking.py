@@ -33,15 +33,17 @@ from stowage.session import ship_by_value, shared_dir
 ship_by_value(__name__)
 
 
-def _local_exclusive_sum(value: str, out: str):
+def _local_exclusive_sums(pairs: list[tuple[str, str]]):
     def run(batches):
-        carry = 0
+        carry = [0] * len(pairs)
         for batch in batches:
-            values = batch.column(value).to_numpy(zero_copy_only=False)
-            values = np.nan_to_num(values.astype("float64"), nan=0.0).astype(np.int64)
-            sums = np.cumsum(values) - values + carry
-            carry += int(values.sum())
-            yield batch.append_column(out, pa.array(sums, pa.int64()))
+            for k, (value, out) in enumerate(pairs):
+                values = batch.column(value).to_numpy(zero_copy_only=False)
+                values = np.nan_to_num(values.astype("float64"), nan=0.0).astype(np.int64)
+                sums = np.cumsum(values) - values + carry[k]
+                carry[k] += int(values.sum())
+                batch = batch.append_column(out, pa.array(sums, pa.int64()))
+            yield batch
 
     return run
 
@@ -49,17 +51,19 @@ def _local_exclusive_sum(value: str, out: str):
 def global_exclusive_sum(
     df: DataFrame,
     order: Sequence[str],
-    value: str,
-    out: str,
+    value: str | Sequence[str],
+    out: str | Sequence[str],
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over all rows before each row in ``order``.
 
-    Null values count as 0. The per-partition result is checkpointed to the
-    shared checkpoint folder, which fixes the partition assignment and cuts
-    the lineage; the offsets table has one row per partition and is
-    broadcast.
+    Several value columns can be summed in the same pass. Null values count
+    as 0. The per-partition result is checkpointed to the shared checkpoint
+    folder, which fixes the partition assignment and cuts the lineage; the
+    offsets table has one row per partition and is broadcast.
     """
+    values = [value] if isinstance(value, str) else list(value)
+    outs = [out] if isinstance(out, str) else list(out)
     spark = df.sparkSession
     shared_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -68,15 +72,20 @@ def global_exclusive_sum(
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
     )
-    schema = StructType([*ranged.schema.fields, StructField("_local", LongType(), False)])
-    local = ranged.mapInArrow(_local_exclusive_sum(value, "_local"), schema).checkpoint()
-    totals = local.groupBy("_part").agg(F.sum(F.coalesce(F.col(value), F.lit(0))).alias("_total"))
+    locals_ = [f"_local{k}" for k in range(len(values))]
+    schema = StructType([*ranged.schema.fields, *[StructField(c, LongType(), False) for c in locals_]])
+    local = ranged.mapInArrow(_local_exclusive_sums(list(zip(values, locals_))), schema).checkpoint()
+    totals = local.groupBy("_part").agg(
+        *[F.sum(F.coalesce(F.col(v), F.lit(0))).alias(f"_total{k}") for k, v in enumerate(values)]
+    )
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_part", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset")
+        "_part",
+        *[F.coalesce(F.sum(f"_total{k}").over(earlier), F.lit(0)).alias(f"_offset{k}") for k in range(len(values))],
     )
     return local.join(F.broadcast(offsets), "_part").select(
-        *df.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias(out)
+        *df.columns,
+        *[(F.col(f"_offset{k}") + F.col(locals_[k])).cast("bigint").alias(o) for k, o in enumerate(outs)],
     )
 
 
@@ -111,16 +120,96 @@ def _greedy_batches(cap: int):
     return run
 
 
-def assign_chunks_greedy(entries: DataFrame, chunk_bytes: int = layout.CHUNK_BYTES) -> DataFrame:
+def _greedy_sequential(entries: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Local chunk ids per year by one ordered pass per year."""
+    ordered = entries.repartition("year").sortWithinPartitions("year", "name")
+    schema = StructType([*ordered.schema.fields, StructField("_local_chunk", LongType(), False)])
+    return ordered.mapInArrow(_greedy_batches(chunk_bytes), schema)
+
+
+def _greedy_parallel(entries: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Local chunk ids per year without a sequential pass over a year.
+
+    A chunk that starts at file ``i`` ends at the last file whose bytes up
+    to and including it stay within ``before(i) + chunk_bytes`` (at least
+    ``i`` itself), so every file has a successor: the file that would start
+    the next chunk. That count comes from one sorted scan of file ends and
+    chunk limits. The real chunk starts are the chain of successors from
+    each year's first file, found by pointer doubling in a logarithmic
+    number of join rounds; the chunk id of a file is the number of starts
+    before it.
+    """
+    spark = entries.sparkSession
+    sized = entries.withColumns({
+        "_bytes": F.coalesce(F.col("size"), F.lit(0)).cast("bigint"), "_one": F.lit(1).cast("bigint"),
+    })
+    placed = global_exclusive_sum(sized, ["year", "name"], ["_bytes", "_one"], ["_before", "_idx"])
+    years = placed.groupBy("year").agg(F.min("_idx").alias("_first"), F.count("*").alias("_files"))
+    files = placed.join(F.broadcast(years), "year")
+    events = files.select(
+        "year", (F.col("_before") + F.col("_bytes")).alias("_key"), F.lit(0).alias("_kind"),
+        "_idx", F.lit(1).cast("bigint").alias("_is_end"),
+    ).unionByName(files.select(
+        "year", (F.col("_before") + F.lit(chunk_bytes)).alias("_key"), F.lit(1).alias("_kind"),
+        "_idx", F.lit(0).cast("bigint").alias("_is_end"),
+    ))
+    counted = global_exclusive_sum(events, ["year", "_key", "_kind", "_idx"], "_is_end", "_ends_before")
+    limits = counted.where(F.col("_kind") == 1).select("_idx", "_ends_before")
+    local_idx = F.col("_idx") - F.col("_first")
+    fitting = F.col("_ends_before") - F.col("_first")
+    successor = F.greatest(fitting, local_idx + 1)
+    jump = files.join(limits, "_idx").select(
+        F.col("_idx").alias("node"),
+        F.when(successor < F.col("_files"), F.col("_first") + successor).otherwise(F.lit(-1)).cast("bigint")
+        .alias("to"),
+    ).checkpoint()
+    starts = years.select(F.col("_first").cast("bigint").alias("node")).checkpoint()
+    firsts = starts
+    jumps = [jump]
+    while not firsts.join(jumps[-1], "node").where(F.col("to") >= 0).isEmpty():
+        last = jumps[-1]
+        doubled = last.alias("a").join(last.alias("b"), F.col("a.to") == F.col("b.node"), "left").select(
+            F.col("a.node").alias("node"),
+            F.when(F.col("a.to") < 0, F.lit(-1)).otherwise(F.coalesce(F.col("b.to"), F.lit(-1))).alias("to"),
+        ).checkpoint()
+        jumps.append(doubled)
+    for table in jumps:
+        reached = starts.join(table, "node").where(F.col("to") >= 0).select(F.col("to").alias("node"))
+        starts = starts.unionByName(reached).distinct().checkpoint()
+    marked = files.join(starts.withColumn("_start", F.lit(1).cast("bigint")), F.col("_idx") == F.col("node"), "left")
+    marked = marked.withColumn("_start", F.coalesce("_start", F.lit(0).cast("bigint"))).drop("node")
+    numbered = global_exclusive_sum(
+        marked.select(*entries.columns, "_start"), ["year", "name"], "_start", "_starts_before"
+    )
+    first_count = numbered.groupBy("year").agg(F.min("_starts_before").alias("_year_base"))
+    return numbered.join(F.broadcast(first_count), "year").select(
+        *entries.columns,
+        (F.col("_starts_before") + F.col("_start") - 1 - F.col("_year_base")).cast("bigint").alias("_local_chunk"),
+    )
+
+
+def assign_chunks_greedy(
+    entries: DataFrame,
+    chunk_bytes: int = layout.CHUNK_BYTES,
+    hot_year_files: int = 1_000_000,
+) -> DataFrame:
     """Add ``chunk_id`` to ``year, name, size`` entries (greedy mode).
 
-    Chunk ids count from 0 in order of year, then position: each year's
-    local ids are offset by the chunk counts of earlier years, a table with
-    one row per year directory.
+    Years with more than ``hot_year_files`` files are cut by the parallel
+    method, so one large year never lands in a single task; the others take
+    one ordered pass each. Both give the same ids. Chunk ids count from 0 in
+    order of year, then position: each year's local ids are offset by the
+    chunk counts of earlier years, a table with one row per year directory.
     """
-    ordered = entries.repartition("year").sortWithinPartitions("year", "name")
-    schema = StructType([*ordered.schema.fields, StructField("_local_chunk", LongType(), False)])
-    local = ordered.mapInArrow(_greedy_batches(chunk_bytes), schema)
+    per_year = entries.groupBy("year").agg(F.count("*").alias("n"))
+    hot = [r.year for r in per_year.where(F.col("n") > hot_year_files).select("year").collect()]
+    if hot:
+        is_hot = F.col("year").isin(hot)
+        local = _greedy_sequential(entries.where(~is_hot), chunk_bytes).unionByName(
+            _greedy_parallel(entries.where(is_hot), chunk_bytes)
+        )
+    else:
+        local = _greedy_sequential(entries, chunk_bytes)
     counts = local.groupBy("year").agg((F.max("_local_chunk") + 1).alias("_chunks"))
     earlier = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("year", F.coalesce(F.sum("_chunks").over(earlier), F.lit(0)).alias("_offset"))
