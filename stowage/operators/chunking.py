@@ -13,8 +13,8 @@ The prefix mode is an exact parallel scan (:func:`global_exclusive_sum`):
 rows are range-partitioned on the order, each partition sums locally, and
 partition offsets come from a table with one row per partition, so a year
 holding a large share of the files is split across many tasks. The greedy
-mode is sequential by nature; each year streams in name order through one
-task without being collected.
+mode streams ordinary years through one ordered pass each, and cuts a large
+year with an exact parallel method built on the same scan.
 """
 
 from __future__ import annotations
