@@ -135,7 +135,7 @@ def scan_year_range(
     return _scan_year_range(_files(spark, tables_dir), root, start_year, end_year)
 
 
-# Reference SQL (DuckDB) stating what the jobs above return, used as tests.
+# Oracle SQL (DuckDB) stating what the jobs above return, used as tests.
 
 # Archive files of the two stored copies with their side, year, key and digests.
 _COPY_FILES_SQL = """

@@ -230,7 +230,7 @@ def retry_missing_files(spark: SparkSession, tables_dir: str, manifest_root: str
     return planned
 
 
-# Reference SQL (DuckDB) stating what the jobs above return, used as tests.
+# Oracle SQL (DuckDB) stating what the jobs above return, used as tests.
 
 _LATEST_OBJECTS = """
 objects AS (

@@ -207,7 +207,7 @@ def replica_transfer_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) stating what the jobs above return, used as tests.
+# Oracle SQL (DuckDB) stating what the jobs above return, used as tests.
 
 _ENTRIES = r"""
 manifests AS (

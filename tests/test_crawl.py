@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stowage.operators import warc
 from stowage.plans import crawl
-from tests import warc_reference as ref
+from tests import warc_plain as ref
 
 FOLDERS = ["sf0.001", "sf0.01", "sf0.1", "odd"]
 
@@ -43,7 +43,7 @@ def _expected(files):
 
 
 @pytest.mark.parametrize("folder", FOLDERS + ["edge"])
-def test_record_extract_matches_reference(spark, data_dir, folder):
+def test_record_extract_matches_plain_python(spark, data_dir, folder):
     files = _files(spark, folder, data_dir)
     got = warc.warc_records(files).collect()
     expected = _expected(files)
@@ -72,7 +72,7 @@ def test_edge_file_rules(spark, data_dir):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_scan_records_matches_reference(spark, data_dir, folder):
+def test_scan_records_matches_plain_python(spark, data_dir, folder):
     files = _files(spark, folder, data_dir)
     got = sorted(tuple(r) for r in crawl.scan_warc_records(spark, f"{data_dir}/{folder}").collect())
     expected = sorted((r["path"], r["record_no"], r["record"]) for r in _expected(files))
@@ -80,7 +80,7 @@ def test_scan_records_matches_reference(spark, data_dir, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd", "edge"])
-def test_line_tags_and_summary_match_reference(spark, data_dir, folder):
+def test_line_tags_and_summary_match_plain_python(spark, data_dir, folder):
     files = _files(spark, folder, data_dir)
     ranges = warc.record_line_ranges(files)
     got = sorted(tuple(r) for r in warc.tag_record_lines(ranges).collect())
