@@ -85,19 +85,47 @@ def copy_name(
     )
 
 
-def read_whole_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read stored files as archive rows ``path, text, raw``.
+def _spark_path_prefix(root: str) -> str:
+    import os
+
+    root = root.rstrip("/")
+    if "://" in root or root.startswith("file:"):
+        return root
+    return "file:" + os.path.abspath(root)
+
+
+def read_whole_files(spark: SparkSession, roots: str | list[str]) -> DataFrame:
+    """Read the stored files under ``roots`` as archive rows ``path, text, raw``.
 
     ``binaryFile`` gives the stored bytes and the whole-text reader the
-    inflated text (gzip chosen by extension). The text reader percent-encodes
-    its file path and skips zero-byte files, so the text side is decoded and
-    left-joined onto the byte side, and an empty file gets empty text.
+    inflated text (gzip chosen by extension). Both skip zero-byte files, so
+    those come from a listing of the same roots and get empty text and
+    bytes: an empty file is never lost. The text reader percent-encodes its
+    file path, so it is decoded before the join. Names starting with '_' or
+    '.' are hidden from Spark's file scans and are not read.
     """
-    raw = spark.read.format("binaryFile").load(paths).select("path", F.col("content").alias("raw"))
-    text = spark.read.text(paths, wholetext=True).select(
+    from stowage.sources.store import list_objects
+
+    roots = [roots] if isinstance(roots, str) else list(roots)
+    raw = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(roots)
+        .select("path", F.col("content").alias("raw"))
+    )
+    text = spark.read.text(roots, wholetext=True, recursiveFileLookup=True).select(
         F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("path"),
         F.col("value").alias("text"),
     )
-    return raw.join(text, "path", "left").select(
+    stored = raw.join(text, "path", "left").select(
         "path", F.coalesce("text", F.lit("")).alias("text"), "raw"
     )
+    listed = list_objects(spark, roots)
+    empty = listed.where(F.col("size") == 0).where(
+        ~F.element_at(F.split("key", "/"), -1).rlike(r"^[_.]")
+    )
+    prefix = F.create_map(*[x for r in roots for x in (F.lit(r), F.lit(_spark_path_prefix(r)))])
+    empty_rows = empty.select(
+        F.concat(F.element_at(prefix, F.col("root")), F.lit("/"), F.col("key")).alias("path"),
+        F.lit("").alias("text"),
+        F.lit(b"").cast("binary").alias("raw"),
+    )
+    return stored.unionByName(empty_rows)
