@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stowage import layout
 from stowage.functions import base_name, md5_hex, year_before_gz
-from stowage.sources.archive import copy_files, copy_name
+from stowage.sources.archive import copy_files, copy_name, year_file_pattern
 
 RECONCILED_COLUMNS = ["key", "status", "path_1", "md5sum_1", "path_2", "md5sum_2"]
 MISMATCH_REPORT_COLUMNS = ["key", "path_1", "md5sum_1", "path_2", "md5sum_2"]
@@ -46,6 +46,41 @@ def copy_checksums(
     return rows.select("key", "path", digest.alias("md5sum"))
 
 
+def two_copy_checksums(
+    files: DataFrame,
+    primary_root: str = layout.PRIMARY_ROOT,
+    replica_root: str = layout.REPLICA_ROOT,
+    start_year: int | None = None,
+    end_year: int | None = None,
+    binary: bool = False,
+) -> DataFrame:
+    """``key, path, md5sum, side, year`` of both copies from one scan.
+
+    Side 1 is the primary, side 2 the replica. Reading the file table once
+    instead of once per copy halves the dominant cost: reading and hashing
+    the file contents. Both root prefixes reach the scan as pushed filters.
+    """
+    p_pattern, r_pattern = year_file_pattern(primary_root), year_file_pattern(replica_root)
+    path = F.col("path")
+    rows = files.where(
+        path.startswith(primary_root.rstrip("/") + "/") | path.startswith(replica_root.rstrip("/") + "/")
+    )
+    side = F.when(path.rlike(p_pattern), 1).when(path.rlike(r_pattern), 2)
+    digest = md5_hex(F.col("raw") if binary else F.col("text"))
+    out = rows.select(
+        F.regexp_extract(path, r"/([^/]+)$", 1).alias("key"),
+        "path",
+        digest.alias("md5sum"),
+        side.alias("side"),
+        F.regexp_extract(path, r"/([0-9]{4})/[^/]+$", 1).cast("int").alias("year"),
+    ).where(F.col("side").isNotNull())
+    if start_year is not None:
+        out = out.where(F.col("year") >= start_year)
+    if end_year is not None:
+        out = out.where(F.col("year") <= end_year)
+    return out
+
+
 def union_copies(primary: DataFrame, replica: DataFrame) -> DataFrame:
     """Bag union of two checksum lists with an explicit ``side`` of 1 or 2."""
     return primary.select("key", "path", "md5sum", F.lit(1).alias("side")).unionByName(
@@ -97,9 +132,9 @@ def reconcile_copies(
     binary: bool = False,
 ) -> DataFrame:
     """Reconcile the primary and replica copies of the year directories in range."""
-    primary = copy_checksums(files, primary_root, start_year, end_year, binary)
-    replica = copy_checksums(files, replica_root, start_year, end_year, binary)
-    return reconcile_checksums(union_copies(primary, replica))
+    return reconcile_checksums(
+        two_copy_checksums(files, primary_root, replica_root, start_year, end_year, binary)
+    )
 
 
 def checksum_matches(reconciled: DataFrame) -> DataFrame:
@@ -144,16 +179,14 @@ def misfiled_duplicates(
 ) -> DataFrame:
     """Names stored under two or more year directories of the same copy.
 
-    ``same_text`` compares text digests, so no file text is shuffled.
+    Both copies come from one scan; ``same_text`` compares text digests, so
+    no file text is shuffled. The year set per name is bounded by the
+    number of year directories.
     """
-    copies = [
-        copy_files(files, root).select(
-            F.lit(name).alias("copy"), F.col("key").alias("name"), "year",
-            md5_hex(F.col("text")).alias("digest"),
-        )
-        for name, root in (("primary", primary_root), ("replica", replica_root))
-    ]
-    rows = copies[0].unionByName(copies[1])
+    rows = two_copy_checksums(files, primary_root, replica_root).select(
+        F.when(F.col("side") == 1, "primary").otherwise("replica").alias("copy"),
+        F.col("key").alias("name"), "year", F.col("md5sum").alias("digest"),
+    )
     return (
         rows.groupBy("copy", "name")
         .agg(

@@ -98,9 +98,9 @@ def mismatch_report(
 
 def checksum_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Primary and replica files sharing a base name whose text digests differ."""
-    files = _files(spark, tables_dir)
-    primary = integrity.copy_checksums(files, layout.PRIMARY_ROOT)
-    replica = integrity.copy_checksums(files, layout.REPLICA_ROOT)
+    both = integrity.two_copy_checksums(_files(spark, tables_dir))
+    primary = both.where("side = 1")
+    replica = both.where("side = 2")
     return integrity.checksum_diff(primary, replica)
 
 
