@@ -198,13 +198,21 @@ def misfiled_duplicates(
 
 
 def zero_byte_files(files: DataFrame) -> DataFrame:
-    """Empty files per copy, with the count of non-empty namesakes elsewhere."""
+    """Empty files per copy, with the count of non-empty namesakes elsewhere.
+
+    The file bytes are read once: the small ``path, copy, name, nonempty``
+    projection is checkpointed and feeds both the grouped counts (combined
+    map-side, so a common name costs no skew) and the list of empty files.
+    """
+    from stowage.session import shared_dir
+
+    shared_dir(files.sparkSession)
     rows = files.select(
         "path",
         copy_name(F.col("path"), other="other").alias("copy"),
         base_name(F.col("path")).alias("name"),
         (F.length("raw") > 0).alias("nonempty"),
-    )
+    ).checkpoint()
     per_copy = rows.groupBy("name", "copy").agg(F.count_if("nonempty").alias("own"))
     per_name = per_copy.groupBy("name").agg(F.sum("own").alias("total"))
     empty = rows.where(~F.col("nonempty")).select("path", "copy", "name")
