@@ -396,3 +396,33 @@ SELECT year, count(*) FILTER (WHERE src) AS source_files, count(*) FILTER (WHERE
        count(*) FILTER (WHERE src AND NOT dst) AS to_fetch, count(*) FILTER (WHERE dst AND NOT src) AS extra
 FROM joined GROUP BY year
 """
+
+# MLSD lines as typed entries with their fact maps ('.' and '..' dropped).
+MLSD_ENTRIES_SQL = """
+WITH split_lines AS (
+  SELECT year,
+         CASE WHEN instr(line, '; ') > 0 THEN substr(line, instr(line, '; ') + 2) END AS name,
+         CASE WHEN instr(line, '; ') > 0
+              THEN list_filter(string_split(substr(line, 1, instr(line, '; ') - 1), ';'), lambda x: x <> '')
+              ELSE [] END AS items
+  FROM mlsd_lines
+),
+kv AS (
+  SELECT year, name,
+         list_transform(items, lambda x: struct_pack(k := lower(split_part(x, '=', 1)),
+                        v := CASE WHEN instr(x, '=') > 0 THEN substr(x, instr(x, '=') + 1) ELSE '' END)) AS kv
+  FROM split_lines
+),
+last_kv AS (
+  SELECT year, name,
+         list_filter(kv, lambda e, i: NOT list_contains(list_transform(kv[i + 1:], lambda o: o.k), e.k)) AS kv
+  FROM kv
+)
+SELECT year, name,
+       lower(list_filter(kv, lambda e: e.k = 'type')[1].v) AS type,
+       CASE WHEN regexp_full_match(list_filter(kv, lambda e: e.k = 'size')[1].v, '[+-]?[0-9]+')
+            THEN TRY_CAST(list_filter(kv, lambda e: e.k = 'size')[1].v AS BIGINT) END AS size,
+       list_filter(kv, lambda e: e.k = 'modify')[1].v AS modify,
+       map_from_entries(list_transform(kv, lambda e: struct_pack(k := e.k, v := e.v))) AS facts
+FROM last_kv WHERE name IS NULL OR name NOT IN ('.', '..')
+"""

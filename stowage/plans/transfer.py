@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stowage import layout
 from stowage.operators import chunking, manifests, transfer
 from stowage.operators.inventory import mlsd_files
+from stowage.plans.inventory import _MLSD_FILES
 from stowage.session import read_table, run_dir
 from stowage.sinks import commit_version, latest_version, next_version, write_manifests, write_version
 from stowage.sources.manifest import manifest_entries
@@ -350,3 +351,60 @@ SELECT l.year, l.name, l.logged_md5, md5(a.raw) AS stored_md5,
             ELSE 'corrupt' END AS status
 FROM logged l LEFT JOIN archive_files a ON a.path = 's3://wx-archive/archive/data/' || l.year || '/' || l.name
 """
+
+# Prefix chunks of the MLSD file list at the default target of 1,000,000,000 bytes.
+PREFIX_CHUNKS_SQL = f"""
+WITH {_MLSD_FILES.strip()},
+placed AS (
+  SELECT year, name, size,
+         coalesce(sum(coalesce(size, 0)) OVER (ORDER BY year, name ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+           AS before
+  FROM mlsd_files
+)
+SELECT year, name, size,
+       CAST(dense_rank() OVER (ORDER BY floor(before / 1000000000)) - 1 AS BIGINT) AS chunk_id
+FROM placed
+"""
+
+# How many manifests hold each listed or manifested file.
+MANIFEST_COVERAGE_SQL = f"""
+WITH {_ENTRIES.strip()}, {_MLSD_FILES.strip()},
+m AS (
+  SELECT year, name, count(DISTINCT chunk_id) AS chunks, min(chunk_id) AS first_chunk
+  FROM entries WHERE year IS NOT NULL AND name IS NOT NULL GROUP BY ALL
+),
+l AS (SELECT DISTINCT year, name FROM mlsd_files)
+SELECT coalesce(l.year, m.year) AS year, coalesce(l.name, m.name) AS name,
+       coalesce(m.chunks, 0) AS chunks, m.first_chunk,
+       CASE WHEN l.name IS NULL THEN 'unlisted' WHEN coalesce(m.chunks, 0) = 0 THEN 'none'
+            WHEN m.chunks = 1 THEN 'once' ELSE 'multiple' END AS status
+FROM l FULL JOIN m ON l.year = m.year AND l.name = m.name
+"""
+
+# Manifest entries with the problems that apply, in order.
+ENTRY_PROBLEMS_SQL = f"""
+WITH {_ENTRIES.strip()},
+typed AS (
+  SELECT r.chunk_id, r.position, n.name, n.year,
+         json_type(r.e, '$.name') = 'VARCHAR' AS has_name,
+         json_type(r.e, '$.year') IS NOT NULL AS has_year,
+         coalesce(json_type(r.e, '$.year') IN ('UBIGINT', 'BIGINT')
+                  OR (json_type(r.e, '$.year') = 'VARCHAR' AND regexp_full_match(r.e ->> '$.year', '[0-9]+')), false)
+           AS year_valid,
+         coalesce(json_type(r.e, '$.year') = 'VARCHAR', false) AS year_is_string,
+         coalesce(json_type(r.e, '$.size') IN ('UBIGINT', 'BIGINT', 'DOUBLE'), false) AS has_size,
+         row_number() OVER (PARTITION BY r.chunk_id, n.name, n.year ORDER BY r.position) > 1 AS repeated
+  FROM raw_entries r JOIN entries n USING (chunk_id, position)
+),
+listed AS (
+  SELECT chunk_id, position, name,
+         list_filter([CASE WHEN NOT coalesce(has_name, false) THEN 'name_missing' END,
+                      CASE WHEN NOT has_year THEN 'year_missing' END,
+                      CASE WHEN has_year AND NOT year_valid THEN 'year_invalid' END,
+                      CASE WHEN year_is_string THEN 'year_string' END,
+                      CASE WHEN NOT has_size THEN 'size_missing' END,
+                      CASE WHEN repeated THEN 'repeated' END], lambda p: p IS NOT NULL) AS problems
+  FROM typed
+)
+SELECT * FROM listed WHERE len(problems) > 0
+"""

@@ -20,6 +20,7 @@ CASES = [
     (jobs.orphan_files, jobs.ORPHANS_SQL),
     (jobs.size_changed_files, jobs.CHANGED_SIZES_SQL),
     (jobs.transfer_coverage_by_year, jobs.YEAR_COVERAGE_SQL),
+    (jobs.parse_mlsd_listing, jobs.MLSD_ENTRIES_SQL),
 ]
 
 

@@ -21,6 +21,9 @@ CASES = [
     (jobs.unresolved_failures, jobs.UNRESOLVED_SQL),
     (jobs.transfer_verify, jobs.VERIFIED_SQL),
     (jobs.replica_transfer_verify, jobs.REPLICA_VERIFIED_SQL),
+    (jobs.listing_chunk_plan, jobs.PREFIX_CHUNKS_SQL),
+    (jobs.manifest_coverage_check, jobs.MANIFEST_COVERAGE_SQL),
+    (jobs.manifest_entry_check, jobs.ENTRY_PROBLEMS_SQL),
 ]
 
 
