@@ -408,3 +408,30 @@ listed AS (
 )
 SELECT * FROM listed WHERE len(problems) > 0
 """
+
+# Greedy chunks per year at the default cap of 1,000,000,000 bytes, stated as a
+# recursive walk over each year's files in name order.
+GREEDY_CHUNKS_SQL = f"""
+WITH RECURSIVE {_MLSD_FILES.strip()},
+ordered AS (
+  SELECT year, name, size, coalesce(size, 0) AS s,
+         row_number() OVER (PARTITION BY year ORDER BY name) AS rn
+  FROM mlsd_files
+),
+walk(year, rn, total, local) AS (
+  SELECT year, rn, s, 0 FROM ordered WHERE rn = 1
+  UNION ALL
+  SELECT o.year, o.rn,
+         CASE WHEN w.total + o.s <= 1000000000 THEN w.total + o.s ELSE o.s END,
+         CASE WHEN w.total + o.s <= 1000000000 THEN w.local ELSE w.local + 1 END
+  FROM walk w JOIN ordered o ON o.year = w.year AND o.rn = w.rn + 1
+),
+per_year AS (SELECT year, max(local) + 1 AS chunks FROM walk GROUP BY year),
+offsets AS (
+  SELECT year, coalesce(sum(chunks) OVER (ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+           AS base
+  FROM per_year
+)
+SELECT o.year, o.name, o.size, CAST(f.base + w.local AS BIGINT) AS chunk_id
+FROM ordered o JOIN walk w USING (year, rn) JOIN offsets f USING (year)
+"""

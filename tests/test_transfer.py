@@ -22,6 +22,7 @@ CASES = [
     (jobs.transfer_verify, jobs.VERIFIED_SQL),
     (jobs.replica_transfer_verify, jobs.REPLICA_VERIFIED_SQL),
     (jobs.listing_chunk_plan, jobs.PREFIX_CHUNKS_SQL),
+    (jobs.assign_chunks_greedy, jobs.GREEDY_CHUNKS_SQL),
     (jobs.manifest_coverage_check, jobs.MANIFEST_COVERAGE_SQL),
     (jobs.manifest_entry_check, jobs.ENTRY_PROBLEMS_SQL),
 ]
