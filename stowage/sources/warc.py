@@ -122,12 +122,42 @@ def frame_warc(warc_files: DataFrame) -> DataFrame:
     return warc_files.select("path", "content").mapInArrow(_frame_batches, FRAMED_SCHEMA)
 
 
-def scan_warc_records(warc_files: DataFrame) -> DataFrame:
+def frame_by_marker(warc_files: DataFrame, marker: str = "WARC/1.0\r\n") -> DataFrame:
+    """Records split at every ``marker`` line: ``path, record_no, record``.
+
+    Pure JVM and cheap, but a payload line equal to the marker starts a
+    spurious record, so it suits archives known not to hold such lines.
+    Empty pieces are dropped and the two CRLFs closing a record removed, so
+    the rows match length framing wherever the two agree.
+    """
+    pattern = r"(?:^|\n)\Q" + marker + r"\E"
+    pieces = warc_files.select("path", F.posexplode(F.split("content", pattern, -1)).alias("pos", "piece"))
+    return pieces.where(F.col("piece") != "").select(
+        "path",
+        F.col("pos").cast("bigint").alias("record_no"),
+        F.regexp_replace("piece", "\r\n\r\n$", "").alias("record"),
+    )
+
+
+def scan_warc_records(warc_files: DataFrame, framing: str = "length") -> DataFrame:
     """One row per record: ``path, record_no, record``.
 
     ``record`` runs from after the marker line to the end of the block, so
-    it excludes the marker and the two closing CRLFs.
+    it excludes the marker and the two closing CRLFs. ``framing`` is
+    ``length`` (by declared Content-Length; a marker inside a block stays
+    content) or ``marker`` (split at marker lines, see :func:`frame_by_marker`).
     """
+    if framing == "marker":
+        return frame_by_marker(warc_files)
+    if framing != "length":
+        raise ValueError(f"unknown framing {framing!r}")
     return frame_warc(warc_files).select(
         "path", "record_no", F.concat("header", "block").alias("record")
     )
+
+
+def read_warc_files(spark, paths: str | list[str]) -> DataFrame:
+    """Stored WARC files (gzip inflated by extension) as ``path, content`` rows."""
+    files = spark.read.text(paths, wholetext=True)
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return files.select(path.alias("path"), F.col("value").alias("content"))

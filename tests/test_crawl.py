@@ -271,3 +271,33 @@ def test_segment_status_brute_force(spark, data_dir, folder):
                 w[k] += s is not None and lo <= s <= hi
     got = {r.segment: list(r)[1:] for r in crawl.crawl_segment_status(spark, tables).collect()}
     assert got == want
+
+
+def test_marker_framing_agrees_without_payload_markers(spark, scratch):
+    import gzip
+
+    from stowage.sources.warc import read_warc_files, scan_warc_records
+
+    # A made-up crawl file with two records and no marker inside a payload.
+    block = "HTTP/1.1 200 OK\r\nContent-Length: 5\r\n\r\nhello"
+    content = (
+        "WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 7\r\n\r\nx: 1\r\n\r\n\r\n\r\n"
+        f"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http\r\n"
+        f"Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n"
+    )
+    with gzip.open(f"{scratch}/a.warc.gz", "wt", newline="") as f:
+        f.write(content)
+    files = read_warc_files(spark, f"{scratch}/a.warc.gz")
+    assert files.first().content == content
+    by_length = sorted(tuple(r)[1:] for r in scan_warc_records(files).collect())
+    by_marker = sorted(tuple(r)[1:] for r in scan_warc_records(files, framing="marker").collect())
+    assert by_length == by_marker and len(by_length) == 2
+    # With a marker line inside a payload only length framing keeps one record.
+    inner = "HTTP/1.1 200 OK\r\n\r\nbefore\r\nWARC/1.0\r\nafter"
+    tricky = (
+        "WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http\r\n"
+        f"Content-Length: {len(inner)}\r\n\r\n{inner}\r\n\r\n"
+    )
+    edge = spark.createDataFrame([("p", tricky)], "path string, content string")
+    assert scan_warc_records(edge).count() == 1
+    assert scan_warc_records(edge, framing="marker").count() == 2
