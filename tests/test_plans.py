@@ -3,6 +3,7 @@ and filters and column pruning reach the Parquet scans."""
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -51,7 +52,7 @@ def test_framing_is_the_only_python(spark, small, job):
     plan = _plan(job(spark, small))
     assert "MapInArrow" in plan
     assert not [n for n in PYTHON_NODES if n != "MapInArrow" and n in plan]
-    assert plan.count("MapInArrow _frame_batches") == 1
+    assert len(re.findall(r"^\(\d+\) MapInArrow", plan, re.M)) == 1
 
 
 def test_scans_are_pruned_and_filtered(spark, small):
