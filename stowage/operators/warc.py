@@ -321,8 +321,8 @@ def unanswered_requests(records: DataFrame) -> DataFrame:
     """Requests with no response in the same file pointing back to them.
 
     One pass: requests keyed by their id and responses by the id they
-    answer meet in one window per file and id; requests without an id can
-    never be answered and skip the shuffle.
+    answer meet in one window per file and id. Responses without a target
+    id are left out, so a request without an id is never answered.
     """
     t = F.col("warc_type")
     cols = ["path", "record_no", "record_id", "target_uri"]
@@ -332,12 +332,8 @@ def unanswered_requests(records: DataFrame) -> DataFrame:
         F.when(t == "request", F.col("record_id")).otherwise(F.col("concurrent_to")).alias("_key"),
     )
     per_id = Window.partitionBy("path", "_key")
-    answered = keyed.where(F.col("_key").isNotNull()).withColumn(
-        "_answers", F.count_if(~F.col("is_req")).over(per_id)
-    )
-    open_requests = answered.where(F.col("is_req") & (F.col("_answers") == 0)).select(*cols)
-    without_id = keyed.where(F.col("is_req") & F.col("_key").isNull()).select(*cols)
-    return open_requests.unionByName(without_id)
+    answered = keyed.withColumn("_answers", F.count_if(~F.col("is_req")).over(per_id))
+    return answered.where(F.col("is_req") & (F.col("_answers") == 0)).select(*cols)
 
 
 def warcinfo_catalog(records: DataFrame) -> DataFrame:
