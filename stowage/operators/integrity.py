@@ -240,3 +240,14 @@ def count_archive_files(files: DataFrame) -> DataFrame:
             F.sum("size").cast("bigint").alias("bytes"),
         )
     )
+
+
+def count_files(files: DataFrame) -> DataFrame:
+    """Number of files in a scan and the number of scan partitions holding them.
+
+    The partition id is projected before it is counted, so the figure is the
+    scan's own layout, a diagnostic of how the files were packed into tasks.
+    """
+    return files.select(F.spark_partition_id().alias("_part")).agg(
+        F.count("*").alias("files"), F.count_distinct("_part").alias("partitions")
+    )

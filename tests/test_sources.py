@@ -48,3 +48,11 @@ def test_whole_files_keep_empty_files_and_hash_both_ways(spark, scratch):
     assert text_md5["000001-99999-1995.gz"] == hashlib.md5(b"line one\nline two\n").hexdigest()
     assert raw_md5["000001-99999-1995.gz"] == hashlib.md5(files["1995/000001-99999-1995.gz"]).hexdigest()
     assert df.where(F.col("raw").isNull()).count() == 0
+
+
+def test_count_files_reports_partitions(spark, scratch):
+    from stowage.operators.integrity import count_files
+
+    _write_archive(scratch)
+    row = count_files(read_whole_files(spark, scratch)).first()
+    assert row.files == 3 and row.partitions >= 1
