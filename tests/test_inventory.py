@@ -173,3 +173,94 @@ def test_upsert_and_retry(spark, medium, scratch):
     assert {r.chunk_id for r in retry.collect()} <= {nxt}
     with pytest.raises(FileExistsError):
         jobs.retry_missing_files(spark, medium, manifest_root=f"{scratch}/retry")
+
+
+def _csv_fields(text):
+    """Python's csv reading of one line, and whether a quote is left open."""
+    fields = next(csv.reader([text])) if text else []
+    in_quote, at_field_start, i = False, True, 0
+    while i < len(text):
+        c = text[i]
+        if at_field_start and c == '"':
+            in_quote = True
+        elif in_quote and c == '"':
+            if text[i + 1:i + 2] == '"':
+                i += 1
+            else:
+                in_quote = False
+        at_field_start = not in_quote and c == ","
+        i += 1
+    return fields, in_quote
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_index_line_check_brute_force(spark, data_dir, scratch, folder):
+    tables = f"{data_dir}/{folder}"
+    want = {}
+    for r in spark.read.parquet(f"{tables}/index_lines.parquet").collect():
+        text = r.line[:-1] if r.line.endswith("\r") else r.line
+        if r.line_no == 1 and text == "year,bytes,path":
+            continue
+        f, open_quote = _csv_fields(text)
+        digits = lambda v: v.lstrip("+-").isdigit() and v.count("-") + v.count("+") <= 1 and v[-1:].isdigit()
+        if text == "":
+            p = "empty"
+        elif open_quote:
+            p = "bad_quoting"
+        elif len(f) != 3:
+            p = "field_count"
+        elif text == "year,bytes,path":
+            p = "header"
+        elif not digits(f[0]) or not 1901 <= int(f[0]) <= 2017:
+            p = "bad_year"
+        elif not (f[1].lstrip("+").isdigit() and f[1].count("+") <= 1):
+            p = "bad_bytes"
+        elif f[2] == "":
+            p = "empty_path"
+        else:
+            continue
+        want[(r.file_key, r.line_no)] = p
+    got = {(r.file_key, r.line_no): r.problem for r in jobs.index_line_check(spark, tables, out_dir=scratch).collect()}
+    assert got == want
+
+
+def test_index_line_check_edge_lines(spark, scratch):
+    from stowage.sources.index_csv import index_fields, line_problem
+
+    # Index lines made up for the test, one per problem kind.
+    rows = [
+        ("k", 1, "year,bytes,path\r"), ("k", 2, "\r"), ("k", 3, '1995,10,"open\r'),
+        ("k", 4, "1995,10\r"), ("k", 5, "year,bytes,path\r"), ("k", 6, "1800,10,a.gz\r"),
+        ("k", 7, "1995,-3,a.gz\r"), ("k", 8, "1995,10,\r"), ("k", 9, '1995,10,"a,b.gz"\r'),
+    ]
+    df = spark.createDataFrame(rows, "file_key string, line_no int, line string")
+    got = {r.line_no: r.problem for r in index_fields(df).withColumn("problem", line_problem()).collect()}
+    assert got == {1: None, 2: "empty", 3: "bad_quoting", 4: "field_count", 5: "header",
+                   6: "bad_year", 7: "bad_bytes", 8: "empty_path", 9: None}
+
+
+def test_store_index_upsert_brute_force(spark, medium, scratch):
+    old = {}
+    for r in spark.read.parquet(f"{medium}/index_lines.parquet").collect():
+        text = r.line[:-1] if r.line.endswith("\r") else r.line
+        if not r.file_key.startswith("archive/index_store/") or r.line_no == 1 or not text:
+            continue
+        f = next(csv.reader([text]))
+        if len(f) >= 3 and f[0].isdigit() and f[1].isdigit():
+            key = (int(f[0]), f[2])
+            old[key] = max(old.get(key, 0), int(f[1]))
+    _, rows = duckdb_rows(medium, jobs.COPY_YEAR_TOTALS_SQL.replace(
+        "SELECT copy, year, count(*) AS files, CAST(sum(size) AS BIGINT) AS bytes\nFROM copies WHERE copy IS NOT NULL GROUP BY ALL",
+        "SELECT year, name, size FROM copies WHERE copy = 'primary' AND year BETWEEN 1901 AND 2017"))
+    new = {(y, n): s for y, n, s in rows}
+    want = {}
+    for k in set(old) | set(new):
+        if k not in old:
+            want[k] = (new[k], None, "inserted")
+        elif k not in new:
+            want[k] = (old[k], old[k], "deleted")
+        else:
+            want[k] = (new[k], old[k], "updated" if new[k] != old[k] else "unchanged")
+    got = {(r.year, r.path): (r.bytes, r.old_bytes, r.change)
+           for r in jobs.store_index_upsert(spark, medium, index_root=scratch).collect()}
+    assert got == want
