@@ -196,3 +196,14 @@ def test_copy_rejects_escaping_names(spark, scratch):
     rows = {r.name: r for r in transfer.copy_files(plan, scratch).collect()}
     assert rows["../evil"].error.startswith("ValueError") and rows["ok.gz"].error is None
     assert not os.path.exists(os.path.join(os.path.dirname(scratch), "evil"))
+
+
+def test_validation_run_keeps_its_own_ledger(spark, medium, scratch):
+    out = jobs.transfer_chunk(spark, medium, chunk=0, validation=True, store_dir=scratch,
+                              run_id="2017_01_02_00_00_00_ccccc").collect()
+    assert out and all(r.dst_path.startswith("s3://wx-archive/archive/tmp/data_validation/") for r in out)
+    assert {r.chunk_id for r in out} == {0}
+    ok = [r for r in out if r.error is None]
+    assert spark.read.csv(f"{scratch}/ledgers/checksums_validation").count() == len(ok)
+    assert not os.path.exists(f"{scratch}/ledgers/checksums")
+    assert all(os.path.exists(f"{scratch}/replica/{r.year}/{r.name}") for r in ok)
