@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import pyarrow as pa
+
 from stowage import layout
+from stowage.session import ship_by_value
+
+ship_by_value(__name__)
 
 
 def _root_prefix(root: str) -> str:
@@ -94,29 +99,47 @@ def _spark_path_prefix(root: str) -> str:
     return "file:" + os.path.abspath(root)
 
 
+def _inflate_batches(batches):
+    import gzip
+    import zlib
+
+    for batch in batches:
+        paths = batch.column("path").to_pylist()
+        raws = batch.column("raw").to_pylist()
+        texts = []
+        for path, raw in zip(paths, raws):
+            data = raw or b""
+            if path.endswith(".gz") and data:
+                try:
+                    data = gzip.decompress(data)
+                except (OSError, EOFError, zlib.error):
+                    inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+                    data = inflater.decompress(data)
+            texts.append(data.decode("utf-8", "replace"))
+        yield pa.RecordBatch.from_pydict(
+            {"path": paths, "text": texts, "raw": raws},
+            schema=pa.schema([("path", pa.string()), ("text", pa.string()), ("raw", pa.binary())]),
+        )
+
+
 def read_whole_files(spark: SparkSession, roots: str | list[str]) -> DataFrame:
     """Read the stored files under ``roots`` as archive rows ``path, text, raw``.
 
-    ``binaryFile`` gives the stored bytes and the whole-text reader the
-    inflated text (gzip chosen by extension). Both skip zero-byte files, so
-    those come from a listing of the same roots and get empty text and
-    bytes: an empty file is never lost. The text reader percent-encodes its
-    file path, so it is decoded before the join. Names starting with '_' or
-    '.' are hidden from Spark's file scans and are not read.
+    One ``binaryFile`` scan gives the stored bytes; each task inflates its
+    own files (gzip by extension, a damaged tail inflated as far as it
+    goes) into UTF-8 text, so no file content crosses a shuffle. The scan
+    skips zero-byte files, so those come from a listing of the same roots
+    and get empty text and bytes: an empty file is never lost. Names
+    starting with '_' or '.' are hidden from Spark's file scans and are not
+    read.
     """
     from stowage.sources.store import list_objects
 
     roots = [roots] if isinstance(roots, str) else list(roots)
-    raw = (
+    stored = (
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(roots)
         .select("path", F.col("content").alias("raw"))
-    )
-    text = spark.read.text(roots, wholetext=True, recursiveFileLookup=True).select(
-        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("path"),
-        F.col("value").alias("text"),
-    )
-    stored = raw.join(text, "path", "left").select(
-        "path", F.coalesce("text", F.lit("")).alias("text"), "raw"
+        .mapInArrow(_inflate_batches, "path string, text string, raw binary")
     )
     listed = list_objects(spark, roots)
     empty = listed.where(F.col("size") == 0).where(

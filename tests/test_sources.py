@@ -18,6 +18,8 @@ def _write_archive(root):
         "1995/000002-99999-1995.gz": gzip.compress("caf\u00e9 \u00fc\n".encode()),
         "1996/000003-99999-1996.gz": b"",
         "1996/_partial.gz": gzip.compress(b"x\n"),
+        "1997/000004-99999-1997.gz": gzip.compress(b"part one\n") + gzip.compress(b"part two\n"),
+        "1997/000005-99999-1997.gz": gzip.compress(b"cut short here\n" * 50)[:-12],
     }
     for key, data in files.items():
         path = os.path.join(root, key)
@@ -48,6 +50,9 @@ def test_whole_files_keep_empty_files_and_hash_both_ways(spark, scratch):
     assert text_md5["000001-99999-1995.gz"] == hashlib.md5(b"line one\nline two\n").hexdigest()
     assert raw_md5["000001-99999-1995.gz"] == hashlib.md5(files["1995/000001-99999-1995.gz"]).hexdigest()
     assert df.where(F.col("raw").isNull()).count() == 0
+    # two gzip members read as one text; a file cut short keeps what inflates
+    assert got["1997/000004-99999-1997.gz"].text == "part one\npart two\n"
+    assert got["1997/000005-99999-1997.gz"].text.startswith("cut short here\n")
 
 
 def test_count_files_reports_partitions(spark, scratch):
@@ -55,4 +60,4 @@ def test_count_files_reports_partitions(spark, scratch):
 
     _write_archive(scratch)
     row = count_files(read_whole_files(spark, scratch)).first()
-    assert row.files == 3 and row.partitions >= 1
+    assert row.files == 5 and row.partitions >= 1
