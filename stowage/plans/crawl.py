@@ -32,13 +32,16 @@ def scan_warc_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def warc_record_extract(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split WARC files into typed records and write the records table.
 
-    The table keeps the raw header text and the header map beside the typed
-    columns, so a null typed value can be checked against what was written.
+    The table keeps the raw header text, the header and body maps and the
+    HTTP flag beside the typed columns, so a null typed value can be checked
+    against what was written, and every crawl report in
+    ``stowage.operators.warc`` can run on the stored table without framing
+    the files again.
     Records that are cut off or whose Content-Length does not parse are
     also written to a quarantine table with their path and record number.
     """
     out = next_version(spark, out_dir or run_dir(spark, "warc_record_extract"))
-    records = _records(spark, tables_dir).drop("is_http", "body")
+    records = _records(spark, tables_dir)
     records.write.parquet(f"{out}/records")
     table = spark.read.parquet(f"{out}/records")
     table.where(~F.col("complete") | F.col("content_length").isNull()).select(

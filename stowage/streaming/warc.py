@@ -24,7 +24,7 @@ def run_record_extract(spark: SparkSession, source_dir: str, state_dir: str, fil
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
     )
-    records = warc_records(files).drop("body", "is_http")
+    records = warc_records(files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

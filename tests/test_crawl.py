@@ -301,3 +301,18 @@ def test_marker_framing_agrees_without_payload_markers(spark, scratch):
     edge = spark.createDataFrame([("p", tricky)], "path string, content string")
     assert scan_warc_records(edge).count() == 1
     assert scan_warc_records(edge, framing="marker").count() == 2
+
+
+def test_reports_run_on_the_stored_records_table(spark, data_dir, scratch):
+    from stowage.sinks import latest_version
+
+    tables = f"{data_dir}/sf0.01"
+    crawl.warc_record_extract(spark, tables, out_dir=scratch)
+    stored = spark.read.parquet(latest_version(spark, scratch) + "/records")
+    for report, job in [(warc.status_counts, crawl.response_status_counts),
+                        (warc.length_problems, crawl.warc_length_check),
+                        (warc.fetch_times, crawl.fetch_time_by_host),
+                        (warc.warcinfo_catalog, crawl.warcinfo_catalog)]:
+        assert sorted(map(tuple, report(stored).collect())) == sorted(map(tuple, job(spark, tables).collect()))
+    quarantine = spark.read.parquet(latest_version(spark, scratch) + "/quarantine")
+    assert quarantine.count() == stored.where("not complete or content_length is null").count()
