@@ -94,10 +94,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
 
     def count(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         out = []
-        low, width, need = (queries[c].to_numpy() for c in ("low", "width", "need"))
+        low, high, width, need = (queries[c].to_numpy() for c in ("low", "high", "width", "need"))
         for rows, scores, other in _scores(queries, candidates, fits):
             bins = (scores - low[rows, None]) // width[rows, None]
-            inside = (bins >= 0) & (bins < BINS) & other
+            inside = (scores >= low[rows, None]) & (scores < high[rows, None]) & other
             flat = (bins + BINS * np.arange(len(bins))[:, None])[inside]
             counts = np.bincount(flat, minlength=BINS * len(bins)).reshape(len(bins), BINS)
             above = counts[:, ::-1].cumsum(axis=1)[:, ::-1] - counts
@@ -108,9 +108,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
         return pa.table([pa.array(x.astype("i8")) for x in columns], ["_row", "bin", "n"])
 
     width = -(-(2 * bound + 1) // BINS)
-    state = asking.select(
-        "_row", F.lit(-bound).cast("long").alias("low"), F.lit(width).cast("long").alias("width"), F.lit(k).cast("long").alias("need")
-    )
+    start = {"low": -bound, "high": bound + 1, "width": width, "need": k}
+    state = asking.select("_row", *(F.lit(v).cast("long").alias(c) for c, v in start.items()))
     while True:
         histogram = score(state, count, "_row long, bin long, n long").groupBy("_row", "bin").agg(F.sum("n").alias("n"))
         higher = F.sum("n").over(Window.partitionBy("_row").orderBy(F.desc("bin"))) - F.col("n")
@@ -124,6 +123,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
             .select(
                 "_row",
                 (F.col("low") + F.col("last.bin") * F.col("width")).alias("low"),
+                (F.col("low") + (F.col("last.bin") + 1) * F.col("width")).alias("high"),
                 F.lit(narrow).cast("long").alias("width"),
                 (F.col("need") - F.col("last.higher")).alias("need"),
             ),
