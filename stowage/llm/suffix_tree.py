@@ -41,7 +41,7 @@ DEPTH = 3
 LEAST_SHARE = 1e-5
 #: Share of a block below which the first pass does not report a run.
 BLOCK_SHARE = LEAST_SHARE / 4
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_500_000
 #: A context must gain this many nats over the shorter one for each occurrence...
 LEAST_DIVERGENCE = 0.01
 #: ...and this many in all, or the difference may be chance.
@@ -64,8 +64,13 @@ def word_hashes(text: Column) -> Column:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` dealt anew, so that each part has about ``tokens`` words."""
-    held, size = [], 0
+    """The rows of ``batches`` dealt anew into blocks of at least ``tokens`` words.
+
+    What remains at the end joins the last block, so only a partition with fewer
+    words in all gives a smaller one.
+    """
+    joined = lambda parts: pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+    full, held, size = [], [], 0
     for batch in batches:
         ends = np.cumsum(batch.column("words").value_lengths().to_numpy()) if batch.num_rows else []
         low = 0
@@ -76,10 +81,11 @@ def _blocks(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[pa.Recor
             size += int(ends[min(high, len(ends)) - 1] - before)
             low = high
             if size >= tokens:
-                yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-                held, size = [], 0
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+                if full:
+                    yield joined(full)
+                full, held, size = held, [], 0
+    if full or held:
+        yield joined(full + held)
 
 
 def _runs(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
