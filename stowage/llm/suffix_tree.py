@@ -41,7 +41,7 @@ DEPTH = 3
 LEAST_SHARE = 1e-5
 #: Share of a block below which the first pass does not report a run.
 BLOCK_SHARE = LEAST_SHARE / 4
-BLOCK_TOKENS = 1_500_000
+BLOCK_TOKENS = 1_000_000
 #: A context must gain this many nats over the shorter one for each occurrence...
 LEAST_DIVERGENCE = 0.01
 #: ...and this many in all, or the difference may be chance.
