@@ -40,7 +40,7 @@ MAX_RECORDS_PER_FILE = 10_000
 
 _RECORDS = (
     "record_id string, record_type string, date string, url string, ip string, content_type string,"
-    " truncated boolean, block binary, http_header_bytes long, block_digest string, payload_digest string"
+    " truncated boolean, block binary, http_header_bytes long, payload_bytes long, block_digest string, payload_digest string"
 )
 _READ = (
     "record_id string, record_type string, url string, refers_to string, refers_to_url string,"
@@ -105,21 +105,26 @@ def arc_records(name: str, content: bytes) -> Iterator[tuple]:
         identity = uuid.uuid5(uuid.NAMESPACE_URL, f"{name}/{at}/{parts[0]}/{date}/{digest}")
         yield (
             f"<urn:uuid:{identity}>", kind, date, parts[0], parts[1], mime, len(block) < int(parts[-1]),
-            block, header, digest, sha1(block[header:]) if header else digest,
+            block, header, len(block) - header, digest, sha1(block[header:]) if header else digest,
         )
         at += 1
 
 
-def read_arc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all ARC files under ``path``, ready to be written as WARC."""
+def read_arc(spark: SparkSession, path: str, blocks: bool = True) -> DataFrame:
+    """The records of all ARC files under ``path``, ready to be written as WARC.
+
+    Without ``blocks`` only what describes a record leaves the task that read it.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    kinds = [pa.string()] * 6 + [pa.bool_(), pa.binary(), pa.int64(), pa.string(), pa.string()]
+    kinds = [pa.string()] * 6 + [pa.bool_(), pa.binary(), pa.int64(), pa.int64(), pa.string(), pa.string()]
     names = [column.split()[0] for column in _RECORDS.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = (x for batch in batches for x in zip(batch.column("path"), batch.column("content")))
         rows = (row for name, content in files for row in arc_records(name.as_py().rsplit("/", 1)[-1], content.as_py()))
-        yield from _batches(rows, pa.schema(list(zip(names, kinds))), lambda row: len(row[7]))
+        if not blocks:
+            rows = ((*row[:7], None, *row[8:]) for row in rows)
+        yield from _batches(rows, pa.schema(list(zip(names, kinds))), lambda row: 1000 + len(row[7] or b""))
 
     return files.select("path", "content").mapInArrow(run, _RECORDS)
 
@@ -129,9 +134,8 @@ def revisits(records: DataFrame, precedence: Column, min_payload_bytes: int = 0)
 
     Of equal payloads the record with the greatest ``precedence`` is written whole.
     """
-    size = F.length("block") - F.col("http_header_bytes")
     keys = stage(
-        records.where((F.col("record_type") == "response") & (size >= min_payload_bytes)).select(
+        records.where((F.col("record_type") == "response") & (F.col("payload_bytes") >= min_payload_bytes)).select(
             "record_id", "payload_digest", "url", "date", precedence.alias("precedence")
         ),
         "payload-digests",
@@ -232,6 +236,6 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 def convert(spark: SparkSession, arc_path: str, warc_path: str, precedence: Column) -> DataFrame:
     """Convert every ARC file under ``arc_path`` and return the records as read back."""
-    records = read_arc(spark, arc_path)
-    write_warc(records, revisits(records, precedence), warc_path)
+    repeated = revisits(read_arc(spark, arc_path, blocks=False), precedence)
+    write_warc(read_arc(spark, arc_path), repeated, warc_path)
     return read_warc(spark, warc_path)
