@@ -16,7 +16,7 @@ def strip(c: Column) -> Column:
 
 def drop_trailing_cr(c: Column) -> Column:
     """Remove one CR at the end of a line split at LF."""
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def base_name(c: Column) -> Column:

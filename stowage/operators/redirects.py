@@ -36,6 +36,7 @@ def redirect_edges(latest: DataFrame) -> DataFrame:
     return latest.select(
         "uri", "status",
         F.when(redirects, resolve_reference(F.col("uri"), F.col("location"))).alias("next"),
+        F.lit(True).alias("crawled"),
     )
 
 
@@ -53,10 +54,10 @@ def resolve_chains(latest: DataFrame) -> DataFrame:
     finished = []
     while True:
         step = walks.join(
-            edges.select(F.col("uri").alias("current"), "status", "next"), "current", "left"
+            edges.select(F.col("uri").alias("current"), "status", "next", "crawled"), "current", "left"
         )
         outcome = (
-            F.when(F.col("status").isNull() & F.col("next").isNull(), "external")
+            F.when(F.col("crawled").isNull(), "external")
             .when(F.array_contains("visited", F.col("current")), "loop")
             .when(F.col("next").isNull(), "resolved")
         )

@@ -52,15 +52,9 @@ def field_map(text: str, complete: str = "true") -> Column:
 
 def _http_split(block: Column) -> tuple[Column, Column, Column]:
     """Head (status line and headers), payload and whether an empty line exists."""
-    crlf = F.instr(block, "\r\n\r\n")
-    lf = F.instr(block, "\n\n")
-    use_lf = (lf > 0) & ((crlf == 0) | (lf < crlf))
-    sep = F.when(use_lf, lf).otherwise(crlf)
-    width = F.when(use_lf, 2).otherwise(4)
-    has_sep = sep > 0
-    head = F.when(has_sep, F.substring(block, F.lit(1), sep - 1)).otherwise(block)
-    payload = F.when(has_sep, F.substr(block, sep + width)).otherwise(F.lit(""))
-    return head, payload, has_sep
+    # The first empty line ends the head, whichever line end it and the line before have.
+    parts = F.split(block, r"\r?\n\r?\n", 2)
+    return F.get(parts, 0), F.coalesce(F.get(parts, 1), F.lit("")), F.size(parts) > 1
 
 
 def warc_date(value: Column) -> Column:
@@ -441,7 +435,7 @@ def summarize_records(ranges: DataFrame) -> DataFrame:
     """Per record: last record id, type, date, IP address and crawler host
     lines, and the last plain text line (non-blank, no colon, not a marker)."""
     cleaned = ranges.where(F.col("record_no") >= 1).withColumn(
-        "lines", F.transform("lines", lambda l: F.regexp_replace(l, "\r$", ""))
+        "lines", F.transform("lines", lambda l: F.regexp_replace(l, r"\r\z", ""))
     )
 
     def last_value(name: str) -> Column:

@@ -158,7 +158,7 @@ def index_line_check(spark: SparkSession, tables_dir: str, out_dir: str | None =
     checked = spark.read.parquet(f"{out}/checked")
     flagged = checked.where(F.col("problem").isNotNull()).select("file_key", "line_no", "line", "problem")
     flagged.write.parquet(f"{out}/quarantine")
-    clean = checked.where(F.col("problem").isNull() & (F.col("line_no") != 1)).select(
+    clean = checked.where(F.col("problem").isNull() & (F.col("text") != layout.INDEX_HEADER)).select(
         "file_key", "line_no",
         F.get("fields", 0).cast("int").alias("year"),
         F.get("fields", 1).cast("bigint").alias("bytes"),

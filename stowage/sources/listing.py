@@ -41,12 +41,6 @@ def scan_inventory(
     return latest_objects(listing.select("bucket", "key", "size", "listed_at").where(cond))
 
 
-def archive_objects(listing: DataFrame, bucket: str = layout.ARCHIVE_BUCKET) -> DataFrame:
-    """Latest objects of the archive bucket: ``key, size``."""
-    rows = listing.select("bucket", "key", "size", "listed_at").where(F.col("bucket") == bucket)
-    return latest_objects(rows).select("key", "size")
-
-
 def year_objects(
     listing: DataFrame,
     prefix: str,

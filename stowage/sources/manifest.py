@@ -1,9 +1,9 @@
 """Chunk manifests: JSON arrays of file entries, one object per chunk.
 
 Manifests were written by different runs: the planning run writes years as
-JSON numbers, retry runs as strings, and the layout varies. The body is
-parsed once into a VARIANT, so each member keeps its JSON type and the scan
-can tell a numeric year from a string year without a second parse.
+JSON numbers, retry runs as strings, and the layout varies. Each
+entry is parsed once into a VARIANT, so each member keeps its JSON type and the
+scan can tell a numeric year from a string year without a second parse.
 """
 
 from __future__ import annotations
@@ -33,14 +33,15 @@ def manifest_entries(
     """
     rows = manifests.where(F.col("key").rlike(key_pattern)).select(
         F.regexp_extract("key", key_pattern, 1).try_cast("bigint").alias("chunk_id"),
-        F.try_parse_json("body").alias("doc"),
+        "body",
     )
     if chunk is not None:
         rows = rows.where(F.col("chunk_id") == F.lit(chunk))
+    # Elements are split as text first: a VARIANT has a size limit that a large
+    # manifest exceeds, and one bad element would take the others with it.
     exploded = rows.selectExpr(
-        "chunk_id",
-        "posexplode(try_variant_get(doc, '$', 'array<variant>')) as (position, entry)",
-    )
+        "chunk_id", "posexplode(from_json(body, 'array<string>')) as (position, element)"
+    ).selectExpr("chunk_id", "position", "try_parse_json(element) as entry")
     year_type = _member_type("year")
     year_text = "try_variant_get(entry, '$.year', 'string')"
     year_is_int = (

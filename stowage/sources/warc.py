@@ -87,7 +87,8 @@ def frame_records(data: bytes):
             return
         block_end = body_start + length
         if block_end + 4 > n:
-            yield header, data[body_start:], min(length, n - body_start), False, True
+            # the file may end inside the two CRLFs that close a whole block
+            yield header, data[body_start:block_end], min(length, n - body_start), False, True
             return
         yield header, data[body_start:block_end], length, True, True
         pos = _next_marker(data, block_end)

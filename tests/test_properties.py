@@ -99,3 +99,34 @@ def test_chunks_cover_once_and_ignore_partitioning(spark, rows, cap, parts):
     for hot in (10**6, 0):
         got = {(r.year, r.name): r.chunk_id for r in chunking.assign_chunks_greedy(df, cap, hot_year_files=hot).collect()}
         assert got == want_greedy
+
+
+def test_edges_of_lines_hosts_and_payloads(spark):
+    from pyspark.sql import functions as F
+
+    from stowage.functions.text import drop_trailing_cr
+    from stowage.functions.uri import host_of
+    from stowage.operators.warc import _http_split
+
+    row = spark.range(1).select(
+        drop_trailing_cr(F.lit("a\r\r")).alias("line"),
+        host_of(F.lit("http://u@[2001:DB8::1]:80/x")).alias("host"),
+        _http_split(F.lit("HTTP/1.1 200 OK\nA: b\r\n\nbody\n\nmore"))[1].alias("payload"),
+    ).first()
+    assert tuple(row) == ("a\r", "[2001:db8::1]", "body\n\nmore")
+
+
+def test_manifest_with_a_repeated_member_keeps_its_other_entries(spark):
+    from stowage.sources.manifest import manifest_entries
+
+    body = '[{"name":"a","year":2001},{"name":"b","name":"c"},{"name":"d","year":"2002"}]'
+    rows = spark.createDataFrame([("archive/tmp/chunks/chunks_5.json", body)], "key string, body string")
+    entries = {r.position: (r.name, r.year) for r in manifest_entries(rows).collect()}
+    assert len(entries) == 3 and entries[0] == ("a", 2001) and entries[2] == ("d", 2002)
+
+
+def test_block_cut_inside_its_closing_line_ends():
+    from stowage.sources.warc import frame_records
+
+    data = b"WARC/1.0\r\nContent-Length: 4\r\n\r\nbody\r\n"
+    assert next(iter(frame_records(data)))[1] == b"body"
