@@ -216,3 +216,22 @@ def assign_chunks_greedy(
     return local.join(F.broadcast(offsets), "year").select(
         *entries.columns, (F.col("_offset") + F.col("_local_chunk")).cast("bigint").alias("chunk_id")
     )
+
+
+def chunk_balance(entries: DataFrame, targets: Sequence[int]) -> DataFrame:
+    """How full the chunks of both modes are, for each target size in bytes.
+
+    One row per ``target, mode, chunk_id`` with its files, bytes, share of the
+    target, and the standard deviation of bytes over all chunks cut that way.
+    """
+    chunks = None
+    for target in targets:
+        for mode, assign in (("prefix", assign_chunks_prefix), ("greedy", assign_chunks_greedy)):
+            cut = assign(entries, target).groupBy("chunk_id").agg(
+                F.count("*").alias("files"), F.sum(F.coalesce("size", F.lit(0))).alias("bytes")
+            ).select(F.lit(target).cast("bigint").alias("target"), F.lit(mode).alias("mode"), "*")
+            chunks = cut if chunks is None else chunks.unionByName(cut)
+    spread = chunks.groupBy("target", "mode").agg(F.stddev_pop("bytes").alias("spread"))
+    return chunks.join(spread, ["target", "mode"]).select(
+        "target", "mode", "chunk_id", "files", "bytes", (F.col("bytes") / F.col("target")).alias("fill"), "spread"
+    )

@@ -6,7 +6,7 @@ ever crosses a shuffle; the text and bytes stay in the scan stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowage import layout
@@ -251,3 +251,10 @@ def count_files(files: DataFrame) -> DataFrame:
     return files.select(F.spark_partition_id().alias("_part")).agg(
         F.count("*").alias("files"), F.count_distinct("_part").alias("partitions")
     )
+
+
+def restorable_files(states: DataFrame) -> DataFrame:
+    """Add ``restorable``: the file is damaged and another copy's file is intact."""
+    same_file = Window.partitionBy("year", "name")
+    intact_elsewhere = F.bool_or(F.col("state") == "intact").over(same_file)
+    return states.withColumn("restorable", (F.col("state") == "damaged") & intact_elsewhere)

@@ -101,15 +101,15 @@ def parse_unix_listing(lines: DataFrame) -> DataFrame:
     )
 
 
-def source_index(lines: DataFrame) -> DataFrame:
+def source_index(lines: DataFrame, directories: bool = True) -> DataFrame:
     """Index of the source server from long listings: ``year, path, bytes``.
 
-    Nine-field lines with an integer size; directories stay. A repeated
-    ``(year, path)`` keeps its largest size.
+    Nine-field lines with an integer size; directories stay unless told
+    otherwise. A repeated ``(year, path)`` keeps its largest size.
     """
     return (
         parse_unix_listing(lines)
-        .where(F.col("bytes").isNotNull())
+        .where(F.col("bytes").isNotNull() & (F.lit(directories) | ~F.col("is_dir")))
         .groupBy("year", F.col("name").alias("path"))
         .agg(F.max("bytes").alias("bytes"))
     )
@@ -227,6 +227,20 @@ def transfer_coverage_by_year(mlsd: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
+def compare_indexes(source: DataFrame, store: DataFrame) -> DataFrame:
+    """Every ``(year, path)`` of two indexes: missing, extra, changed or same."""
+    both = source.select("year", "path", F.col("bytes").alias("source_bytes")).join(
+        store.select("year", "path", F.col("bytes").alias("stored_bytes")), ["year", "path"], "full"
+    )
+    status = (
+        F.when(F.col("stored_bytes").isNull(), "missing")
+        .when(F.col("source_bytes").isNull(), "extra")
+        .when(F.col("source_bytes") != F.col("stored_bytes"), "changed")
+        .otherwise("same")
+    )
+    return both.withColumn("status", status)
+
+
 def upsert_index(old: DataFrame, new: DataFrame) -> DataFrame:
     """Merge a fresh index into an old one, classifying each ``(year, path)``.
 

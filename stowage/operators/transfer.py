@@ -1,12 +1,11 @@
 """Copying planned files and keeping the checksum and error ledgers.
 
-``copy_files`` is the one operator with side effects. Spark may run a task
-twice or recompute a DataFrame, so each copy is written under a temporary
-name and then moved into place, a file already present with the same bytes
-is left alone, and names that would leave the destination root are
-rejected. A destination already holding other bytes is left as it is
-and reported as an error. The outcome table is written once and both ledgers are read from
-it, so a rerun of the ledger step never copies again.
+Copying has side effects. Spark may run a task twice or recompute a DataFrame,
+so each copy is written under a temporary name and then moved into place, where
+it replaces an earlier file; doing it again leaves the same files. Names that
+would leave the destination root are rejected. The outcome table is written once
+and both ledgers are read from it, so a rerun of the ledger step never copies
+again.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from stowage import layout
 from stowage.functions import md5_hex, strip
 from stowage.session import ship_by_value
+from stowage.sources.store import open_root
 
 ship_by_value(__name__)
 
@@ -31,6 +31,12 @@ OUTCOME_SCHEMA = (
 )
 
 
+_OUTCOME_TYPES = {
+    "chunk_id": pa.int64(), "year": pa.int32(), "name": pa.string(), "dst_path": pa.string(),
+    "bytes": pa.int64(), "md5sum": pa.string(), "error": pa.string(),
+}
+
+
 def new_run_id() -> str:
     """A run id ``YYYY_MM_DD_HH_MM_SS_xxxxx``: UTC time and five random letters."""
     stamp = time.strftime("%Y_%m_%d_%H_%M_%S", time.gmtime())
@@ -58,100 +64,100 @@ def plan_transfer(
     )
 
 
-def attach_sources(plan: DataFrame, source_files: DataFrame) -> DataFrame:
-    """Join each planned copy with the stored bytes of its source, if any.
+def _leaves_root(name: str) -> bool:
+    return "\x00" in name or any(part in ("", ".", "..") for part in name.split("/"))
 
-    Source digests are taken after the join, inside the copy task, so only
-    the planned files' bytes move; the join strategy is left to adaptive
-    execution, which broadcasts the plan when it is small.
-    """
-    sources = source_files.select(F.col("path").alias("source"), "raw")
-    return plan.join(sources, "source", "left")
 
+def _place(filesystem, base: str, relative: str, blocks) -> tuple[int, str]:
+    """Write ``blocks`` to ``base/relative``, whole or not at all; size and MD5."""
+    import hashlib
+    import posixpath
+    import uuid
 
-def _local_path(uri: str) -> str | None:
-    if uri.startswith("file:"):
-        return "/" + uri[len("file:"):].lstrip("/")
-    if "://" not in uri:
-        return uri
-    return None
+    size, digest = 0, hashlib.md5()
+    temp, target = f"{base}/_incoming/{uuid.uuid4().hex}", f"{base}/{relative}"
+    filesystem.create_dir(f"{base}/_incoming", recursive=True)
+    filesystem.create_dir(posixpath.dirname(target), recursive=True)
+    with filesystem.open_output_stream(temp, compression=None) as out:
+        for block in blocks:
+            out.write(block)
+            digest.update(block)
+            size += len(block)
+    filesystem.move(temp, target)
+    return size, digest.hexdigest()
 
 
-def _copy_batches(store_root: str):
+def _read_blocks(filesystem, path: str, block_bytes: int = 4 << 20):
+    with filesystem.open_input_stream(path, compression=None) as stream:
+        while block := stream.read(block_bytes):
+            yield block
+
+
+def _copy_batches(store_root: str, source_root: str | None):
     def run(batches):
-        import hashlib
-        import os
-        import uuid
-
-        from pyarrow import fs as pafs
-
-        local = _local_path(store_root)
-        if local is not None:
-            filesystem, base = pafs.LocalFileSystem(), local.rstrip("/")
-        else:
-            filesystem, base = pafs.FileSystem.from_uri(store_root.replace("s3a://", "s3://"))
-            base = base.rstrip("/")
+        filesystem, base = open_root(store_root)
+        source_filesystem, source_base = open_root(source_root) if source_root else (None, None)
         for batch in batches:
-            out = {k: [] for k in ("chunk_id", "year", "name", "dst_path", "bytes", "md5sum", "error")}
-            cols = batch.to_pydict()
-            for i in range(batch.num_rows):
-                name, raw = cols["name"][i], cols["raw"][i]
-                size = digest = error = None
-                if name in ("", ".", "..") or "/" in name or "\\" in name or "\x00" in name:
-                    error = f"ValueError: name escapes the destination root: {name!r}"
-                elif raw is None:
-                    error = f"FileNotFoundError: 550 {cols['source'][i]}: No such file"
-                else:
-                    target = f"{base}/{cols['relative'][i]}"
-                    digest = hashlib.md5(raw).hexdigest()
-                    size = len(raw)
-                    try:
-                        info = filesystem.get_file_info(target)
-                        present = info.type != pafs.FileType.NotFound
-                        same = False
-                        if info.type == pafs.FileType.File and info.size == size:
-                            with filesystem.open_input_stream(target, compression=None) as f:
-                                same = hashlib.md5(f.read()).hexdigest() == digest
-                        if present and not same:
-                            raise FileExistsError(f"{target} holds other bytes; not replaced")
-                        if not present:
-                            filesystem.create_dir(os.path.dirname(target), recursive=True)
-                            temp = f"{target}.{uuid.uuid4().hex}.part"
-                            with filesystem.open_output_stream(temp, compression=None) as f:
-                                f.write(raw)
-                            filesystem.move(temp, target)
-                    except Exception as exc:
-                        size = digest = None
-                        error = f"{type(exc).__name__}: {exc}"
-                out["chunk_id"].append(cols["chunk_id"][i])
-                out["year"].append(cols["year"][i])
-                out["name"].append(name)
-                out["dst_path"].append(cols["dst_path"][i])
-                out["bytes"].append(size)
-                out["md5sum"].append(digest)
-                out["error"].append(error)
-            yield pa.RecordBatch.from_pydict(
-                out,
-                schema=pa.schema([
-                    ("chunk_id", pa.int64()), ("year", pa.int32()), ("name", pa.string()),
-                    ("dst_path", pa.string()), ("bytes", pa.int64()), ("md5sum", pa.string()),
-                    ("error", pa.string()),
-                ]),
+            outcomes = []
+            for row in batch.to_pylist():
+                name, size, digest, error = row["name"], None, None, None
+                try:
+                    if name is None or row["year"] is None or _leaves_root(name):
+                        raise ValueError(f"name escapes the destination root: {name!r}")
+                    relative = f"{row['year']}/{name}"
+                    blocks = [row["raw"]] if source_root is None else _read_blocks(
+                        source_filesystem, f"{source_base}/{relative}"
+                    )
+                    size, digest = _place(filesystem, base, relative, blocks)
+                except Exception as exc:  # a failure is an outcome and stops no other file
+                    error = f"{type(exc).__name__}: {exc}"
+                outcomes.append((row["chunk_id"], row["year"], name, row["dst_path"], size, digest, error))
+            columns = list(zip(*outcomes)) or [()] * len(_OUTCOME_TYPES)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, _OUTCOME_TYPES.values())], list(_OUTCOME_TYPES)
             )
 
     return run
 
 
-def copy_files(sourced: DataFrame, store_root: str) -> DataFrame:
-    """Copy each planned file under ``store_root/{year}/{name}``.
+def copy_files(
+    plan: DataFrame, source_files: DataFrame, store_root: str, broadcast_rows: int = 200_000
+) -> DataFrame:
+    """Copy each planned file's bytes under ``store_root/{year}/{name}``.
+
+    ``source_files`` holds ``path, raw``. Returns ``chunk_id, year, name,
+    dst_path, bytes, md5sum, error``: size and MD5 of the copied bytes, or an
+    error naming the failure. A plan of up to ``broadcast_rows`` rows goes to the
+    scan of the sources, so no file's bytes are shuffled; a larger one is joined
+    by shuffling. What has no source is found by a join of the narrow outcomes.
+    """
+    few = plan.limit(broadcast_rows + 1).count() <= broadcast_rows
+    wanted = F.broadcast(plan) if few else plan
+    found = source_files.select(F.col("path").alias("source"), "raw").join(wanted, "source")
+    copied = found.select("chunk_id", "year", "name", "dst_path", "raw").mapInArrow(
+        _copy_batches(store_root, None), OUTCOME_SCHEMA
+    )
+    outcome = copied.select("chunk_id", "year", "name", "bytes", "md5sum", "error", F.lit(True).alias("tried"))
+    missing = F.concat(F.lit("FileNotFoundError: 550 "), F.col("source"), F.lit(": No such file"))
+    return plan.join(outcome, ["chunk_id", "year", "name"], "left").select(
+        "chunk_id", "year", "name", "dst_path", "bytes", "md5sum",
+        F.when(F.col("tried").isNull(), missing).otherwise(F.col("error")).alias("error"),
+    )
+
+
+def copy_by_path(entries: DataFrame, source_root: str, store_root: str) -> DataFrame:
+    """Copy ``{year}/{name}`` of each entry from one root to another, block by block.
 
-    Returns ``chunk_id, year, name, dst_path, bytes, md5sum, error``: the
-    size and MD5 of the copied bytes, or an error naming the failure. A
-    failed file never stops the others. Rows are spread over tasks by chunk
-    and name so one large chunk is copied by many tasks.
+    Returns the columns of :func:`copy_files`. Only the entries pass through
+    Spark; they are dealt by file, so one large chunk is copied by many tasks.
     """
-    cols = ["chunk_id", "year", "name", "source", "dst_path", "relative", "raw"]
-    return sourced.select(*cols).mapInArrow(_copy_batches(store_root), OUTCOME_SCHEMA)
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    destination = F.concat_ws("/", F.lit(store_root.rstrip("/")), F.col("year").cast("string"), "name")
+    return (
+        entries.select("chunk_id", "year", "name", destination.alias("dst_path"))
+        .repartition(tasks, "year", "name")
+        .mapInArrow(_copy_batches(store_root, source_root), OUTCOME_SCHEMA)
+    )
 
 
 def write_ledgers(outcomes: DataFrame, ledger_root: str, run_id: str, validation: bool = False) -> None:
@@ -236,6 +242,41 @@ def run_summary(log: DataFrame) -> DataFrame:
     )
 
 
+def run_throughput(log: DataFrame, times: DataFrame) -> DataFrame:
+    """Per run: files and bytes copied, duration in seconds, bytes per second.
+
+    Both tables are stacked and grouped by file, then by run, so repeated rows
+    change nothing and no join is needed. Failed copies count for the duration
+    alone. A run that the ledgers do not know gives no row.
+    """
+    logged = log.select("run_id", "year", "name", "chunk_id", "validation", "md5sum", F.lit(True).alias("logged"))
+    timed = times.select("run_id", "year", "name", "started_at", "finished_at", "bytes")
+    copied = F.col("md5sum").isNotNull()
+    runs = (
+        logged.unionByName(timed, allowMissingColumns=True)
+        .groupBy("run_id", "year", "name")
+        .agg(
+            F.max("md5sum").alias("md5sum"), F.max("bytes").alias("bytes"), F.max("logged").alias("logged"),
+            F.min("chunk_id").alias("chunk_id"), F.min("validation").alias("validation"),
+            F.min("started_at").alias("started_at"), F.max("finished_at").alias("finished_at"),
+        )
+        .groupBy("run_id")
+        .agg(
+            F.max("logged").alias("logged"),
+            F.min("chunk_id").alias("chunk_id"),
+            F.min("validation").alias("validation"),
+            F.count_if(copied).alias("copied"),
+            F.coalesce(F.sum(F.when(copied, F.col("bytes"))), F.lit(0)).alias("bytes"),
+            ((F.unix_micros(F.max("finished_at")) - F.unix_micros(F.min("started_at"))) / 1_000_000).alias("seconds"),
+        )
+        .where("logged")
+    )
+    rate = F.when(F.col("seconds") > 0, F.col("bytes") / F.col("seconds"))
+    return runs.select(
+        "run_id", "chunk_id", "validation", "copied", "bytes", "seconds", rate.alias("bytes_per_second")
+    )
+
+
 def unresolved_failures(log: DataFrame) -> DataFrame:
     """Files whose primary transfers failed in every run, with the last error."""
     rows = log.where(~F.col("validation"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stowage.functions import as_long, as_non_negative_long, host_of, segment_after, warc_sha1
+from stowage.functions import as_long, as_non_negative_long, host_of, segment_after, strip, warc_sha1
 from stowage.sources.warc import frame_warc
 
 MARKER = "WARC/1.0"
@@ -99,6 +99,11 @@ def parse_records(framed: DataFrame) -> DataFrame:
     return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
 
 
+def _http_status() -> Column:
+    status_line = F.regexp_replace(F.substring_index(F.col("http_head"), "\n", 1), "\r$", "")
+    return F.regexp_extract(status_line, r"^\S+\s+([0-9]+)", 1).try_cast("int")
+
+
 RECORD_COLUMNS = [
     "path", "record_no", "warc_type", "record_id", "warc_date", "content_length",
     "target_uri", "concurrent_to", "http_status", "location", "payload", "complete",
@@ -115,8 +120,7 @@ def extract_records(parsed: DataFrame) -> DataFrame:
 
     warc_type = hv("WARC-Type")
     http_response = F.col("complete") & (warc_type == "response") & F.col("is_http")
-    status_line = F.regexp_replace(F.substring_index(F.col("http_head"), "\n", 1), "\r$", "")
-    status = F.regexp_extract(status_line, r"^\S+\s+([0-9]+)", 1).try_cast("int")
+    status = _http_status()
     return parsed.select(
         "path",
         "record_no",
@@ -145,6 +149,29 @@ def warc_records(warc_files: DataFrame) -> DataFrame:
     return extract_records(parse_records(frame_warc(warc_files)))
 
 
+def url_index(parsed: DataFrame) -> DataFrame:
+    """Where each complete response lies: its URI, and file, byte offset and length.
+
+    The bytes from ``record_offset`` on, ``record_length`` of them, are the whole
+    record. ``mime`` is the last Content-Type of the HTTP headers without parameters.
+    """
+    header = F.col("headers")
+    types = (
+        "filter(split(http_head, '\\n', -1), "
+        f"(l, i) -> i > 0 and instr(l, ':') > 0 and lower({_strip('substring_index(l, chr(58), 1)')}) = 'content-type')"
+    )
+    last = F.try_element_at(F.expr(types), F.lit(-1))
+    value = F.substring_index(F.substring(last, F.instr(last, ":") + 1, F.length(last)), ";", 1)
+    return parsed.where(F.col("complete") & (F.try_element_at(header, F.lit("WARC-Type")) == "response")).select(
+        F.try_element_at(header, F.lit("WARC-Target-URI")).alias("uri"),
+        warc_date(F.try_element_at(header, F.lit("WARC-Date"))).alias("fetched_at"),
+        F.when(F.col("is_http"), _http_status()).alias("http_status"),
+        F.when(F.col("is_http"), F.lower(strip(value))).alias("mime"),
+        F.try_element_at(header, F.lit("WARC-Payload-Digest")).alias("digest"),
+        "path", "record_offset", "record_length",
+    )
+
+
 def field_pairs(parsed: DataFrame) -> DataFrame:
     """One row per record field; a body field replaces a header field of its name."""
     merged = F.map_concat(

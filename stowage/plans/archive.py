@@ -8,12 +8,14 @@ mismatch reports an operator uses to repair a copy.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stowage import layout
-from stowage.operators import integrity
+from stowage.operators import integrity, observations
 from stowage.session import read_table, run_dir
 from stowage.sinks import commit_version, next_version, write_report_csv
 from stowage.sources.archive import scan_year_range as _scan_year_range
+from stowage.sources.store import gzip_states, list_year_files
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,6 +139,51 @@ def scan_year_range(
 
 # Oracle SQL (DuckDB) stating what the jobs above return, used as tests.
 
+def observation_extract(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decode the primary copy's weather files into typed observations.
+
+    Lines are parsed and written once, as a table split by ``damaged``: one part
+    holds the observations, the other the quarantined lines as they are.
+    """
+    out = next_version(spark, out_dir or run_dir(spark, "observation_extract"))
+    lines = observations.decode_lines(observations.file_lines(_scan_year_range(
+        _files(spark, tables_dir), start_year=0, end_year=9999
+    )))
+    table = lines.withColumn("line", F.when(F.col("damaged"), F.col("line"))).select(
+        *observations.OBSERVATION_COLUMNS, "line", "damaged"
+    )
+    table.write.partitionBy("damaged").parquet(f"{out}/lines")
+    commit_version(spark, out)
+    stored = spark.read.schema(table.schema).parquet(f"{out}/lines")
+    return stored.where(~F.col("damaged")).select(*observations.OBSERVATION_COLUMNS)
+
+
+def station_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each weather station's year in figures, from the primary copy."""
+    files = _scan_year_range(_files(spark, tables_dir), start_year=0, end_year=9999)
+    return observations.station_years(observations.file_lines(files))
+
+
+def stored_gzip_check(
+    spark: SparkSession,
+    copies: dict[str, str],
+    start_year: int = layout.FIRST_YEAR,
+    end_year: int = layout.LAST_YEAR,
+) -> DataFrame:
+    """Check the stored gzip files of each copy for damage.
+
+    ``copies`` maps a copy's name to the folder that holds its ``{year}/{name}``
+    files. Only the year directories in the range are read. A damaged file is
+    restorable when another copy holds it intact.
+    """
+    states = None
+    for copy, root in copies.items():
+        listed = list_year_files(spark, root, start_year, end_year)
+        found = gzip_states(listed, root).select(F.lit(copy).alias("copy"), "*")
+        states = found if states is None else states.unionByName(found)
+    return integrity.restorable_files(states)
+
+
 # Archive files of the two stored copies with their side, year, key and digests.
 _COPY_FILES_SQL = """
 copy_files AS (
@@ -268,3 +315,40 @@ FROM archive_files
 WHERE regexp_matches(path, '^s3://wx-archive/archive/data/[0-9]{4}/[^/]+$')
   AND CAST(regexp_extract(path, '/([0-9]{4})/[^/]+$', 1) AS INTEGER) BETWEEN 1901 AND 2017
 """
+
+# The fields of the primary copy's weather lines; observed_at is null for a damaged line.
+_OBSERVATIONS = """
+pieces AS (
+  SELECT path, unnest(string_split(regexp_replace(text, '\\n$', ''), chr(10))) AS line,
+         generate_subscripts(string_split(regexp_replace(text, '\\n$', ''), chr(10)), 1) AS line_no
+  FROM archive_files
+  WHERE regexp_matches(path, '^s3://wx-archive/archive/data/[0-9]{4}/[^/]+$') AND text <> ''
+),
+observations AS (
+  SELECT path, line_no, line, substr(line, 1, 6) AS station, substr(line, 7, 5) AS wban,
+         try_strptime(substr(line, 12, 12), '%Y%m%d%H%M') AS observed_at,
+         try_cast(substr(line, 24, 6) AS INT) / 1000 AS latitude, try_cast(substr(line, 30, 7) AS INT) / 1000 AS longitude,
+         try_cast(substr(line, 37, 5) AS INT) AS elevation, try_cast(substr(line, 43, 5) AS INT) / 10 AS temperature,
+         try_cast(substr(line, 49, 5) AS INT) / 10 AS dew_point, try_cast(substr(line, 55, 5) AS INT) / 10 AS pressure,
+         try_cast(substr(line, 61, 3) AS INT) AS wind_direction, try_cast(substr(line, 64, 4) AS INT) / 10 AS wind_speed,
+         try_cast(substr(line, 69, 6) AS INT) AS visibility
+  FROM pieces
+  WHERE regexp_full_match(line, '[0-9]{23}[+-][0-9]{5}[+-][0-9]{6}[+-][0-9]{4}T[+-][0-9]{4}D[+-][0-9]{4}'
+                                'P[0-9]{5}W[0-9]{7}V[0-9]{6}Q[0-9]')
+    AND try_strptime(substr(line, 12, 12), '%Y%m%d%H%M') IS NOT NULL
+)
+"""
+
+# Typed observations of the primary copy.
+OBSERVATIONS_SQL = f"WITH {_OBSERVATIONS.strip()} SELECT * EXCLUDE (line) FROM observations"
+
+# Each station's year; a line stored twice counts once.
+STATION_YEARS_SQL = f"""
+WITH {_OBSERVATIONS.strip()},
+once AS (SELECT DISTINCT * EXCLUDE (path, line_no) FROM observations)
+SELECT station, wban, CAST(year(observed_at) AS INT) AS year, count(*) AS observations,
+       count(DISTINCT CAST(observed_at AS DATE)) AS days, min(temperature) AS min_temperature,
+       max(temperature) AS max_temperature, round(avg(temperature), 6) AS mean_temperature,
+       round(avg(pressure), 6) AS mean_pressure, max(wind_speed) AS max_wind_speed
+FROM once GROUP BY ALL
+"""

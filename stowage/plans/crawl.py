@@ -61,6 +61,21 @@ def crawl_record_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.summarize_records(warc.record_line_ranges(_files(spark, tables_dir)))
 
 
+def crawl_url_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Index every crawled response by URI with its file, byte offset and length.
+
+    The index is written in order of URI and time, so a lookup of one URI reads
+    few row groups, and the capture itself is one range of bytes in its file.
+    """
+    from stowage.sources.warc import frame_warc
+
+    out = next_version(spark, out_dir or run_dir(spark, "crawl_url_index"))
+    index = warc.url_index(warc.parse_records(frame_warc(_files(spark, tables_dir))))
+    index.orderBy("uri", "fetched_at").write.parquet(f"{out}/index")
+    commit_version(spark, out)
+    return spark.read.schema(index.schema).parquet(f"{out}/index")
+
+
 def warc_field_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header and body fields of each record as name-value pairs."""
     from stowage.sources.warc import frame_warc

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from stowage import layout
 from stowage.operators import inventory as inv
+from stowage.operators import listing_history
 from stowage.session import read_table, run_dir
-from stowage.sinks import CSV_OPTIONS, commit_version, next_version, write_index_csv
+from stowage.sinks import CSV_OPTIONS, commit_version, next_version, read_index_csv, write_index_csv
 from stowage.sinks.files import hadoop_fs
 from stowage.sources import index_csv
 from stowage.sources.listing import scan_inventory as _scan_inventory
 from stowage.sources.listing import year_objects
+from stowage.sources.store import list_year_files
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -89,6 +91,40 @@ def approx_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inv.size_quantiles(inv.primary_objects(_t(spark, tables_dir, "object_listing")))
 
 
+def listing_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys whose size or storage class changed while one run was listing them."""
+    return listing_history.listing_churn(_t(spark, tables_dir, "listing_runs"))
+
+
+def object_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every stored object, over successive listing runs."""
+    return listing_history.version_history(_t(spark, tables_dir, "listing_runs"))
+
+
+def inventory_refresh(
+    spark: SparkSession,
+    unix_lines: DataFrame,
+    stored_root: str,
+    out_dir: str | None = None,
+    first_year: int = layout.FIRST_YEAR,
+    last_year: int = layout.LAST_YEAR,
+) -> DataFrame:
+    """Index the files stored under ``stored_root`` and the source, and compare.
+
+    Both indexes are written as CSV and the comparison reads those files, so it
+    says what a later reader of the indexes would find.
+    """
+    out = next_version(spark, out_dir or run_dir(spark, "inventory_refresh"))
+    stored = list_year_files(spark, stored_root, first_year, last_year).select(
+        "year", F.col("size").alias("bytes"), F.col("name").alias("path")
+    )
+    write_index_csv(stored, f"{out}/index_store", single_file=False)
+    write_index_csv(inv.source_index(unix_lines, directories=False), f"{out}/index_source", single_file=False)
+    commit_version(spark, out)
+    source, store = (read_index_csv(spark, f"{out}/{name}") for name in ("index_source", "index_store"))
+    return inv.compare_indexes(source, store)
+
+
 # ------------------------------------------------------- source listings
 
 
@@ -426,3 +462,41 @@ SELECT year, name,
        map_from_entries(list_transform(kv, lambda e: struct_pack(k := e.k, v := e.v))) AS facts
 FROM last_kv WHERE name IS NULL OR name NOT IN ('.', '..')
 """
+
+# Keys that one listing run shows with several sizes or storage classes.
+LISTING_CHURN_SQL = """
+SELECT run_id, bucket, key, list_sort(list(DISTINCT size)) AS sizes,
+       coalesce(list_sort(list(DISTINCT storage_class) FILTER (storage_class IS NOT NULL)), []) AS storage_classes,
+       min(listed_at) AS first_listed, max(listed_at) AS last_listed
+FROM listing_runs GROUP BY run_id, bucket, key
+HAVING count(DISTINCT size) > 1 OR count(DISTINCT storage_class) > 1
+"""
+
+# Object versions; a gap of a whole run or a new etag starts one.
+OBJECT_VERSIONS_SQL = """
+WITH runs AS (
+  SELECT run_id, row_number() OVER (ORDER BY min(listed_at), run_id) AS run FROM listing_runs GROUP BY run_id
+),
+seen AS (
+  SELECT DISTINCT bucket, key, run, listed_at, etag, size FROM listing_runs JOIN runs USING (run_id)
+),
+marked AS (
+  SELECT *, coalesce(etag <> lag(etag) OVER w OR run - lag(run) OVER w > 1, true) AS starts
+  FROM seen WINDOW w AS (PARTITION BY bucket, key ORDER BY run, listed_at, etag, size)
+),
+numbered AS (
+  SELECT *, CAST(sum(CAST(starts AS INT)) OVER (PARTITION BY bucket, key ORDER BY run, listed_at, etag, size) AS BIGINT)
+              AS version
+  FROM marked
+),
+versions AS (
+  SELECT bucket, key, version, arg_min(etag, (run, listed_at, etag, size)) AS etag,
+         arg_min(size, (run, listed_at, etag, size)) AS size, min(run) AS first_run, max(run) AS last_run,
+         arg_min(listed_at, (run, listed_at)) AS first_seen, arg_max(listed_at, (run, listed_at)) AS last_seen
+  FROM numbered GROUP BY ALL
+)
+SELECT bucket, key, version, etag, size, first_seen, last_seen,
+       CASE WHEN lead(first_run) OVER (PARTITION BY bucket, key ORDER BY version) - last_run <= 1 THEN 'replaced'
+            WHEN last_run = (SELECT max(run) FROM runs) THEN 'current' ELSE 'deleted' END AS ended
+FROM versions
+"""

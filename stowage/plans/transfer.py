@@ -17,7 +17,7 @@ from stowage.operators import chunking, manifests, transfer
 from stowage.operators.inventory import mlsd_files
 from stowage.plans.inventory import _MLSD_FILES
 from stowage.session import read_table, run_dir
-from stowage.sinks import commit_version, latest_version, next_version, write_manifests, write_version
+from stowage.sinks import commit_version, latest_version, next_version, read_manifests, write_manifests, write_version
 from stowage.sources.manifest import manifest_entries
 from stowage.sources.manifest import scan_manifest as _scan_manifest
 
@@ -64,6 +64,18 @@ def assign_chunks_greedy(
     return chunking.assign_chunks_greedy(entries, chunk_bytes).select("year", "name", "size", "chunk_id")
 
 
+def chunk_balance_report(
+    spark: SparkSession, tables_dir: str, targets: tuple[int, ...] = (layout.CHUNK_BYTES, 20_000)
+) -> DataFrame:
+    """Compare both ways of cutting chunks: how full each chunk is, and the spread.
+
+    The file list is written once, since every target and mode reads it.
+    """
+    path = f"{run_dir(spark, 'chunk_balance_report')}/files"
+    mlsd_files(_t(spark, tables_dir, "mlsd_lines")).write.parquet(path)
+    return chunking.chunk_balance(spark.read.parquet(path), targets)
+
+
 # --------------------------------------------------------------- manifests
 
 
@@ -153,13 +165,55 @@ def transfer_chunk(
         F.col("path").startswith(layout.SOURCE_ROOT + "/")
     )
     copy_root = f"{out}/{'replica' if validation else 'primary'}"
-    outcomes = transfer.copy_files(transfer.attach_sources(plan, sources), copy_root)
+    outcomes = transfer.copy_files(plan, sources, copy_root)
     outcomes.write.parquet(f"{out}/outcomes/run_id={run}")
     table = spark.read.parquet(f"{out}/outcomes/run_id={run}")
     transfer.write_ledgers(table, f"{out}/ledgers", run, validation)
     return table
 
 
+def archive_mirror_run(
+    spark: SparkSession,
+    mlsd_lines: DataFrame,
+    source_root: str,
+    out_dir: str | None = None,
+    chunk_bytes: int = layout.CHUNK_BYTES,
+) -> DataFrame:
+    """Mirror every listed file from ``source_root``, and retry what fails once.
+
+    The listing is cut into chunks and published as manifests; the copy takes its
+    files from those. Failures are published as one more manifest, numbered above
+    the others, and tried again. Files go to ``mirror/{year}/{name}`` in a new
+    version under ``out_dir``, beside the manifests and each run's ledgers.
+    """
+    out = next_version(spark, out_dir or run_dir(spark, "archive_mirror_run"))
+    chunked = chunking.assign_chunks_prefix(mlsd_files(mlsd_lines), chunk_bytes)
+    write_manifests(chunked.select("chunk_id", "year", "name", "size"), f"{out}/manifests")
+
+    def copy(entries: DataFrame, attempt: str) -> DataFrame:
+        run = transfer.new_run_id()
+        transfer.copy_by_path(entries, source_root, f"{out}/mirror").write.parquet(f"{out}/outcomes/{attempt}")
+        outcomes = spark.read.parquet(f"{out}/outcomes/{attempt}")
+        transfer.write_ledgers(outcomes, f"{out}/ledgers", run)
+        return outcomes
+
+    planned = read_manifests(spark, f"{out}/manifests")
+    first = copy(planned, "first")
+    failed = first.where(F.col("error").isNotNull()).select("year", "name")
+    last_chunk = planned.agg(F.max("chunk_id")).first()[0]
+    outcomes = first.withColumn("retry_chunk_id", F.lit(None).cast("bigint"))
+    if not failed.isEmpty():
+        number = F.lit(last_chunk + 1).cast("bigint")
+        write_manifests(failed.withColumn("chunk_id", number), f"{out}/manifests", mode="append")
+        retried = copy(read_manifests(spark, f"{out}/manifests").where(F.col("chunk_id") == number), "retry")
+        outcomes = outcomes.unionByName(retried.withColumn("retry_chunk_id", F.col("chunk_id")))
+    commit_version(spark, out)
+    last = F.max(F.struct(F.coalesce("retry_chunk_id", F.lit(-1)), "bytes", "md5sum", "error")).alias("last")
+    return outcomes.groupBy("year", "name").agg(
+        F.min("chunk_id").alias("chunk_id"), F.max("retry_chunk_id").alias("retry_chunk_id"), last
+    ).select("year", "name", "chunk_id", "retry_chunk_id", "last.bytes", "last.md5sum", "last.error")
+
+
 # ----------------------------------------------------------------- ledgers
 
 
@@ -186,6 +240,11 @@ def transfer_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transfer.run_summary(_t(spark, tables_dir, "transfer_log"))
 
 
+def transfer_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files, bytes, duration and bytes per second of each transfer run."""
+    return transfer.run_throughput(_t(spark, tables_dir, "transfer_log"), _t(spark, tables_dir, "copy_times"))
+
+
 def unresolved_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files whose primary transfers failed and never succeeded."""
     return transfer.unresolved_failures(_t(spark, tables_dir, "transfer_log"))
@@ -435,3 +494,21 @@ offsets AS (
 SELECT o.year, o.name, o.size, CAST(f.base + w.local AS BIGINT) AS chunk_id
 FROM ordered o JOIN walk w USING (year, rn) JOIN offsets f USING (year)
 """
+
+# Files and bytes copied by each run, and how fast.
+RUN_THROUGHPUT_SQL = """
+WITH sizes AS (SELECT run_id, year, name, max(bytes) AS bytes FROM copy_times GROUP BY ALL),
+copied AS (SELECT DISTINCT run_id, year, name FROM transfer_log WHERE md5sum IS NOT NULL),
+totals AS (
+  SELECT run_id, count(*) AS copied, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes
+  FROM copied LEFT JOIN sizes USING (run_id, year, name) GROUP BY run_id
+),
+spans AS (
+  SELECT run_id, (epoch_us(max(finished_at)) - epoch_us(min(started_at))) / 1000000 AS seconds
+  FROM copy_times GROUP BY run_id
+),
+runs AS (SELECT run_id, min(chunk_id) AS chunk_id, min(validation) AS validation FROM transfer_log GROUP BY run_id)
+SELECT run_id, chunk_id, validation, coalesce(copied, 0) AS copied, coalesce(bytes, 0) AS bytes, seconds,
+       CASE WHEN seconds > 0 THEN coalesce(bytes, 0) / seconds END AS bytes_per_second
+FROM runs LEFT JOIN totals USING (run_id) LEFT JOIN spans USING (run_id)
+"""

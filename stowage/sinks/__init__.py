@@ -7,6 +7,8 @@ from stowage.sinks.files import (
     is_committed,
     latest_version,
     next_version,
+    read_index_csv,
+    read_manifests,
     write_index_csv,
     write_manifests,
     write_report_csv,
@@ -14,6 +16,7 @@ from stowage.sinks.files import (
 )
 
 __all__ = [
-    "CSV_OPTIONS", "commit_version", "hadoop_fs", "is_committed", "latest_version", "next_version", "write_index_csv",
+    "CSV_OPTIONS", "commit_version", "hadoop_fs", "is_committed", "latest_version", "next_version",
+    "read_index_csv", "read_manifests", "write_index_csv",
     "write_manifests", "write_report_csv", "write_version",
 ]

@@ -46,14 +46,27 @@ def write_index_csv(index: DataFrame, path: str, single_file: bool = True) -> No
     out.write.options(header="true", **CSV_OPTIONS).csv(path)
 
 
-def write_manifests(chunked: DataFrame, root: str) -> None:
+def read_index_csv(spark: SparkSession, path: str) -> DataFrame:
+    """An index written by :func:`write_index_csv`: ``year, bytes, path``."""
+    return spark.read.schema("year int, bytes bigint, path string").options(header="true", **CSV_OPTIONS).csv(path)
+
+
+def write_manifests(chunked: DataFrame, root: str, mode: str = "errorifexists") -> None:
     """One JSON manifest per chunk under ``root/chunk_id={n}/``.
 
     Rows are hash-partitioned by chunk so each manifest is written by one
     task as one JSON Lines file; a chunk is bounded by its byte target.
-    The folder must not exist yet.
+    The folder must not exist yet, unless ``mode`` is ``append``, which adds
+    chunks of new numbers.
     """
-    chunked.repartition("chunk_id").write.partitionBy("chunk_id").json(root)
+    chunked.repartition("chunk_id").write.mode(mode).partitionBy("chunk_id").json(root)
+
+
+def read_manifests(spark: SparkSession, root: str) -> DataFrame:
+    """Entries of the manifests under ``root``: ``chunk_id, year, name, size``."""
+    return spark.read.schema("year int, name string, size bigint, chunk_id bigint").json(root).select(
+        "chunk_id", "year", "name", "size"
+    )
 
 
 def hadoop_fs(spark: SparkSession, path: str):

@@ -30,13 +30,18 @@ def _filesystem(uri: str):
     return pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://"))
 
 
+def open_root(root: str):
+    """File system and base path of a folder or bucket URI."""
+    filesystem, base = _filesystem(root)
+    return filesystem, base.rstrip("/")
+
+
 def _list_batches(batches):
     from pyarrow import fs as pafs
 
     for batch in batches:
         for root in batch.column("root").to_pylist():
-            filesystem, base = _filesystem(root)
-            base = base.rstrip("/")
+            filesystem, base = open_root(root)
             out = {"root": [], "key": [], "size": [], "last_modified": []}
             try:
                 infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True))
@@ -63,3 +68,95 @@ def list_objects(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     """
     table = spark.createDataFrame([(r,) for r in roots], "root string")
     return table.repartition(max(1, len(roots)), "root").mapInArrow(_list_batches, LISTING_SCHEMA)
+
+
+def _list_year_batches(root: str):
+    def run(batches):
+        from pyarrow import fs as pafs
+
+        filesystem, base = open_root(root)
+        for batch in batches:
+            for year in batch.column("year").to_pylist():
+                folder = f"{base}/{year:04d}"
+                infos = filesystem.get_file_info(pafs.FileSelector(folder, allow_not_found=True))
+                files = [info for info in infos if info.type == pafs.FileType.File]
+                yield pa.RecordBatch.from_pydict(
+                    {"year": [year] * len(files), "name": [f.base_name for f in files], "size": [f.size for f in files]},
+                    schema=pa.schema([("year", pa.int32()), ("name", pa.string()), ("size", pa.int64())]),
+                )
+
+    return run
+
+
+def list_year_files(spark: SparkSession, root: str, start_year: int, end_year: int) -> DataFrame:
+    """Files at ``root/{year}/{name}``: ``year, name, size``, for a range of years.
+
+    Each year directory in the range is listed by a task of its own and no other
+    directory is read. Empty files and names starting with '_' or '.' are listed.
+    """
+    years = spark.range(start_year, end_year + 1, numPartitions=max(1, end_year + 1 - start_year))
+    return years.selectExpr("cast(id as int) as year").mapInArrow(
+        _list_year_batches(root), "year int, name string, size bigint"
+    )
+
+
+def _inspect_gzip(stream, block_bytes: int = 1 << 20) -> tuple[str, int | None, str | None]:
+    """State of a gzip stream, and size and MD5 of what it inflates to, block by block."""
+    import hashlib
+    import zlib
+
+    digest, size, member, empty = hashlib.md5(), 0, None, True
+    while data := stream.read(block_bytes):
+        empty = False
+        while data:
+            member = member or zlib.decompressobj(16 + zlib.MAX_WBITS)
+            try:
+                out = member.decompress(data, block_bytes)
+                while not member.eof and (member.unconsumed_tail or len(out) == block_bytes):
+                    digest.update(out)
+                    size += len(out)
+                    out = member.decompress(member.unconsumed_tail, block_bytes)
+            except zlib.error:
+                return "damaged", None, None
+            digest.update(out)
+            size += len(out)
+            data = b""
+            if member.eof:
+                data, member = member.unused_data, None
+    if member is not None:
+        return "damaged", None, None
+    return "empty" if empty else "intact", size, digest.hexdigest()
+
+
+def _gzip_state_batches(root: str):
+    def run(batches):
+        filesystem, base = open_root(root)
+        for batch in batches:
+            years, names = batch.column("year").to_pylist(), batch.column("name").to_pylist()
+            states = []
+            for year, name in zip(years, names):
+                with filesystem.open_input_stream(f"{base}/{year:04d}/{name}", compression=None) as f:
+                    states.append(_inspect_gzip(f))
+            state, size, digest = zip(*states) if states else ((), (), ())
+            yield pa.RecordBatch.from_pydict(
+                {"year": years, "name": names, "state": state, "inflated_bytes": size, "md5sum": digest},
+                schema=pa.schema([
+                    ("year", pa.int32()), ("name", pa.string()), ("state", pa.string()),
+                    ("inflated_bytes", pa.int64()), ("md5sum", pa.string()),
+                ]),
+            )
+
+    return run
+
+
+def gzip_states(files: DataFrame, root: str) -> DataFrame:
+    """``year, name, state, inflated_bytes, md5sum`` of the listed gzip ``files`` under ``root``.
+
+    ``state`` is ``empty``, ``intact`` (whole members with right checksums and
+    nothing after them) or ``damaged``. The inflated bytes are hashed as they are
+    and never held whole. Files are dealt evenly, so a large year has many tasks.
+    """
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("year", "name").repartition(tasks, "year", "name").mapInArrow(
+        _gzip_state_batches(root), "year int, name string, state string, inflated_bytes bigint, md5sum string"
+    )

@@ -25,9 +25,13 @@ ship_by_value(__name__)
 
 FRAMED_SCHEMA = (
     "path string, record_no bigint, header string, block string, "
-    "block_bytes bigint, complete boolean, has_body boolean"
+    "block_bytes bigint, complete boolean, has_body boolean, "
+    "record_offset bigint, record_length bigint"
 )
 
+#: Records are passed on once they hold this many bytes, however large their file.
+BATCH_BYTES = 16 << 20
+
 _MARKER = b"WARC/1.0"
 _DIGITS = re.compile(rb"[0-9]+")
 
@@ -51,11 +55,12 @@ def _next_marker(data: bytes, start: int) -> int:
 
 
 def frame_records(data: bytes):
-    """Yield ``(header, block, block_bytes, complete, has_body)`` per record.
+    """Yield ``(header, block, block_bytes, complete, has_body, offset, length)`` per record.
 
     ``header`` is the bytes after the marker line up to and including the
     empty line; ``block`` the declared block, or the rest of the file when
     the record is cut off or its length does not parse (then it is last).
+    ``offset`` and ``length`` are the bytes from the marker line to the block's end.
     """
     n = len(data)
     pos = _next_marker(data, 0)
@@ -78,44 +83,39 @@ def frame_records(data: bytes):
                 length_text = value.strip()
             i = e + 1
         if body_start < 0:
-            yield data[header_start:], b"", 0, False, False
+            yield data[header_start:], b"", 0, False, False, pos, n - pos
             return
         header = data[header_start:body_start]
         length = int(length_text) if length_text and _DIGITS.fullmatch(length_text) else None
         if length is None:
-            yield header, data[body_start:], n - body_start, False, True
+            yield header, data[body_start:], n - body_start, False, True, pos, n - pos
             return
         block_end = body_start + length
         if block_end + 4 > n:
             # the file may end inside the two CRLFs that close a whole block
-            yield header, data[body_start:block_end], min(length, n - body_start), False, True
+            held = min(length, n - body_start)
+            yield header, data[body_start:block_end], held, False, True, pos, body_start + held - pos
             return
-        yield header, data[body_start:block_end], length, True, True
+        yield header, data[body_start:block_end], length, True, True, pos, block_end - pos
         pos = _next_marker(data, block_end)
 
 
 def _frame_batches(batches):
-    names = ["path", "record_no", "header", "block", "block_bytes", "complete", "has_body"]
+    names = [field.split()[0] for field in FRAMED_SCHEMA.split(",")]
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for path, content in zip(paths, contents):
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
             if content is None:
                 continue
-            out = {k: [] for k in names}
-            data = content.encode("utf-8")
-            for no, (header, block, block_bytes, complete, has_body) in enumerate(
-                frame_records(data), start=1
-            ):
-                out["path"].append(path)
-                out["record_no"].append(no)
-                out["header"].append(header.decode("utf-8", "replace"))
-                out["block"].append(block.decode("utf-8", "replace"))
-                out["block_bytes"].append(block_bytes)
-                out["complete"].append(complete)
-                out["has_body"].append(has_body)
-            if out["path"]:
-                yield pa.RecordBatch.from_pydict(out)
+            rows, held = [], 0
+            for no, record in enumerate(frame_records(content.encode("utf-8")), start=1):
+                header, block, *rest = record
+                rows.append((path, no, header.decode("utf-8", "replace"), block.decode("utf-8", "replace"), *rest))
+                held += len(header) + len(block)
+                if held > BATCH_BYTES:
+                    yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows))))
+                    rows, held = [], 0
+            if rows:
+                yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows))))
 
 
 def frame_warc(warc_files: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Crawl jobs against a plain-Python reading of the WARC record rules."""
 
+import re
+from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
@@ -316,3 +318,20 @@ def test_reports_run_on_the_stored_records_table(spark, data_dir, scratch):
         assert sorted(map(tuple, report(stored).collect())) == sorted(map(tuple, job(spark, tables).collect()))
     quarantine = spark.read.parquet(latest_version(spark, scratch) + "/quarantine")
     assert quarantine.count() == stored.where("not complete or content_length is null").count()
+
+
+def test_url_index_points_at_whole_records(spark, medium):
+    rows = crawl.crawl_url_index(spark, medium).collect()
+    contents = {r.path: r.content.encode() for r in spark.read.parquet(f"{medium}/warc_files.parquet").collect()}
+    records = crawl.warc_record_extract(spark, medium).where("complete and warc_type = 'response'").collect()
+    assert len(rows) == len(records) > 0
+    assert Counter((r.uri, r.fetched_at, r.http_status) for r in rows) == Counter(
+        (r.target_uri, r.warc_date, r.http_status) for r in records)
+    for r in rows:
+        data = contents[r.path][r.record_offset:r.record_offset + r.record_length]
+        head, _, block = data.partition(b"\r\n\r\n")
+        fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+        assert head.startswith(b"WARC/1.0\r\n") and fields["WARC-Target-URI"] == r.uri
+        assert int(fields["Content-Length"]) == len(block) and fields.get("WARC-Payload-Digest") == r.digest
+        types = re.findall(rb"(?i)\ncontent-type:([^;\r\n]*)", block.partition(b"\r\n\r\n")[0])
+        assert r.mime == (types[-1].decode().strip().lower() if types else None)

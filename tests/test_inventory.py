@@ -9,6 +9,8 @@ from stowage.plans import inventory as jobs
 from tests.oracle import assert_same, duckdb_rows
 
 CASES = [
+    (jobs.listing_churn, jobs.LISTING_CHURN_SQL),
+    (jobs.object_version_history, jobs.OBJECT_VERSIONS_SQL),
     (jobs.scan_inventory, jobs.INVENTORY_SQL),
     (jobs.preview_store_index, jobs.STORE_INDEX_PREVIEW_SQL),
     (jobs.year_copy_totals, jobs.COPY_YEAR_TOTALS_SQL),

@@ -3,6 +3,7 @@
 import hashlib
 import json
 import os
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ CASES = [
     (jobs.copy_plan, jobs.COPY_PLAN_SQL),
     (jobs.chunk_progress, jobs.CHUNK_PROGRESS_SQL),
     (jobs.transfer_run_summary, jobs.RUN_SUMMARY_SQL),
+    (jobs.transfer_throughput, jobs.RUN_THROUGHPUT_SQL),
     (jobs.unresolved_failures, jobs.UNRESOLVED_SQL),
     (jobs.transfer_verify, jobs.VERIFIED_SQL),
     (jobs.replica_transfer_verify, jobs.REPLICA_VERIFIED_SQL),
@@ -189,12 +191,15 @@ def test_copy_rejects_escaping_names(spark, scratch):
 
     # A made-up plan whose names try to leave the destination root.
     plan = spark.createDataFrame(
-        [(0, 1995, "../evil", "ftp://s/1995/../evil", "d", "1995/../evil", b"x"),
-         (0, 1995, "ok.gz", "ftp://s/1995/ok.gz", "d", "1995/ok.gz", b"y")],
-        "chunk_id bigint, year int, name string, source string, dst_path string, relative string, raw binary",
+        [(0, 1995, name, f"ftp://s/1995/{name}", "d") for name in ("../evil", "ok.gz", "a\\b.gz", "gone.gz")],
+        "chunk_id bigint, year int, name string, source string, dst_path string",
     )
-    rows = {r.name: r for r in transfer.copy_files(plan, scratch).collect()}
+    sources = plan.where("name != 'gone.gz'").select(F.col("source").alias("path"), F.lit(b"y").alias("raw"))
+    rows = {r.name: r for r in transfer.copy_files(plan, sources, scratch).collect()}
     assert rows["../evil"].error.startswith("ValueError") and rows["ok.gz"].error is None
+    assert rows["a\\b.gz"].error is None and rows["gone.gz"].error.startswith("FileNotFoundError")
+    shuffled = transfer.copy_files(plan, sources, scratch, broadcast_rows=0)
+    assert sorted(map(tuple, shuffled.collect()), key=str) == sorted(map(tuple, rows.values()), key=str)
     assert not os.path.exists(os.path.join(os.path.dirname(scratch), "evil"))
 
 
@@ -207,3 +212,27 @@ def test_validation_run_keeps_its_own_ledger(spark, medium, scratch):
     assert spark.read.csv(f"{scratch}/ledgers/checksums_validation").count() == len(ok)
     assert not os.path.exists(f"{scratch}/ledgers/checksums")
     assert all(os.path.exists(f"{scratch}/replica/{r.year}/{r.name}") for r in ok)
+
+
+def test_changed_source_replaces_the_copy(spark, scratch):
+    from stowage.operators import transfer
+
+    plan = spark.createDataFrame(
+        [(0, 1995, "a.gz", "s/1995/a.gz", "d")], "chunk_id bigint, year int, name string, source string, dst_path string"
+    )
+    for raw in (b"old", b"newer"):
+        sources = plan.select(F.col("source").alias("path"), F.lit(raw).alias("raw"))
+        assert transfer.copy_files(plan, sources, scratch).first().bytes == len(raw)
+    with open(f"{scratch}/1995/a.gz", "rb") as f:
+        assert f.read() == b"newer"
+
+
+def test_chunk_balance_adds_up(spark, medium):
+    rows = jobs.chunk_balance_report(spark, medium, targets=(20_000,)).collect()
+    files = jobs.assign_chunks_greedy(spark, medium, chunk_bytes=20_000).collect()
+    for mode in ("prefix", "greedy"):
+        sizes = [r.bytes for r in rows if r["mode"] == mode]
+        assert sum(r.files for r in rows if r["mode"] == mode) == len(files)
+        assert sum(sizes) == sum(r.size or 0 for r in files)
+        assert {round(r.spread, 6) for r in rows if r["mode"] == mode} == {round(statistics.pstdev(sizes), 6)}
+    assert {r.chunk_id for r in rows if r["mode"] == "greedy"} == {r.chunk_id for r in files}
