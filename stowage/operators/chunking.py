@@ -13,8 +13,7 @@ The prefix mode is an exact parallel scan (:func:`global_exclusive_sum`):
 rows are range-partitioned on the order, each partition sums locally, and
 partition offsets come from a table with one row per partition, so a year
 holding a large share of the files is split across many tasks. The greedy
-mode streams ordinary years through one ordered pass each, and cuts a large
-year with an exact parallel method built on the same scan.
+mode is built on the same scan and follows its chunks block by block.
 """
 
 from __future__ import annotations
@@ -99,122 +98,95 @@ def assign_chunks_prefix(entries: DataFrame, chunk_bytes: int = layout.CHUNK_BYT
     return keyed.join(ranks, "_chunk_key").drop("_chunk_key", "_bytes")
 
 
-def _greedy_batches(cap: int):
-    def run(batches):
-        year, total, local, started = None, 0, -1, False
-        for batch in batches:
-            years = batch.column("year").to_pylist()
-            sizes = batch.column("size").to_pylist()
-            ids = []
-            for y, s in zip(years, sizes):
-                s = s or 0
-                if y != year or not started:
-                    year, total, local, started = y, s, 0, True
-                elif total + s <= cap:
-                    total += s
-                else:
-                    total, local = s, local + 1
-                ids.append(local)
-            yield batch.append_column("_local_chunk", pa.array(ids, pa.int64()))
+def _last_steps(table: pa.Table) -> pa.Table:
+    """For each file of a block, where a chain of chunks from it first leaves the block."""
+    table = table.sort_by("node")
+    first, to = table["node"][0].as_py(), table["to"].to_pylist()
+    leaves = list(to)
+    for i in range(len(to) - 1, -1, -1):
+        if 0 <= to[i] - first < len(to):
+            leaves[i] = leaves[to[i] - first]
+    return table.append_column("leaves", pa.array(leaves, pa.int64()))
 
-    return run
 
+def _mark_starts(table: pa.Table) -> pa.Table:
+    """The files of a block that start a chunk, following the chain from where it enters."""
+    table = table.sort_by("node")
+    first, to, starts = table["node"][0].as_py(), table["to"].to_pylist(), table["enters"].to_pylist()
+    for i, target in enumerate(to):
+        if starts[i] and 0 <= target - first < len(to):
+            starts[target - first] = True
+    return pa.table({"_idx": table["node"], "_start": pa.array(starts, pa.bool_()).cast(pa.int64())})
 
-def _greedy_sequential(entries: DataFrame, chunk_bytes: int) -> DataFrame:
-    """Local chunk ids per year by one ordered pass per year."""
-    ordered = entries.repartition("year").sortWithinPartitions("year", "name")
-    schema = StructType([*ordered.schema.fields, StructField("_local_chunk", LongType(), False)])
-    return ordered.mapInArrow(_greedy_batches(chunk_bytes), schema)
+
+def _entries_of_blocks(firsts: DataFrame, steps: DataFrame) -> DataFrame:
+    """Every node that the chains from ``firsts`` reach over ``steps``, by pointer doubling."""
+    jumps = [steps]
+    while not firsts.join(jumps[-1], "node").where("to >= 0").isEmpty():
+        last = jumps[-1]
+        onward = last.select(F.col("node").alias("to"), F.col("to").alias("next"))
+        jumps.append(last.join(onward, "to", "left").select("node", F.coalesce("next", F.lit(-1)).alias("to")).checkpoint())
+    reached = firsts
+    for jump in jumps[:-1]:
+        further = reached.join(jump, "node").where("to >= 0").select(F.col("to").alias("node"))
+        reached = reached.unionByName(further).distinct().checkpoint()
+    return reached
 
 
-def _greedy_parallel(entries: DataFrame, chunk_bytes: int) -> DataFrame:
-    """Local chunk ids per year without a sequential pass over a year.
+def assign_chunks_greedy(
+    entries: DataFrame, chunk_bytes: int = layout.CHUNK_BYTES, block_files: int = 100_000
+) -> DataFrame:
+    """Add ``chunk_id`` to ``year, name, size`` entries (greedy mode).
 
-    A chunk that starts at file ``i`` ends at the last file whose bytes up
-    to and including it stay within ``before(i) + chunk_bytes`` (at least
-    ``i`` itself), so every file has a successor: the file that would start
-    the next chunk. That count comes from one sorted scan of file ends and
-    chunk limits. The real chunk starts are the chain of successors from
-    each year's first file, found by pointer doubling in a logarithmic
-    number of join rounds; the chunk id of a file is the number of starts
-    before it.
+    A chunk that starts at file ``i`` ends at the last file whose bytes up to and
+    including it stay within ``before(i) + chunk_bytes`` (at least ``i`` itself),
+    so every file has a successor: the file that would start the next chunk. That
+    comes from one sorted scan of file ends and chunk limits. The real starts are
+    the chain of successors from each year's first file. A task follows it within
+    a block of ``block_files`` files; from block to block it is found by pointer
+    doubling, in as many rounds as the logarithm of a year's blocks. So no task
+    holds a year, and a file's chunk id is the number of starts before it.
     """
-    spark = entries.sparkSession
     sized = entries.withColumns({
         "_bytes": F.coalesce(F.col("size"), F.lit(0)).cast("bigint"), "_one": F.lit(1).cast("bigint"),
     })
     placed = global_exclusive_sum(sized, ["year", "name"], ["_bytes", "_one"], ["_before", "_idx"])
-    years = placed.groupBy("year").agg(F.min("_idx").alias("_first"), F.count("*").alias("_files"))
-    files = placed.join(F.broadcast(years), "year")
-    events = files.select(
-        "year", (F.col("_before") + F.col("_bytes")).alias("_key"), F.lit(0).alias("_kind"),
-        "_idx", F.lit(1).cast("bigint").alias("_is_end"),
-    ).unionByName(files.select(
-        "year", (F.col("_before") + F.lit(chunk_bytes)).alias("_key"), F.lit(1).alias("_kind"),
-        "_idx", F.lit(0).cast("bigint").alias("_is_end"),
-    ))
-    counted = global_exclusive_sum(events, ["year", "_key", "_kind", "_idx"], "_is_end", "_ends_before")
-    limits = counted.where(F.col("_kind") == 1).select("_idx", "_ends_before")
-    local_idx = F.col("_idx") - F.col("_first")
-    fitting = F.col("_ends_before") - F.col("_first")
-    successor = F.greatest(fitting, local_idx + 1)
-    jump = files.join(limits, "_idx").select(
+    years = placed.groupBy("year").agg(F.min("_idx").alias("_first"), F.max("_idx").alias("_last"))
+    ends = placed.select(
+        "year", (F.col("_before") + F.col("_bytes")).alias("_key"), F.lit(0).alias("_kind"), "_idx",
+        F.lit(1).cast("bigint").alias("_is_end"),
+    )
+    limits = placed.select(
+        "year", (F.col("_before") + F.lit(chunk_bytes)).alias("_key"), F.lit(1).alias("_kind"), "_idx",
+        F.lit(0).cast("bigint").alias("_is_end"),
+    )
+    counted = global_exclusive_sum(
+        ends.unionByName(limits), ["year", "_key", "_kind", "_idx"], "_is_end", "_ends_before"
+    )
+    # The ends before a limit, over all years, are the index of the first file beyond it.
+    successor = F.greatest("_ends_before", F.col("_idx") + 1)
+    steps = counted.where("_kind = 1").join(F.broadcast(years), "year").select(
+        F.floor(F.col("_idx") / block_files).alias("block"),
         F.col("_idx").alias("node"),
-        F.when(successor < F.col("_files"), F.col("_first") + successor).otherwise(F.lit(-1)).cast("bigint")
-        .alias("to"),
+        F.when(successor <= F.col("_last"), successor).otherwise(-1).cast("bigint").alias("to"),
+    )
+    steps = steps.groupBy("block").applyInArrow(
+        _last_steps, "block bigint, node bigint, to bigint, leaves bigint"
     ).checkpoint()
-    starts = years.select(F.col("_first").cast("bigint").alias("node")).checkpoint()
-    firsts = starts
-    jumps = [jump]
-    while not firsts.join(jumps[-1], "node").where(F.col("to") >= 0).isEmpty():
-        last = jumps[-1]
-        doubled = last.alias("a").join(last.alias("b"), F.col("a.to") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"),
-            F.when(F.col("a.to") < 0, F.lit(-1)).otherwise(F.coalesce(F.col("b.to"), F.lit(-1))).alias("to"),
-        ).checkpoint()
-        jumps.append(doubled)
-    for table in jumps:
-        reached = starts.join(table, "node").where(F.col("to") >= 0).select(F.col("to").alias("node"))
-        starts = starts.unionByName(reached).distinct().checkpoint()
-    marked = files.join(starts.withColumn("_start", F.lit(1).cast("bigint")), F.col("_idx") == F.col("node"), "left")
-    marked = marked.withColumn("_start", F.coalesce("_start", F.lit(0).cast("bigint"))).drop("node")
-    numbered = global_exclusive_sum(
-        marked.select(*entries.columns, "_start"), ["year", "name"], "_start", "_starts_before"
+    entered = _entries_of_blocks(
+        years.select(F.col("_first").alias("node")), steps.select("node", F.col("leaves").alias("to"))
     )
-    first_count = numbered.groupBy("year").agg(F.min("_starts_before").alias("_year_base"))
-    return numbered.join(F.broadcast(first_count), "year").select(
-        *entries.columns,
-        (F.col("_starts_before") + F.col("_start") - 1 - F.col("_year_base")).cast("bigint").alias("_local_chunk"),
+    starts = (
+        steps.join(entered.withColumn("enters", F.lit(True)), "node", "left")
+        .select("block", "node", "to", F.coalesce("enters", F.lit(False)).alias("enters"))
+        .groupBy("block")
+        .applyInArrow(_mark_starts, "_idx bigint, _start bigint")
     )
-
-
-def assign_chunks_greedy(
-    entries: DataFrame,
-    chunk_bytes: int = layout.CHUNK_BYTES,
-    hot_year_files: int = 1_000_000,
-) -> DataFrame:
-    """Add ``chunk_id`` to ``year, name, size`` entries (greedy mode).
-
-    Years with more than ``hot_year_files`` files are cut by the parallel
-    method, so one large year never lands in a single task; the others take
-    one ordered pass each. Both give the same ids. Chunk ids count from 0 in
-    order of year, then position: each year's local ids are offset by the
-    chunk counts of earlier years, a table with one row per year directory.
-    """
-    per_year = entries.groupBy("year").agg(F.count("*").alias("n"))
-    hot = [r.year for r in per_year.where(F.col("n") > hot_year_files).select("year").collect()]
-    if hot:
-        is_hot = F.col("year").isin(hot)
-        local = _greedy_sequential(entries.where(~is_hot), chunk_bytes).unionByName(
-            _greedy_parallel(entries.where(is_hot), chunk_bytes)
-        )
-    else:
-        local = _greedy_sequential(entries, chunk_bytes)
-    counts = local.groupBy("year").agg((F.max("_local_chunk") + 1).alias("_chunks"))
-    earlier = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("year", F.coalesce(F.sum("_chunks").over(earlier), F.lit(0)).alias("_offset"))
-    return local.join(F.broadcast(offsets), "year").select(
-        *entries.columns, (F.col("_offset") + F.col("_local_chunk")).cast("bigint").alias("chunk_id")
+    numbered = global_exclusive_sum(
+        placed.join(starts, "_idx").select(*entries.columns, "_start"), ["year", "name"], "_start", "_starts_before"
+    )
+    return numbered.select(
+        *entries.columns, (F.col("_starts_before") + F.col("_start") - 1).cast("bigint").alias("chunk_id")
     )
 
 

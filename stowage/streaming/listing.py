@@ -15,7 +15,7 @@ OBJECT_LISTING_SCHEMA = (
 _COPY_KEY = r"^archive/(data|tmp/data_validation)/([0-9]{4})/([^/]+)$"
 
 
-def run_year_totals(spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int = 1) -> None:
+def run_year_totals(spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int = 1000) -> None:
     """Keep the latest size of every archive object as listing pages arrive.
 
     Objects are keyed by their key; the stream's state holds each key's

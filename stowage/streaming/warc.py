@@ -11,7 +11,7 @@ from stowage.streaming.upsert import run_to_end, write_batch_once
 WARC_FILE_SCHEMA = "path string, content string"
 
 
-def run_record_extract(spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int = 1) -> None:
+def run_record_extract(spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int = 1000) -> None:
     """Frame and type the records of each arriving WARC file.
 
     Each micro-batch appends its records to ``records/batch_id=N`` and its

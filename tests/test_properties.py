@@ -96,8 +96,8 @@ def test_chunks_cover_once_and_ignore_partitioning(spark, rows, cap, parts):
                 total, local = s, local + 1
             want_greedy[(y, n)] = offset + local
         offset += local + 1
-    for hot in (10**6, 0):
-        got = {(r.year, r.name): r.chunk_id for r in chunking.assign_chunks_greedy(df, cap, hot_year_files=hot).collect()}
+    for block in (10**6, 2):
+        got = {(r.year, r.name): r.chunk_id for r in chunking.assign_chunks_greedy(df, cap, block_files=block).collect()}
         assert got == want_greedy
 
 

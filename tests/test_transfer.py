@@ -66,11 +66,11 @@ def test_chunk_examples(spark):
     assert greedy == [0, 1, 1, 2, 3, 4]
     prefix = [r.chunk_id for r in chunking.assign_chunks_prefix(df, 10).orderBy("name").collect()]
     assert prefix == [0, 0, 1, 1, 1, 2]
-    parallel = chunking.assign_chunks_greedy(df, 10, hot_year_files=0)
+    parallel = chunking.assign_chunks_greedy(df, 10, block_files=2)
     assert [r.chunk_id for r in parallel.orderBy("name").collect()] == [0, 1, 1, 2, 3, 4]
     big = spark.createDataFrame([(2000, "a", 25), (2000, "b", 1)], "year int, name string, size bigint")
     assert [r.chunk_id for r in chunking.assign_chunks_greedy(big, 10).orderBy("name").collect()] == [0, 1]
-    assert [r.chunk_id for r in chunking.assign_chunks_greedy(big, 10, hot_year_files=0).orderBy("name").collect()] == [0, 1]
+    assert [r.chunk_id for r in chunking.assign_chunks_greedy(big, 10, block_files=2).orderBy("name").collect()] == [0, 1]
     assert [r.chunk_id for r in chunking.assign_chunks_prefix(big, 10).orderBy("name").collect()] == [0, 1]
 
 
@@ -100,9 +100,9 @@ def test_chunks_match_sequential_scan(spark, data_dir, cap):
         offset += max(ids) + 1
     got = {(r.year, r.name): r.chunk_id for r in chunking.assign_chunks_greedy(entries, cap).collect()}
     assert got == expected
-    # years of more than 20 files take the parallel method; ids must not change
+    # a year of more than 20 files spans several blocks; ids must not change
     got = {(r.year, r.name): r.chunk_id
-           for r in chunking.assign_chunks_greedy(entries, cap, hot_year_files=20).collect()}
+           for r in chunking.assign_chunks_greedy(entries, cap, block_files=20).collect()}
     assert got == expected
 
 
