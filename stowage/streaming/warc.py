@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.operators.warc import RECORD_COLUMNS, warc_records
-from stowage.streaming.upsert import run_to_end, write_batch_once
+from stowage.streaming.upsert import read_batches, run_to_end, write_batch_once
 
 WARC_FILE_SCHEMA = "path string, content string"
 
@@ -16,7 +16,7 @@ def run_record_extract(spark: SparkSession, source_dir: str, state_dir: str, fil
 
     Each micro-batch appends its records to ``records/batch_id=N`` and its
     incomplete or badly sized records to ``quarantine/batch_id=N``; a batch
-    replayed after a stop skips folders it already committed, and the
+    replayed after a stop skips what it already committed, and the
     checkpoint makes every arriving file count once.
     """
     files = (
@@ -28,11 +28,11 @@ def run_record_extract(spark: SparkSession, source_dir: str, state_dir: str, fil
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        write_batch_once(batch, f"{state_dir}/records/batch_id={batch_id}")
+        write_batch_once(batch, f"{state_dir}/records", batch_id)
         quarantined = batch.where(~F.col("complete") | F.col("content_length").isNull()).select(
             "path", "record_no", "warc_type", "record_id", "content_length", "complete", "header"
         )
-        write_batch_once(quarantined, f"{state_dir}/quarantine/batch_id={batch_id}")
+        write_batch_once(quarantined, f"{state_dir}/quarantine", batch_id)
         batch.unpersist()
 
     run_to_end(records.writeStream.foreachBatch(write), f"{state_dir}/checkpoint")
@@ -40,4 +40,4 @@ def run_record_extract(spark: SparkSession, source_dir: str, state_dir: str, fil
 
 def read_records(spark: SparkSession, state_dir: str) -> DataFrame:
     """The records table with the columns of the batch extract."""
-    return spark.read.parquet(f"{state_dir}/records").select(*RECORD_COLUMNS)
+    return read_batches(spark, f"{state_dir}/records").select(*RECORD_COLUMNS)
