@@ -50,11 +50,17 @@ def field_map(text: str, complete: str = "true") -> Column:
     return F.expr(fold)
 
 
-def _http_split(block: Column) -> tuple[Column, Column, Column]:
+def _http_split() -> tuple[Column, Column, Column]:
     """Head (status line and headers), payload and whether an empty line exists."""
-    # The first empty line ends the head, whichever line end it and the line before have.
-    parts = F.split(block, r"\r?\n\r?\n", 2)
-    return F.get(parts, 0), F.coalesce(F.get(parts, 1), F.lit("")), F.size(parts) > 1
+    start, block = F.col("after_empty_line"), F.col("block").cast("binary")
+    # Cut as bytes: a payload in another encoding stays as it is.
+    head = F.substring(block, F.lit(1), F.coalesce(start, F.length(block))).cast("string")
+    payload = F.substring(block, start + 1, F.length(block)).cast("string")
+    return (
+        F.when(start.isNull(), head).otherwise(F.regexp_replace(head, r"\r?\n\r?\n\z", "")),
+        F.coalesce(payload, F.lit("")),
+        start.isNotNull(),
+    )
 
 
 def warc_date(value: Column) -> Column:
@@ -81,7 +87,7 @@ def parse_records(framed: DataFrame) -> DataFrame:
         "is_http": F.coalesce(F.col("content_type").startswith("application/http"), F.lit(False)),
         "is_fields": F.coalesce(F.col("content_type").startswith("application/warc-fields"), F.lit(False)),
     })
-    head, payload, has_sep = _http_split(F.col("block"))
+    head, payload, has_sep = _http_split()
     split = typed.withColumns({"http_head": head, "payload_text": payload, "_has_sep": has_sep})
     http_fields_text = F.expr(
         "case when instr(http_head, '\\n') > 0 then substring(http_head, instr(http_head, '\\n') + 1) "

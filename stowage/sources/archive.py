@@ -1,7 +1,7 @@
 """Whole-file scans of the archive copies.
 
 An archive file row is ``path, text, raw``: the full URI, the content
-inflated as UTF-8 text and the stored (gzip) bytes. Zero-byte files are rows
+inflated as text and the stored (gzip) bytes. Zero-byte files are rows
 with empty text and bytes, so they are never lost by a scan.
 """
 
@@ -10,12 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import pyarrow as pa
-
 from stowage import layout
-from stowage.session import ship_by_value
-
-ship_by_value(__name__)
+from stowage.sources.store import list_year_files, read_files
 
 
 def _root_prefix(root: str) -> str:
@@ -90,65 +86,18 @@ def copy_name(
     )
 
 
-def _spark_path_prefix(root: str) -> str:
-    import os
-
-    root = root.rstrip("/")
-    if "://" in root or root.startswith("file:"):
-        return root
-    return "file:" + os.path.abspath(root)
-
-
-def _inflate_batches(batches):
-    import gzip
-    import zlib
-
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        raws = batch.column("raw").to_pylist()
-        texts = []
-        for path, raw in zip(paths, raws):
-            data = raw or b""
-            if path.endswith(".gz") and data:
-                try:
-                    data = gzip.decompress(data)
-                except (OSError, EOFError, zlib.error):
-                    inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
-                    data = inflater.decompress(data)
-            texts.append(data.decode("utf-8", "replace"))
-        yield pa.RecordBatch.from_pydict(
-            {"path": paths, "text": texts, "raw": raws},
-            schema=pa.schema([("path", pa.string()), ("text", pa.string()), ("raw", pa.binary())]),
-        )
-
-
-def read_whole_files(spark: SparkSession, roots: str | list[str]) -> DataFrame:
-    """Read the stored files under ``roots`` as archive rows ``path, text, raw``.
+def read_whole_files(
+    spark: SparkSession,
+    root: str,
+    start_year: int = layout.FIRST_YEAR,
+    end_year: int = layout.LAST_YEAR,
+) -> DataFrame:
+    """The stored files ``root/{year}/{name}`` as archive rows ``path, text, raw, damaged``.
 
-    One ``binaryFile`` scan gives the stored bytes; each task inflates its
-    own files (gzip by extension, a damaged tail inflated as far as it
-    goes) into UTF-8 text, so no file content crosses a shuffle. The scan
-    skips zero-byte files, so those come from a listing of the same roots
-    and get empty text and bytes: an empty file is never lost. Names
-    starting with '_' or '.' are hidden from Spark's file scans and are not
-    read.
+    Only the year directories of the range are listed and read. Empty files and
+    names starting with '_' or '.' are rows like any other. ``text`` holds the
+    inflated bytes as they are, so files that differ in bytes that are not UTF-8
+    have different digests. A damaged gzip file keeps the text before the damage
+    and has ``damaged`` set.
     """
-    from stowage.sources.store import list_objects
-
-    roots = [roots] if isinstance(roots, str) else list(roots)
-    stored = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(roots)
-        .select("path", F.col("content").alias("raw"))
-        .mapInArrow(_inflate_batches, "path string, text string, raw binary")
-    )
-    listed = list_objects(spark, roots)
-    empty = listed.where(F.col("size") == 0).where(
-        ~F.element_at(F.split("key", "/"), -1).rlike(r"^[_.]")
-    )
-    prefix = F.create_map(*[x for r in roots for x in (F.lit(r), F.lit(_spark_path_prefix(r)))])
-    empty_rows = empty.select(
-        F.concat(F.element_at(prefix, F.col("root")), F.lit("/"), F.col("key")).alias("path"),
-        F.lit("").alias("text"),
-        F.lit(b"").cast("binary").alias("raw"),
-    )
-    return stored.unionByName(empty_rows)
+    return read_files(list_year_files(spark, root, start_year, end_year), root)

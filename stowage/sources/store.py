@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stowage.session import ship_by_value
 
@@ -100,6 +101,29 @@ def list_year_files(spark: SparkSession, root: str, start_year: int, end_year: i
     )
 
 
+def inflate(stored: bytes, block_bytes: int = 1 << 16) -> tuple[bytes, bool]:
+    """What a gzip file's members hold up to the first damage, and whether there is any."""
+    import zlib
+
+    parts, member = [], None
+    for start in range(0, len(stored), block_bytes):
+        data = stored[start : start + block_bytes]
+        while data:
+            if member is None:
+                data = data.lstrip(b"\0")  # padding after a member is no damage
+                if not data:
+                    break
+                member = zlib.decompressobj(16 + zlib.MAX_WBITS)
+            try:
+                parts.append(member.decompress(data))
+            except zlib.error:
+                return b"".join(parts), True
+            data = b""
+            if member.eof:
+                data, member = member.unused_data, None
+    return b"".join(parts), member is not None
+
+
 def _inspect_gzip(stream, block_bytes: int = 1 << 20) -> tuple[str, int | None, str | None]:
     """State of a gzip stream, and size and MD5 of what it inflates to, block by block."""
     import hashlib
@@ -160,3 +184,31 @@ def gzip_states(files: DataFrame, root: str) -> DataFrame:
     return files.select("year", "name").repartition(tasks, "year", "name").mapInArrow(
         _gzip_state_batches(root), "year int, name string, state string, inflated_bytes bigint, md5sum string"
     )
+
+
+def _read_batches(root: str):
+    def run(batches):
+        filesystem, base = open_root(root)
+        for batch in batches:
+            for year, name in zip(batch.column("year").to_pylist(), batch.column("name").to_pylist()):
+                with filesystem.open_input_stream(f"{base}/{year:04d}/{name}", compression=None) as f:
+                    stored = f.read()
+                text, damaged = inflate(stored) if name.endswith(".gz") else (stored, False)
+                path = f"{root.rstrip('/')}/{year:04d}/{name}"
+                yield pa.RecordBatch.from_pydict({"path": [path], "text": [text], "raw": [stored], "damaged": [damaged]})
+
+    return run
+
+
+def read_files(files: DataFrame, root: str) -> DataFrame:
+    """``path, text, raw, damaged`` of the listed ``files`` (``year, name``) under ``root``.
+
+    Files are dealt evenly and read one at a time, so a large year has many tasks.
+    """
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        files.select("year", "name")
+        .repartition(tasks, "year", "name")
+        .mapInArrow(_read_batches(root), "path string, text binary, raw binary, damaged boolean")
+        .withColumn("text", F.col("text").cast("string"))
+    )

@@ -3,9 +3,11 @@
 A record is the line ``WARC/1.0``, header lines up to an empty line, a block
 of ``Content-Length`` bytes and two CRLFs. Finding the next record needs the
 length of the current one, so framing is a sequential scan of each file's
-UTF-8 bytes. It runs in Python on the executors through ``mapInArrow``, one
-file at a time, and emits only the raw header and block text; every field
+bytes. It runs in Python on the executors through ``mapInArrow``, one
+file at a time, and emits only the raw header and block; every field
 is parsed afterwards with JVM expressions (see ``stowage.operators.warc``).
+Bytes are never decoded on the way, so a payload in another encoding than
+UTF-8 keeps its length and its digest.
 
 A gzip file cannot be split, so a file is one task's work whichever reader
 produced the content; framing adds no shuffle.
@@ -20,13 +22,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowage.session import ship_by_value
+from stowage.sources.store import inflate
 
 ship_by_value(__name__)
 
 FRAMED_SCHEMA = (
-    "path string, record_no bigint, header string, block string, "
+    "path string, record_no bigint, header binary, block binary, "
     "block_bytes bigint, complete boolean, has_body boolean, "
-    "record_offset bigint, record_length bigint"
+    "record_offset bigint, record_length bigint, after_empty_line int"
+)
+
+_ARROW_TYPES = {
+    "string": pa.string(), "binary": pa.binary(), "bigint": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(),
+}
+_ARROW_SCHEMA = pa.schema(
+    [(name, _ARROW_TYPES[kind]) for name, kind in (field.split() for field in FRAMED_SCHEMA.split(","))]
 )
 
 #: Records are passed on once they hold this many bytes, however large their file.
@@ -100,27 +110,41 @@ def frame_records(data: bytes):
         pos = _next_marker(data, block_end)
 
 
+def after_empty_line(block: bytes) -> int | None:
+    """Offset of what follows the first empty line, whichever line ends surround it."""
+    crlf = block.find(b"\n\r\n")
+    lf = block.find(b"\n\n", 0, crlf + 1 if crlf >= 0 else len(block))
+    return lf + 2 if lf >= 0 else crlf + 3 if crlf >= 0 else None
+
+
 def _frame_batches(batches):
-    names = [field.split()[0] for field in FRAMED_SCHEMA.split(",")]
+    names = _ARROW_SCHEMA.names
     for batch in batches:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
             if content is None:
                 continue
             rows, held = [], 0
-            for no, record in enumerate(frame_records(content.encode("utf-8")), start=1):
+            for no, record in enumerate(frame_records(content), start=1):
                 header, block, *rest = record
-                rows.append((path, no, header.decode("utf-8", "replace"), block.decode("utf-8", "replace"), *rest))
+                rows.append((path, no, header, block, *rest, after_empty_line(block)))
                 held += len(header) + len(block)
                 if held > BATCH_BYTES:
-                    yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows))))
+                    yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows))), schema=_ARROW_SCHEMA)
                     rows, held = [], 0
             if rows:
-                yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows))))
+                yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows))), schema=_ARROW_SCHEMA)
 
 
 def frame_warc(warc_files: DataFrame) -> DataFrame:
-    """Raw records of ``path, content`` WARC rows (see :data:`FRAMED_SCHEMA`)."""
-    return warc_files.select("path", "content").mapInArrow(_frame_batches, FRAMED_SCHEMA)
+    """Raw records of ``path, content`` WARC rows.
+
+    The columns are those of :data:`FRAMED_SCHEMA`, with ``header`` and ``block`` as
+    strings of the same bytes and ``after_empty_line`` the block's offset after its
+    first empty line, null without one.
+    """
+    content = F.col("content").cast("binary").alias("content")
+    framed = warc_files.select("path", content).mapInArrow(_frame_batches, FRAMED_SCHEMA)
+    return framed.withColumns({name: F.col(name).cast("string") for name in ("header", "block")})
 
 
 def frame_by_marker(warc_files: DataFrame, marker: str = "WARC/1.0\r\n") -> DataFrame:
@@ -157,8 +181,19 @@ def scan_warc_records(warc_files: DataFrame, framing: str = "length") -> DataFra
     )
 
 
+def _inflate_batches(batches):
+    for batch in batches:
+        for path, stored in zip(batch.column("path").to_pylist(), batch.column("stored").to_pylist()):
+            content, damaged = inflate(stored) if path.endswith(".gz") else (stored, False)
+            yield pa.RecordBatch.from_pydict({"path": [path], "content": [content], "damaged": [damaged]})
+
+
 def read_warc_files(spark, paths: str | list[str]) -> DataFrame:
-    """Stored WARC files (gzip inflated by extension) as ``path, content`` rows."""
-    files = spark.read.text(paths, wholetext=True)
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return files.select(path.alias("path"), F.col("value").alias("content"))
+    """Stored WARC files as ``path, content, damaged``, gzip inflated by extension.
+
+    ``content`` is a string of the file's own bytes, whatever their encoding. Of a
+    damaged gzip file it holds what precedes the damage, and ``damaged`` is true.
+    """
+    files = spark.read.format("binaryFile").load(paths).select("path", F.col("content").alias("stored"))
+    inflated = files.mapInArrow(_inflate_batches, "path string, content binary, damaged boolean")
+    return inflated.withColumn("content", F.col("content").cast("string"))

@@ -1,5 +1,6 @@
 """Crawl jobs against a plain-Python reading of the WARC record rules."""
 
+import random
 import re
 from collections import Counter
 import pytest
@@ -156,6 +157,61 @@ def test_redirect_walks(spark):
     assert got["http://d/self"] == ("http://d/self", 1, "loop", None)
 
 
+def _plain_walks(edges):
+    """Each redirecting URI walked hop by hop; ``edges`` maps a crawled URI to its status and next URI."""
+    for start, (_, current) in edges.items():
+        visited, hops = {start}, 1
+        if current is None:
+            continue
+        while current in edges and current not in visited and edges[current][1] is not None:
+            visited.add(current)
+            current, hops = edges[current][1], hops + 1
+        outcome = "external" if current not in edges else "loop" if current in visited else "resolved"
+        yield start, current, hops, outcome, edges[current][0] if outcome == "resolved" else None
+
+
+def test_long_chains_and_loops_equal_a_plain_walk(spark):
+    from stowage.operators.redirects import resolve_chains
+
+    # Made-up links: each URI redirects to a random one of a few, plus one long chain and one long loop with a tail.
+    rng = random.Random(5)
+    links = {f"http://r/{i}": f"http://r/{rng.randrange(130)}" if rng.random() < 0.9 else None for i in range(120)}
+    links |= {f"http://c/{i}": f"http://c/{i + 1}" for i in range(37)} | {"http://c/37": None}
+    links |= {f"http://l/{i}": f"http://l/{i + 1 if i < 30 else 12}" for i in range(31)}
+    edges = {uri: (None if n % 7 == 0 and to is None else 301 if to else 200, to) for n, (uri, to) in enumerate(links.items())}
+    latest = spark.createDataFrame([(u, *e) for u, e in edges.items()], "uri string, status int, location string")
+    assert {tuple(r) for r in resolve_chains(latest).collect()} == set(_plain_walks(edges))
+
+
+def test_redirects_of_the_table_equal_a_plain_walk(spark, medium):
+    from stowage.operators.redirects import redirect_edges
+
+    latest = warc.latest_responses(warc.warc_records(spark.read.parquet(f"{medium}/warc_files.parquet")))
+    edges = {r.uri: (r.status, r.next) for r in redirect_edges(latest).collect()}
+    assert {tuple(r) for r in crawl.redirect_chain_resolve(spark, medium).collect()} == set(_plain_walks(edges))
+
+
+@pytest.mark.parametrize("reference, expected", [
+    # The examples of RFC 3986, section 5.4, for the base http://a/b/c/d;p?q
+    ("g:h", "g:h"), ("g", "http://a/b/c/g"), ("./g", "http://a/b/c/g"), ("g/", "http://a/b/c/g/"), ("/g", "http://a/g"),
+    ("//g", "http://g"), ("?y", "http://a/b/c/d;p?y"), ("g?y", "http://a/b/c/g?y"), ("#s", "http://a/b/c/d;p?q#s"),
+    ("g#s", "http://a/b/c/g#s"), ("g?y#s", "http://a/b/c/g?y#s"), (";x", "http://a/b/c/;x"), ("g;x", "http://a/b/c/g;x"),
+    ("g;x?y#s", "http://a/b/c/g;x?y#s"), ("", "http://a/b/c/d;p?q"), (".", "http://a/b/c/"), ("./", "http://a/b/c/"),
+    ("..", "http://a/b/"), ("../", "http://a/b/"), ("../g", "http://a/b/g"), ("../..", "http://a/"), ("../../", "http://a/"),
+    ("../../g", "http://a/g"), ("../../../g", "http://a/g"), ("../../../../g", "http://a/g"), ("/./g", "http://a/g"),
+    ("/../g", "http://a/g"), ("g.", "http://a/b/c/g."), (".g", "http://a/b/c/.g"), ("g..", "http://a/b/c/g.."),
+    ("..g", "http://a/b/c/..g"), ("./../g", "http://a/b/g"), ("./g/.", "http://a/b/c/g/"), ("g/./h", "http://a/b/c/g/h"),
+    ("g/../h", "http://a/b/c/h"), ("g;x=1/./y", "http://a/b/c/g;x=1/y"), ("g;x=1/../y", "http://a/b/c/y"),
+    ("g?y/./x", "http://a/b/c/g?y/./x"), ("g#s/../x", "http://a/b/c/g#s/../x"), ("http:g", "http:g"),
+    # Parts kept as written: an empty query, an upper-case scheme, dots of an absolute reference applied.
+    ("http://b/d?", "http://b/d?"), ("HTTP://b/x/../d#", "HTTP://b/d#"),
+])
+def test_references_resolve_by_the_rfc(reference, expected):
+    from stowage.operators.redirects import resolve_uri
+
+    assert resolve_uri("http://a/b/c/d;p?q", reference) == expected
+
+
 def _by_folder(spark, data_dir, folder):
     return _expected(_files(spark, folder, data_dir))
 
@@ -305,6 +361,31 @@ def test_marker_framing_agrees_without_payload_markers(spark, scratch):
     assert scan_warc_records(edge, framing="marker").count() == 2
 
 
+def test_payloads_in_other_encodings_keep_their_bytes(spark, scratch):
+    import base64
+    import gzip
+    import hashlib
+
+    from stowage.sources.warc import read_warc_files
+
+    # Made-up records: a Latin-1 page whose header lines and empty line end differently, then a second page.
+    pages, content = ["caf\xe9\r\n\r\n\xfc".encode("latin-1"), b"next"], b""
+    for page, gap in zip(pages, (b"\n\r\n", b"\r\n\r\n")):
+        block = b"HTTP/1.1 200 OK" + gap + page
+        digest = base64.b32encode(hashlib.sha1(page).digest())
+        head = b"WARC-Type: response\r\nContent-Type: application/http\r\nWARC-Payload-Digest: sha1:" + digest
+        content += b"WARC/1.0\r\n%s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (head, len(block), block)
+    for name, data in (("whole", gzip.compress(content)), ("cut", gzip.compress(content)[:-9])):
+        with open(f"{scratch}/{name}.warc.gz", "wb") as f:
+            f.write(data)
+    files = read_warc_files(spark, f"{scratch}/*.warc.gz")
+    assert {r.path.rsplit("/", 1)[1]: r.damaged for r in files.collect()} == {"whole.warc.gz": False, "cut.warc.gz": True}
+    records = warc.warc_records(files.where("not damaged"))
+    payloads = records.orderBy("record_no").selectExpr("cast(payload as binary) as payload", "http_status").collect()
+    assert [(bytes(r.payload), r.http_status) for r in payloads] == [(page, 200) for page in pages]
+    assert [r.ok for r in warc.digest_check(records).collect()] == [True, True]
+
+
 def test_reports_run_on_the_stored_records_table(spark, data_dir, scratch):
     from stowage.sinks import latest_version
 

@@ -106,14 +106,15 @@ def test_edges_of_lines_hosts_and_payloads(spark):
 
     from stowage.functions.text import drop_trailing_cr
     from stowage.functions.uri import host_of
-    from stowage.operators.warc import _http_split
+    from stowage.sources.warc import after_empty_line
 
     row = spark.range(1).select(
         drop_trailing_cr(F.lit("a\r\r")).alias("line"),
         host_of(F.lit("http://u@[2001:DB8::1]:80/x")).alias("host"),
-        _http_split(F.lit("HTTP/1.1 200 OK\nA: b\r\n\nbody\n\nmore"))[1].alias("payload"),
     ).first()
-    assert tuple(row) == ("a\r", "[2001:db8::1]", "body\n\nmore")
+    assert tuple(row) == ("a\r", "[2001:db8::1]")
+    block = b"HTTP/1.1 200 OK\nA: b\r\n\nbody\n\nmore"
+    assert block[after_empty_line(block):] == b"body\n\nmore"
 
 
 def test_manifest_with_a_repeated_member_keeps_its_other_entries(spark):
