@@ -109,6 +109,7 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    numbered = number_rows(docs, "numbered-documents")
-    stay = decide(numbered, new_index(docs.sparkSession)).where("kept").select("_row")
-    return numbered.join(stay, "_row", "left_semi").drop("_row")
+    numbered, row = number_rows(docs, "numbered-documents")
+    texts = numbered.select(F.col(row).alias("_row"), "doc_id", "text")
+    stay = decide(texts, new_index(docs.sparkSession)).where("kept").select(F.col("_row").alias(row))
+    return numbered.join(stay, row, "left_semi").drop(row)

@@ -145,4 +145,5 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The documents whose language is told apart clearly, with their own columns."""
-    return predict(docs, learn(docs)).where(~F.col("rejected")).select(docs.columns)
+    own = [c if c == "text" else f"own_{c}" for c in docs.columns]  # apart from the columns that are added
+    return predict(docs.toDF(*own), learn(docs)).where(~F.col("rejected")).select(own).toDF(*docs.columns)

@@ -292,6 +292,7 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each near-duplicate group, with all its columns."""
-    numbered = number_rows(docs, "numbered-documents")
-    stay = group(numbered).where("kept").select("_row")
-    return numbered.join(stay, "_row", "left_semi").drop("_row")
+    numbered, row = number_rows(docs, "numbered-documents")
+    texts = numbered.select(F.col(row).alias("_row"), "doc_id", "text")
+    stay = group(texts).where("kept").select(F.col("_row").alias(row))
+    return numbered.join(stay, row, "left_semi").drop(row)

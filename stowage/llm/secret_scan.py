@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.llm.storage import number_rows, stage
+from stowage.llm.storage import free_name, number_rows, stage
 from stowage.session import read_table
 
 CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+={0,2}"
@@ -162,16 +162,17 @@ def scan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced; no row is dropped."""
-    suspect = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
-    numbered = number_rows(docs.withColumn("_suspect", suspect), "numbered-documents")
-    found = scan(numbered.select("_row", "doc_id", F.col("source").alias("path"), "text"))
-    values = found.where("secret").groupBy("_row").agg(F.collect_set("value").alias("_secrets"))
+    suspect, secrets = free_name(docs, "_suspect"), free_name(docs, "_secrets")
+    has_candidate = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
+    numbered, row = number_rows(docs.withColumn(suspect, has_candidate), "numbered-documents")
+    found = scan(numbered.select(F.col(row).alias("_row"), "doc_id", F.col("source").alias("path"), "text"))
+    values = found.where("secret").groupBy(F.col("_row").alias(row)).agg(F.collect_set("value").alias(secrets))
     # longest first, as one secret may begin like another
-    ordered = F.sort_array(F.transform("_secrets", lambda v: F.struct(F.length(v).alias("n"), v.alias("v"))), asc=False)
+    ordered = F.sort_array(F.transform(secrets, lambda v: F.struct(F.length(v).alias("n"), v.alias("v"))), asc=False)
     clean = F.aggregate(ordered, F.col("text"), lambda text, x: F.replace(text, x["v"], F.lit(REDACTED)))
     redacted = (
-        numbered.where("_suspect")
-        .join(values, "_row", "left")
-        .withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean))
+        numbered.where(F.col(suspect))
+        .join(values, row, "left")
+        .withColumn("text", F.when(F.col(secrets).isNull(), F.col("text")).otherwise(clean))
     )
-    return numbered.where("not _suspect").select(docs.columns).union(redacted.select(docs.columns))
+    return numbered.where(~F.col(suspect)).select(docs.columns).union(redacted.select(docs.columns))

@@ -21,6 +21,15 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def number_rows(df: DataFrame, name: str, row: str = "_row") -> DataFrame:
-    """``df`` with a unique long ``row`` per row, equal on every later read."""
-    return stage(df.withColumn(row, F.monotonically_increasing_id()), name)
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as keep it apart from the columns of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def number_rows(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``df`` with a unique long per row, equal on every later read, and that column's name."""
+    row = free_name(df, "_row")
+    return stage(df.withColumn(row, F.monotonically_increasing_id()), name), row
