@@ -7,12 +7,12 @@ context; each distribution is smoothed with the shorter one's. A text is scored
 word by word from the longest suffix that is a state. The empty context holds
 every learned word, and gives unknown words the share that words seen once have.
 
-Words and contexts are counted over the whole corpus. Contexts are found in two
-passes: the first counts runs of words block by block and reports those above a
-small share of a block, which misses no run that is frequent overall; the second
-counts the runs found exactly. So the tree has at most ``3 / LEAST_SHARE``
-states whatever the corpus. Frequent words, at most ``1 / FREQUENT_SHARE``, are
-looked up in a broadcast table and the rare ones in a join.
+Words and runs of words are counted over the whole corpus. A run can be a state
+from ``LEAST_COUNT`` occurrences on, however large the corpus, so the tree grows
+with it. Runs are counted from short to long, as a frequent run only holds
+frequent shorter ones. The tree is a table: each of its words, runs and contexts
+adds its part to a text's score wherever it occurs. The commonest entries, at most
+``BROADCAST_ENTRIES``, are broadcast and all others are looked up in a join.
 
 Only ASCII capitals are folded and only ASCII white space separates words. A
 null text counts as empty and scores the end alone. Repeated rows count as often
@@ -37,10 +37,10 @@ from stowage.session import read_table, ship_by_value
 ship_by_value(__name__)
 
 DEPTH = 3
-#: Runs of words rarer than this share of all tokens become no state.
+#: Runs of words seen less often become no state...
+LEAST_COUNT = 10
+#: ...but in a small corpus this share of all tokens, or two occurrences, is enough.
 LEAST_SHARE = 1e-5
-#: Share of a block below which the first pass does not report a run.
-BLOCK_SHARE = LEAST_SHARE / 4
 BLOCK_TOKENS = 1_000_000
 #: A context must gain this many nats over the shorter one for each occurrence...
 LEAST_DIVERGENCE = 0.01
@@ -48,8 +48,9 @@ LEAST_DIVERGENCE = 0.01
 LEAST_GAIN = 10.0
 #: Weight of the shorter context's distribution, in occurrences.
 SMOOTHING = 2.0
-#: Words with at least this share of all tokens are broadcast.
-FREQUENT_SHARE = 1e-6
+BROADCAST_ENTRIES = 2_000_000
+#: Bits of a hash that a filter tells apart. A fuller filter lets more keys through to the joins and loses none.
+FILTER_BITS = 27
 
 #: Stands for the end of a text among the words' hashes.
 END = 1
@@ -88,8 +89,15 @@ def _blocks(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[pa.Recor
         yield joined(full + held)
 
 
-def _runs(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Each token's document and position, and the hashes of the runs of 1 to 4 that end there."""
+def _join_runs(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Hashes of runs, from those of the runs without their last and without their first token."""
+    context, shorter = context.view("u8"), shorter.view("u8")
+    mixed = (context ^ (context >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + shorter
+    return (mixed ^ (mixed >> np.uint64(29))).view("i8")
+
+
+def _runs(words: pa.ListArray, longest: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Each token's document and position, and the hashes of the runs of 1 to ``longest`` that end there."""
     sizes = words.value_lengths().to_numpy().astype("i8")
     document = np.repeat(np.arange(len(sizes)), sizes + 1)
     starts = np.cumsum(sizes + 1) - sizes - 1
@@ -97,10 +105,8 @@ def _runs(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]
     tokens = np.full(len(document), END, "i8")
     tokens[position < sizes[document]] = words.flatten().to_numpy()
     runs = [tokens]
-    for _ in range(DEPTH):
-        before = np.roll(runs[-1], 1).view("u8")
-        mixed = (before ^ (before >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + tokens.view("u8")
-        runs.append((mixed ^ (mixed >> np.uint64(29))).view("i8"))
+    while len(runs) < longest:
+        runs.append(_join_runs(np.roll(runs[-1], 1), runs[-1]))
     return document, position, runs
 
 
@@ -112,99 +118,127 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, at, -1)
 
 
+def hash_filter(keys: DataFrame) -> np.ndarray:
+    """A bit map of the first ``FILTER_BITS`` bits of each ``hash`` in ``keys``."""
+    place = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
+    bits = keys.select(F.shiftright(place, 6).alias("at"), place.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
+    found = bits.groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
+    out = np.zeros(1 << (FILTER_BITS - 6), "i8")
+    out[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return out.view("u8")
+
+
+def _passes(held: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each of ``keys`` may be among those of the filter ``held``."""
+    place = keys.view("u8") >> np.uint64(64 - FILTER_BITS)
+    return (held[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+
+
 def count_words(hashed: DataFrame) -> DataFrame:
-    """``hash`` and count ``c`` of each word."""
+    """``hash`` and count ``n`` of each word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, BLOCK_TOKENS):
             words, counts = np.unique(block.column("words").flatten().to_numpy(), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.int64()), pa.array(counts, pa.int64())], ["hash", "c"])
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.int64()), pa.array(counts, pa.int64())], ["hash", "n"])
 
-    return hashed.select("words").mapInArrow(run, "hash long, c long").groupBy("hash").agg(F.sum("c").alias("c"))
+    return hashed.select("words").mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
-def frequent_runs(hashed: DataFrame, tokens: int) -> pa.Table:
-    """Runs of 2 to 4 tokens with at least ``LEAST_SHARE`` of all ``tokens``, with exact counts.
+def count_runs(hashed: DataFrame, length: int, known: DataFrame, least: int) -> DataFrame:
+    """The runs of ``length`` tokens seen ``least`` times, with their ``hash`` and count ``n``.
 
-    ``context`` is the run without its last token, ``shorter`` without its first.
+    ``context`` is the run without its last token, ``shorter`` without its first;
+    both are among ``known``, the runs one token shorter seen as often.
     """
+    held = hash_filter(known)
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, BLOCK_TOKENS):
-            _, position, runs = _runs(block.column("words"))
-            for length in range(2, DEPTH + 2):
-                at = np.flatnonzero(position >= length - 1)
-                run, first, count = np.unique(runs[length - 1][at], return_index=True, return_counts=True)
-                held = count > BLOCK_SHARE * len(position)
-                at = at[first[held]]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(run[held]),
-                        pa.array(np.full(len(at), length)),
-                        pa.array(runs[length - 2][at - 1]),
-                        pa.array(runs[length - 2][at]),
-                        pa.array(count[held]),
-                    ],
-                    ["run", "length", "context", "shorter", "n"],
-                )
-
-    # Whole blocks, so that a small partition does not report every run it holds.
-    few = hashed.select("words").coalesce(max(1, tokens // BLOCK_TOKENS))
-    found = (
-        few.mapInArrow(find, "run long, length long, context long, shorter long, n long")
-        .groupBy("run")
-        .agg(F.sum("n").alias("n"), *(F.min(c).alias(c) for c in ("length", "context", "shorter")))
-        .where(F.col("n") >= (LEAST_SHARE - BLOCK_SHARE) * tokens)
-        .where("n > 1")
-        .drop("n")
-        .orderBy("run")
-        .toArrow()
+            _, position, runs = _runs(block.column("words"), length - 1)
+            inner = runs[-1]
+            passes = _passes(held, inner)
+            at = np.flatnonzero(passes & np.roll(passes, 1) & (position >= length - 1))
+            _, first, n = np.unique(_join_runs(inner[at - 1], inner[at]), return_index=True, return_counts=True)
+            at = at[first]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(inner[at - 1]), pa.array(inner[at]), pa.array(n)], ["context", "shorter", "n"]
+            )
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            run = _join_runs(batch.column("context").to_numpy(), batch.column("shorter").to_numpy())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(run)], ["context", "shorter", "n", "hash"])
+
+    counted = (
+        hashed.select("words")
+        .mapInArrow(count, "context long, shorter long, n long")
+        .groupBy("context", "shorter")
+        .agg(F.sum("n").alias("n"))
+        .where(F.col("n") >= least)
     )
-    keys, lengths = found["run"].to_numpy(), found["length"].to_numpy()
+    return counted.mapInArrow(name, "context long, shorter long, n long, hash long")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, BLOCK_TOKENS):
-            _, position, runs = _runs(block.column("words"))
-            total = np.zeros(len(keys), "i8")
-            for length in range(2, DEPTH + 2):
-                own = np.flatnonzero(lengths == length)
-                at = _find(keys[own], runs[length - 1][position >= length - 1])
-                total[own] += np.bincount(at[at >= 0], minlength=len(own))
-            held = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["at", "n"])
-
-    counts = np.zeros(len(keys), "i8")
-    exact = hashed.select("words").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
-    counts[exact["at"].to_numpy()] = exact["n"].to_numpy()
-    kept = (counts >= LEAST_SHARE * tokens) & (counts > 1)
-    return found.append_column("n", pa.array(counts)).filter(pa.array(kept))
-
-
-def grow(runs: pa.Table, words: np.ndarray, counts: np.ndarray, root: np.ndarray) -> dict[str, np.ndarray]:
-    """The tree: retained ``contexts`` with their log10 ``backoff``, and ``runs`` with log10 ``given``.
-
-    ``words`` are sorted hashes with their ``counts``, and ``root`` is their
-    log10 probability in the empty context.
+
+def weigh(runs: DataFrame, known: DataFrame) -> DataFrame:
+    """``runs`` with log10 probability ``value`` after the longest state, and their context's ``backoff``.
+
+    ``known`` holds the runs one token shorter with their own ``value``. Where the
+    context is not retained, ``backoff`` is null and ``value`` the shorter run's, ``low``.
+    """
+    contexts = known.select(F.col("hash").alias("context"), F.col("n").alias("times"))
+    shorter = known.select(F.col("hash").alias("shorter"), F.col("value").alias("low"))
+    followed = runs.groupBy("context").agg(F.sum("n").alias("followed")).join(contexts, "context")
+    rest = F.greatest(F.col("times") - F.col("followed"), F.lit(0))
+    followed = stage(
+        followed.select("context", "times", rest.alias("rest"), ((rest + SMOOTHING) / (F.col("times") + SMOOTHING)).alias("share")),
+        "context-counts",
+    )
+    smoothed = F.log10(F.col("n") / (F.col("times") + SMOOTHING) + F.col("share") * F.pow(F.lit(10.0), "low"))
+    runs = stage(runs.join(shorter, "shorter").join(followed, "context").withColumn("smoothed", smoothed), "smoothed-runs")
+    gain = F.sum(F.col("n") * (F.col("smoothed") - F.col("low"))) * float(np.log(10)) + F.max(F.col("rest") * F.log("share"))
+    retained = (
+        runs.groupBy("context")
+        .agg(gain.alias("gain"), F.max("times").alias("times"), F.max(F.log10("share")).alias("backoff"))
+        .where(F.col("gain") >= F.greatest(F.lit(LEAST_GAIN), LEAST_DIVERGENCE * F.col("times")))
+        .select("context", "backoff")
+    )
+    value = F.when(F.col("backoff").isNull(), F.col("low")).otherwise(F.col("smoothed"))
+    joined = runs.join(stage(retained, "retained-contexts"), "context", "left")
+    return stage(joined.select("hash", "n", "context", "times", "low", "backoff", value.alias("value")), "weighed-runs")
+
+
+def grow(hashed: DataFrame, words: DataFrame, tokens: int) -> DataFrame:
+    """The tree: what each ``hash`` of a word or run ``adds`` to the log10 score where it occurs.
+
+    ``words`` have a count ``n`` and a log10 probability ``value`` in the empty
+    context. ``c`` is the count of a word and null for runs.
     """
-    columns = {c: runs[c].to_numpy() for c in ("run", "length", "context", "shorter", "n")}
-    states, backoffs, explicit, given = [], [], [], []
-    known, total, value = words, counts, root
+    least = max(2, min(LEAST_COUNT, int(np.ceil(LEAST_SHARE * tokens))))
+    entries = words.select("hash", "n", F.col("n").alias("c"), F.col("value").alias("adds"))
+    known = words.where(F.col("n") >= least)
     for length in range(2, DEPTH + 2):
-        run, context, shorter, n = (columns[c][columns["length"] == length] for c in ("run", "context", "shorter", "n"))
-        low = 10.0 ** value[_find(known, shorter)]
-        keys, at = np.unique(context, return_inverse=True)
-        times = total[_find(known, keys)].astype("f8")
-        rest = np.maximum(times - np.bincount(at, n, minlength=len(keys)), 0) + SMOOTHING
-        backoff = rest / (times + SMOOTHING)
-        smoothed = n / (times + SMOOTHING)[at] + backoff[at] * low
-        gain = np.bincount(at, n * np.log(smoothed / low), minlength=len(keys)) + (rest - SMOOTHING) * np.log(backoff)
-        retained = gain >= np.maximum(LEAST_GAIN, LEAST_DIVERGENCE * times)
-        states.append(keys[retained])
-        backoffs.append(np.log10(backoff[retained]))
-        explicit.append(run[retained[at]])
-        given.append(np.log10(smoothed[retained[at]]))
-        known, total, value = run, n, np.log10(np.where(retained[at], smoothed, low))
-    return {"contexts": states, "backoff": backoffs, "runs": explicit, "given": given}
+        runs = stage(count_runs(hashed, length, known, least), "frequent-runs")
+        known = weigh(runs, known)
+        told = known.where("backoff is not null")
+        none = F.lit(None).cast("long").alias("c")
+        # A context adds its backoff before any next token; a run it holds puts its own probability instead.
+        entries = entries.union(told.select("hash", "n", none, F.col("value") - F.col("low") - F.col("backoff"))).union(
+            told.groupBy("context").agg(F.max("times").alias("n"), F.max("backoff").alias("adds")).select("context", "n", none, "adds")
+        )
+    return entries.groupBy("hash").agg(F.max("n").alias("n"), F.max("c").alias("c"), F.sum("adds").alias("adds"))
+
+
+def common_count(tree: DataFrame) -> int:
+    """The count from which on at most ``BROADCAST_ENTRIES`` entries of ``tree`` occur."""
+    sizes = tree.groupBy(F.floor(F.log2("n")).alias("size")).count().collect()
+    least, held = 1 << 62, 0
+    for size, entries in sorted(map(tuple, sizes), reverse=True):
+        held += entries
+        if held > BROADCAST_ENTRIES:
+            break
+        least = 1 << size
+    return least
 
 
 def score(docs: DataFrame, learn: Column) -> DataFrame:
@@ -222,64 +256,68 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
     texts = learned.count()
     table = stage(count_words(learned), "word-counts")
     size = table.agg(
-        F.coalesce(F.sum("c"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct"), F.count_if(F.col("c") == 1).alias("once")
+        F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct"), F.count_if(F.col("n") == 1).alias("once")
     ).first()
     tokens, distinct = size.tokens + texts, size.distinct + (texts > 0)
     unknown = (size.once + 0.5) / (tokens + 0.5) if tokens else 1.0
-    least = max(2, FREQUENT_SHARE * tokens)
-    frequent = table.where(F.col("c") >= least).toArrow()
-    words = np.append(frequent["hash"].to_numpy(), END)
-    counts = np.append(frequent["c"].to_numpy(), texts)
-    order = np.argsort(words)
-    words, counts = words[order], counts[order]
     known_share = max(1 - unknown, 1e-300) / max(tokens, 1)
+    ends = docs.sparkSession.range(1).select(F.lit(END).cast("long").alias("hash"), F.lit(texts).cast("long").alias("n"))
+    words = table.union(ends.where("n > 0")).withColumn("value", F.log10(F.col("n") * known_share))
+    tree = stage(grow(learned, words, tokens), "suffix-tree")
     # with nothing learned the end, too, is an unknown symbol
-    root = np.log10(np.where(counts > 0, counts * known_share, unknown))
-    base = np.log10((counts + 0.5) / (tokens + 0.5 * (distinct + 1)))
-    tree = grow(frequent_runs(learned, tokens), words, counts, root)
+    unknown_adds, unknown_base = float(np.log10(unknown)), float(np.log10(0.5 / (tokens + 0.5 * (distinct + 1))))
+    base = F.log10((F.col("c") + 0.5) / F.lit(tokens + 0.5 * (distinct + 1)))
+    # Beside what an unknown word adds, which every word counts for at first.
+    tree = tree.select(
+        "hash",
+        "n",
+        F.col("c").isNotNull().cast("long").alias("known"),
+        F.coalesce(base - unknown_base, F.lit(0.0)).alias("base"),
+        (F.col("adds") - F.when(F.col("c").isNotNull(), unknown_adds).otherwise(0.0)).alias("adds"),
+    )
+    held, least = hash_filter(tree), common_count(tree)
+    common = tree.where(F.col("n") >= least).drop("n").toArrow()
+    order = np.argsort(common["hash"].to_numpy())
+    keys, *parts = (common[c].to_numpy()[order] for c in ("hash", "known", "base", "adds"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, 250_000):
-            document, position, runs = _runs(block.column("words"))
+            document, position, runs = _runs(block.column("words"), DEPTH + 1)
             n = block.num_rows
-            at = _find(words, runs[0])
-            own, logs = at >= 0, np.zeros(len(at))
-            logs[own] = root[at[own]]
-            for depth in range(1, DEPTH + 1):
-                inner = np.flatnonzero(position >= depth)
-                state = _find(tree["contexts"][depth - 1], runs[depth - 1][inner - 1])
-                inner, state = inner[state >= 0], state[state >= 0]
-                told = _find(tree["runs"][depth - 1], runs[depth][inner])
-                logs[inner] += tree["backoff"][depth - 1][state]
-                logs[inner[told >= 0]] = tree["given"][depth - 1][told[told >= 0]]
-            total = lambda x, where=slice(None): np.bincount(document[where], x, minlength=n)
-            rare = np.flatnonzero(~own)
-            offsets = np.searchsorted(document[rare], np.arange(n + 1)).astype("i4")
+            sizes = np.bincount(document, minlength=n)
+            totals = [np.zeros(n), sizes * unknown_base, sizes * unknown_adds]
+            rare, owner = [], []
+            for length, run in enumerate(runs, 1):
+                inner = np.flatnonzero(_passes(held, run) & (position >= length - 1))
+                at = _find(keys, run[inner])
+                found = at >= 0
+                for total, part in zip(totals, parts):
+                    total += np.bincount(document[inner[found]], part[at[found]], minlength=n)
+                rare.append(run[inner[~found]])
+                owner.append(document[inner[~found]])
+            rare, owner = np.concatenate(rare), np.concatenate(owner)
+            order = np.argsort(owner, kind="stable")
+            offsets = np.searchsorted(owner[order], np.arange(n + 1)).astype("i4")
             yield pa.RecordBatch.from_arrays(
                 [
                     block.column("_row"),
                     block.column("doc_id"),
-                    pa.array(np.bincount(document, minlength=n)),
-                    pa.array(total(counts[at[own]] > 0, own).astype("i8")),
-                    pa.array(total(base[at[own]], own)),
-                    pa.array(total(logs)),
-                    pa.ListArray.from_arrays(offsets, pa.array(runs[0][rare])),
+                    pa.array(sizes),
+                    pa.array(totals[0].astype("i8")),
+                    pa.array(totals[1]),
+                    pa.array(totals[2]),
+                    pa.ListArray.from_arrays(offsets, pa.array(rare[order])),
                 ],
                 ["_row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"],
             )
 
     schema = "_row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
     partial = stage(hashed.select("_row", "doc_id", "words").mapInArrow(run, schema), "partial-scores")
-    c = F.coalesce("c", F.lit(0))
     rare = (
         partial.select("_row", F.explode("rare").alias("hash"))
-        .join(table.where(F.col("c") < least), "hash", "left")
+        .join(tree.where(F.col("n") < least), "hash")
         .groupBy("_row")
-        .agg(
-            F.count("c").alias("more_known"),
-            F.sum(F.log10((c + 0.5) / F.lit(tokens + 0.5 * (distinct + 1)))).alias("more_base"),
-            F.sum(F.log10(F.when(c > 0, c * known_share).otherwise(unknown))).alias("more_score"),
-        )
+        .agg(F.sum("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("adds").alias("more_score"))
     )
     more = lambda name, rest: (F.col(name) + F.coalesce(rest, F.lit(0))).alias(name)
     return partial.join(rare, "_row", "left").select(
