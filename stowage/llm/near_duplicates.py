@@ -8,10 +8,11 @@ to their weighted Jaccard similarity. Twelve bands of four samples give the
 candidates, and the similarity of each candidate is then computed in full.
 
 Documents with the same words are one text from the start. In a bucket of any
-size each text is compared with one leader, the text that shares the most
+size each text is first compared with one leader, the text that shares the most
 buckets with others, which in a group of edited copies is the one closest to
-all. Texts that differ from their leader meet again under a new leader. Work so
-grows with the number of texts, not with the square of a group.
+all. Texts that differ from their leader meet again under a new leader. That joins
+large groups in little work. Every other pair of texts in a bucket that is not in
+one group by then is compared by its samples, and in full if they agree enough.
 
 A null or empty text has no words; such documents form one group. A text of
 fewer than five words is one shingle. Repeated rows are copies of one text. An
@@ -39,8 +40,11 @@ SHINGLE_WORDS = 5
 BANDS, BAND_SAMPLES = 12, 4
 #: Pairs that agree on a smaller share of samples are below the similarity by over four deviations.
 MIN_AGREEMENT = 0.55
-#: How often the texts that differ from their bucket's leader choose another one.
+#: How often the texts that differ from their bucket's leader choose another one
+#: before all remaining pairs are compared.
 LEADERS = 3
+#: Texts of a bucket that one task compares with as many others.
+BLOCK_TEXTS = 5_000
 #: Document frequencies are counted in this many hashed buckets: 4 MB at any corpus size.
 #: Unrelated shingles add about one document in 2,000 to a bucket's share.
 FREQUENCY_BUCKETS = 1 << 20
@@ -203,6 +207,75 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, simil
     return pairs.join(left, "a").join(right, "b").mapInArrow(run, "a long, b long")
 
 
+def _agreeing(left: list[np.ndarray], right: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Pairs of rows from different groups whose samples agree often enough; each side is rows, groups and samples."""
+    (a, group_a, samples_a), (b, group_b, samples_b) = left, right
+    columns = np.ascontiguousarray(samples_b.T)
+    for low in range(0, len(a), 256):
+        some = slice(low, low + 256)
+        agreed = np.zeros((len(a[some]), len(b)), "u1")
+        for own, other in zip(samples_a[some].T, columns):
+            agreed += own[:, None] == other
+        x, y = np.nonzero((agreed >= int(MIN_AGREEMENT * _SAMPLES)) & (group_a[some, None] != group_b))
+        x, y = a[some][x], b[y]
+        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
+
+
+def remaining_pairs(members: DataFrame, samples: DataFrame, links: DataFrame) -> DataFrame:
+    """Likely pairs ``a``, ``b`` of all texts that share a bucket and that ``links`` do not join yet.
+
+    A bucket is dealt into blocks, and each two blocks meet in one cell.
+    """
+    roots = components(links).withColumnRenamed("node", "_row")
+    members = stage(
+        members.select("bucket", "_row").join(roots, "_row", "left").withColumn("root", F.coalesce("root", "_row")),
+        "bucket-groups",
+    )
+    # Two texts alone in a bucket have been compared, one being the leader.
+    open_buckets = stage(
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("texts"), F.min("root").alias("least"), F.max("root").alias("most"))
+        .where("texts > 2 and least != most")
+        .select("bucket", F.ceil(F.col("texts") / BLOCK_TEXTS).cast("int").alias("blocks")),
+        "open-buckets",
+    )
+    block = F.pmod(F.xxhash64("_row"), "blocks").cast("int")
+    cells = (
+        members.join(open_buckets, "bucket")
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(
+            F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "block", "_row", "root"
+        )
+    )
+    cells = stage(cells, "bucket-cells").join(samples, "_row").select("cell", "block", "_row", "root", "samples")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pairs(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            cell = pa.Table.from_batches(parts)
+            block, row, root = (cell[c].to_numpy() for c in ("block", "_row", "root"))
+            drawn = cell["samples"].combine_chunks().flatten().to_numpy().reshape(-1, _SAMPLES)
+            sides = [[x[block == b] for x in (row, root, drawn)] for b in np.unique(block)]
+            yield from _agreeing(sides[0], sides[-1])
+
+        held = []
+        for batch in batches:
+            cell = batch.column("cell").to_numpy()
+            ends = [*np.flatnonzero(np.diff(cell)) + 1, len(cell)] if len(cell) else []
+            low = 0
+            for high in ends:
+                if held and held[-1].column("cell")[0].as_py() != cell[low]:
+                    yield from pairs(held)
+                    held = []
+                held.append(batch.slice(low, high - low))
+                low = high
+        if held:
+            yield from pairs(held)
+
+    sorted_cells = cells.repartition("cell").sortWithinPartitions("cell")
+    return sorted_cells.mapInArrow(compare, "a long, b long").where("a != b").distinct()
+
+
 def similar_links(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links ``a``, ``b`` between rows of distinct ``texts`` that join each near-duplicate group."""
     weights = shingle_weights(texts)
@@ -217,7 +290,7 @@ def similar_links(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     shared = stage(buckets.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1"), "shared-buckets")
     members = stage(buckets.join(shared, "bucket"), "bucket-members")
     company = stage(members.groupBy("_row").agg(F.sum("texts").alias("company")), "bucket-company")
-    members = stage(members.select("bucket", "_row").join(company, "_row"), "bucket-members")
+    members = everyone = stage(members.select("bucket", "_row").join(company, "_row"), "bucket-members")
     links = None
     for _ in range(LEADERS):
         leaders = stage(
@@ -248,7 +321,8 @@ def similar_links(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
             met.join(found, ["a", "b"], "left_anti").select("bucket", F.col("a").alias("_row"), "company"),
             "bucket-members",
         )
-    return links
+    rest = stage(remaining_pairs(everyone, samples, links), "remaining-pairs")
+    return links.union(stage(similar_pairs(rest, texts, weights, similarity), "similar-pairs"))
 
 
 def group(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
