@@ -1,11 +1,13 @@
 """Secret scanning, with a random forest that removes false positives.
 
-A pattern finds candidates: runs of at least twelve key-like characters with a
-digit among them. Most are not secrets but numbers, identifiers or odd words. A
+A pattern finds candidates: private key blocks, keys with a known beginning, web
+tokens, whatever is assigned to the name of a credential, and runs of at least
+twelve key-like characters with a digit among them, with their dotted parts. Most are not secrets but numbers, identifiers or odd words. A
 random forest tells them apart by the candidate's length, how often neighbouring
 characters change class, how much of it dictionary words cover, the path of its
 document, and the words beside it. It learns from labelled findings: those the
-caller brings, or those that clear-cut rules can label, up to ``LABELLED``.
+caller brings, or those that clear-cut rules can label, up to ``LABELLED``. Keys of
+a known form are secrets in any case, unless words near them say that they are examples.
 
 Everything runs as DataFrame expressions and Spark ML. The dictionary is the
 corpus's own: its commonest words. A null or empty text has no findings, and a
@@ -25,7 +27,27 @@ from pyspark.sql import functions as F
 from stowage.llm.storage import free_name, number_rows, stage
 from stowage.session import read_table
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+={0,2}"
+#: Private key blocks, keys that begin as a service's keys do, and JSON web tokens.
+KNOWN_FORM = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?s:.*?)-----END [A-Z ]*PRIVATE KEY-----|[^-]*+)"
+    r"|(?<![A-Za-z0-9_+/-])(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[opsur]_[A-Za-z0-9]{36,}+|github_pat_\w{22,}+|glpat-[\w-]{20,}+"
+    r"|xox[abeprs]-[\w-]{10,}+|AIza[\w-]{35}|[sr]k_live_[A-Za-z0-9]{16,}+|eyJ[\w-]{8,}+(?:\.[\w-]++){1,4})(?![A-Za-z0-9_+/-])"
+)
+_ASSIGNED = (
+    r"(?<=[:=]\s{0,2}%s)(?<=(?i:password|passwd|passphrase|pwd|secret|token|credential|api.?key|access.?key|private.?key)"
+    r"\w{0,12}[\"']?\s{0,2}[:=]\s{0,2}%s)"
+)
+CANDIDATE = "|".join(
+    [
+        KNOWN_FORM,
+        _ASSIGNED % ('"', '"') + r'[^"\r\n]++(?=")',
+        _ASSIGNED % ("'", "'") + r"[^'\r\n]++(?=')",
+        _ASSIGNED % ("", "") + r"[^\s\"']++",
+        r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+(?:\.[A-Za-z0-9_+/-]{12,}+)*+={0,2}",
+    ]
+)
+#: Secrets of this length are replaced wherever they stand in a text, shorter ones only where they were found.
+DISTINCTIVE = 12
 #: Characters beside a candidate in which its neighbouring words are sought.
 NEIGHBOURHOOD = 64
 DICTIONARY_WORDS = 300
@@ -38,7 +60,7 @@ PLACEHOLDERS = "example|sample|dummy|test|fake|mock|placeholder|fixture"
 
 FEATURES = [
     "length", "digits", "capitals", "transitions", "coverage", "assigned", "quoted",
-    "credential_before", "placeholder_near", "test_path", "path_depth",
+    "credential_before", "placeholder_near", "test_path", "path_depth", "known_form",
 ]
 
 
@@ -96,18 +118,34 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
             "placeholder_near": flag(F.lower(F.concat("before", F.lit(" "), "after")).rlike(PLACEHOLDERS)),
             "test_path": flag(path.rlike(PLACEHOLDERS)),
             "path_depth": F.regexp_count(path, F.lit("/")).cast("double"),
+            "known_form": flag(F.col("value").rlike(f"^(?:{KNOWN_FORM})$")),
         }
     )
 
 
+def doubtful() -> Column:
+    """Whether a finding stands among words for examples."""
+    return (F.col("placeholder_near") == 1) | (F.col("test_path") == 1)
+
+
+def known_secret() -> Column:
+    """Whether a finding's form alone tells that it is a secret."""
+    return (F.col("known_form") == 1) & ~doubtful()
+
+
 def clear_label() -> Column:
     """True or false where a finding's features leave no doubt, null elsewhere."""
-    doubtful = (F.col("placeholder_near") == 1) | (F.col("test_path") == 1)
+    named = (F.col("credential_before") == 1) & (F.col("assigned") == 1)
     mixed = (F.col("digits") < 1) & (F.col("coverage") < 0.5)
+    telling = (F.col("quoted") == 1) | (F.col("digits") > 0)
+    # Keys stand in running text, too, so what looks like one there has no clear label.
+    key_like = mixed & (F.col("transitions") >= 0.2)
     return (
-        F.when((F.col("digits") == 1) | (F.col("coverage") >= 0.6), False)
-        .when((F.col("credential_before") == 1) & (F.col("assigned") == 1) & mixed & ~doubtful, True)
-        .when((F.col("credential_before") == 0) & (F.col("assigned") == 0), False)
+        F.when(known_secret(), True)
+        .when(F.col("known_form") == 1, None)
+        .when(named & mixed & telling & ~doubtful(), True)
+        .when(~named & ((F.col("digits") == 1) | (F.col("coverage") >= 0.6)), False)
+        .when((F.col("credential_before") == 0) & (F.col("assigned") == 0) & ~key_like, False)
     )
 
 
@@ -119,7 +157,7 @@ def classify(findings: DataFrame, labelled: DataFrame, most: int = LABELLED) ->
     counts = {x.label: x["count"] for x in labelled.where("label is not null").groupBy("label").count().collect()}
     if len(counts) < 2:
         sure = F.lit(1.0 if counts.get(True) else 0.0)
-        return findings.withColumn("probability", sure).withColumn("secret", sure > 0.5)
+        return findings.withColumn("probability", sure).withColumn("secret", (sure > 0.5) | known_secret())
     # Half of the sample for each label, spread over the corpus by hash.
     spread = F.pmod(F.xxhash64("value", "before"), F.lit(1_000_000)) / 1_000_000
     share = F.when(F.col("label"), most / 2 / counts[True]).otherwise(most / 2 / counts[False])
@@ -131,7 +169,7 @@ def classify(findings: DataFrame, labelled: DataFrame, most: int = LABELLED) ->
     judged = forest.transform(assemble(findings)).withColumn(
         "probability", vector_to_array("probability").getItem(1)
     )
-    return judged.withColumn("secret", F.col("probability") > 0.5).drop("features", "rawPrediction", "prediction")
+    return judged.withColumn("secret", (F.col("probability") > 0.5) | known_secret()).drop("features", "rawPrediction", "prediction")
 
 
 def scan(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
@@ -166,10 +204,14 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     has_candidate = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
     numbered, row = number_rows(docs.withColumn(suspect, has_candidate), "numbered-documents")
     found = scan(numbered.select(F.col(row).alias("_row"), "doc_id", F.col("source").alias("path"), "text"))
-    values = found.where("secret").groupBy(F.col("_row").alias(row)).agg(F.collect_set("value").alias(secrets))
+    values = found.where("secret").groupBy(F.col("_row").alias(row)).agg(F.collect_set(F.struct("nth", "value")).alias(secrets))
+    matches, places = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), F.col(secrets)["nth"]
+    shown = lambda i: F.when(F.array_contains(places, i + 1), F.lit(REDACTED)).otherwise(F.coalesce(F.get(matches, i), F.lit("")))
+    in_place = F.array_join(F.transform(F.split("text", CANDIDATE), lambda gap, i: F.concat(gap, shown(i))), "")
     # longest first, as one secret may begin like another
-    ordered = F.sort_array(F.transform(secrets, lambda v: F.struct(F.length(v).alias("n"), v.alias("v"))), asc=False)
-    clean = F.aggregate(ordered, F.col("text"), lambda text, x: F.replace(text, x["v"], F.lit(REDACTED)))
+    distinctive = F.filter(F.array_distinct(F.col(secrets)["value"]), lambda v: F.length(v) >= DISTINCTIVE)
+    ordered = F.sort_array(F.transform(distinctive, lambda v: F.struct(F.length(v).alias("n"), v.alias("v"))), asc=False)
+    clean = F.aggregate(ordered, in_place, lambda text, x: F.replace(text, x["v"], F.lit(REDACTED)))
     redacted = (
         numbered.where(F.col(suspect))
         .join(values, row, "left")
