@@ -18,7 +18,7 @@ from stowage.operators.inventory import mlsd_files
 from stowage.plans.inventory import _MLSD_FILES
 from stowage.session import read_table, run_dir
 from stowage.sinks import commit_version, latest_version, next_version, read_manifests, write_manifests, write_version
-from stowage.sources.manifest import manifest_entries
+from stowage.sources.manifest import manifest_entries, unreadable_manifests
 from stowage.sources.manifest import scan_manifest as _scan_manifest
 
 
@@ -88,10 +88,12 @@ def manifest_entry_check(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Quarantine manifest entries with a missing or string year, missing
     size or name, or a repeat within their chunk.
 
-    Flagged entries go to ``quarantine`` and clean ones to ``clean``.
+    Flagged entries go to ``quarantine`` and clean ones to ``clean``. Manifests
+    that are no whole JSON array have no entries; ``unreadable`` lists them.
     """
     out = next_version(spark, out_dir or run_dir(spark, "manifest_entry_check"))
-    checked = manifests.entry_problems(_entries(spark, tables_dir)).drop("entry")
+    unreadable_manifests(_t(spark, tables_dir, "manifest_files")).write.parquet(f"{out}/unreadable")
+    checked = manifests.entry_problems(_entries(spark, tables_dir))
     checked.write.parquet(f"{out}/checked")
     table = spark.read.parquet(f"{out}/checked")
     flagged = table.where(F.size("problems") > 0).select("chunk_id", "position", "name", "problems")

@@ -96,7 +96,9 @@ def frame_records(data: bytes):
             yield data[header_start:], b"", 0, False, False, pos, n - pos
             return
         header = data[header_start:body_start]
-        length = int(length_text) if length_text and _DIGITS.fullmatch(length_text) else None
+        length = int(length_text[-18:]) if length_text and _DIGITS.fullmatch(length_text) else None
+        if length is not None and length_text[:-18].strip(b"0"):
+            length = n  # longer than any file, and too long to be read as a number
         if length is None:
             yield header, data[body_start:], n - body_start, False, True, pos, n - pos
             return
@@ -112,6 +114,8 @@ def frame_records(data: bytes):
 
 def after_empty_line(block: bytes) -> int | None:
     """Offset of what follows the first empty line, whichever line ends surround it."""
+    if block.startswith((b"\n", b"\r\n")):
+        return block.index(b"\n") + 1
     crlf = block.find(b"\n\r\n")
     lf = block.find(b"\n\n", 0, crlf + 1 if crlf >= 0 else len(block))
     return lf + 2 if lf >= 0 else crlf + 3 if crlf >= 0 else None

@@ -123,7 +123,28 @@ def test_manifest_with_a_repeated_member_keeps_its_other_entries(spark):
     body = '[{"name":"a","year":2001},{"name":"b","name":"c"},{"name":"d","year":"2002"}]'
     rows = spark.createDataFrame([("archive/tmp/chunks/chunks_5.json", body)], "key string, body string")
     entries = {r.position: (r.name, r.year) for r in manifest_entries(rows).collect()}
-    assert len(entries) == 3 and entries[0] == ("a", 2001) and entries[2] == ("d", 2002)
+    assert entries == {0: ("a", 2001), 1: ("c", None), 2: ("d", 2002)}
+
+
+def test_manifest_edge_cases(spark):
+    from stowage.sources.manifest import manifest_entries, unreadable_manifests
+
+    # made-up bodies: a repeated member with later ones, odd types, and a manifest cut short
+    bodies = [
+        '[{"name":"b","name":"c","year":2002}, {"name":5,"year":null,"size":"7"}, "text", {"x":{"a":1,"a":2},"year":"12a"}]',
+        '[{"name":"b","year":2002},{"na',
+        "[]",
+        None,
+    ]
+    rows = spark.createDataFrame([(f"archive/tmp/chunks/chunks_{n}.json", b) for n, b in enumerate(bodies)], "key string, body string")
+    found = [(r.chunk_id, r.name, r.year, r.size, r.has_year, r.year_valid) for r in manifest_entries(rows).orderBy("position").collect()]
+    assert found == [
+        (0, "c", 2002, None, True, True),
+        (0, None, None, None, True, False),
+        (0, None, None, None, False, False),
+        (0, None, None, None, True, False),
+    ]
+    assert sorted((r.chunk_id, r.bytes) for r in unreadable_manifests(rows).collect()) == [(1, 30), (3, 0)]
 
 
 def test_block_cut_inside_its_closing_line_ends():
@@ -131,3 +152,19 @@ def test_block_cut_inside_its_closing_line_ends():
 
     data = b"WARC/1.0\r\nContent-Length: 4\r\n\r\nbody\r\n"
     assert next(iter(frame_records(data)))[1] == b"body"
+
+
+def test_lengths_beyond_any_file():
+    from stowage.sources.warc import frame_records
+
+    # made-up headers: a length of 5,000 digits cuts the record off, leading zeros do not
+    for digits, complete in (("9" * 5000, False), ("0" * 5000 + "4", True)):
+        data = f"WARC/1.0\r\nContent-Length: {digits}\r\n\r\nbody\r\n\r\n".encode()
+        (record,) = frame_records(data)
+        assert record[3] is complete and record[1].startswith(b"body")
+
+
+def test_block_that_starts_with_an_empty_line():
+    from stowage.sources.warc import after_empty_line
+
+    assert after_empty_line(b"\r\na: b\r\n\r\nrest") == 2 and after_empty_line(b"\n\nrest") == 1
