@@ -49,7 +49,14 @@ def archive_reconcile(
     complete, so a rerun replaces the reports without deleting the old ones.
     """
     out = next_version(spark, out_dir or run_dir(spark, "archive_reconcile"))
-    reconciled = integrity.reconcile_copies(_files(spark, tables_dir), start_year, end_year)
+    table = write_reconciliation(integrity.reconcile_copies(_files(spark, tables_dir), start_year, end_year), out)
+    commit_version(spark, out)
+    return table
+
+
+def write_reconciliation(reconciled: DataFrame, out: str) -> DataFrame:
+    """Write ``reconciled`` keys as a table under ``out``, and both reports from it."""
+    spark = reconciled.sparkSession
     reconciled.write.parquet(f"{out}/reconciled")
     table = spark.read.parquet(f"{out}/reconciled")
     write_report_csv(
@@ -60,7 +67,6 @@ def archive_reconcile(
         integrity.checksum_matches(table), f"{out}/match_report",
         integrity.MATCH_REPORT_COLUMNS,
     )
-    commit_version(spark, out)
     return table
 
 
@@ -100,10 +106,9 @@ def mismatch_report(
 
 def checksum_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Primary and replica files sharing a base name whose text digests differ."""
-    both = integrity.two_copy_checksums(_files(spark, tables_dir))
-    primary = both.where("side = 1")
-    replica = both.where("side = 2")
-    return integrity.checksum_diff(primary, replica)
+    files = _files(spark, tables_dir)
+    copies = (integrity.copy_checksums(files, root) for root in (layout.PRIMARY_ROOT, layout.REPLICA_ROOT))
+    return integrity.checksum_diff(*copies)
 
 
 def reconcile_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,15 +1,13 @@
-"""Listing stored objects straight from a file system or object store.
+"""Reading stored files straight from a file system or object store.
 
-Each root (a folder or bucket URI) is listed recursively in its own task
-through ``pyarrow.fs``, so many roots or prefixes are listed in parallel.
-Unlike Spark's file scans, the listing also shows zero-byte files and names
-starting with '_' or '.', so nothing stored is hidden from an inventory.
+Roots are folder or bucket URIs, opened in the tasks through ``pyarrow.fs``. Unlike
+Spark's file scans, the listings also show zero-byte files and names starting with
+'_' or '.', so nothing stored is hidden. Whole trees are listed by
+:mod:`stowage.sources.tree`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +16,6 @@ from stowage.session import ship_by_value
 
 ship_by_value(__name__)
 
-LISTING_SCHEMA = "root string, key string, size bigint, last_modified timestamp"
-
-
 def _filesystem(uri: str):
     from pyarrow import fs as pafs
 
@@ -37,40 +32,6 @@ def open_root(root: str):
     return filesystem, base.rstrip("/")
 
 
-def _list_batches(batches):
-    from pyarrow import fs as pafs
-
-    for batch in batches:
-        for root in batch.column("root").to_pylist():
-            filesystem, base = open_root(root)
-            out = {"root": [], "key": [], "size": [], "last_modified": []}
-            try:
-                infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True))
-            except FileNotFoundError:
-                infos = []
-            for info in infos:
-                if info.type != pafs.FileType.File:
-                    continue
-                out["root"].append(root)
-                out["key"].append(info.path[len(base):].lstrip("/"))
-                out["size"].append(info.size)
-                out["last_modified"].append(info.mtime)
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-                ("root", pa.string()), ("key", pa.string()), ("size", pa.int64()),
-                ("last_modified", pa.timestamp("us", tz="UTC")),
-            ]))
-
-
-def list_objects(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
-    """Every file under each root: ``root, key, size, last_modified``.
-
-    ``key`` is the path relative to its root; a root that does not exist
-    gives no rows. Roots are spread one per task.
-    """
-    table = spark.createDataFrame([(r,) for r in roots], "root string")
-    return table.repartition(max(1, len(roots)), "root").mapInArrow(_list_batches, LISTING_SCHEMA)
-
-
 def _list_year_batches(root: str):
     def run(batches):
         from pyarrow import fs as pafs

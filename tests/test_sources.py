@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from stowage.operators.integrity import checksum_binary, checksum_text, reconcile_checksums, union_copies
 from stowage.sources.archive import read_whole_files
-from stowage.sources.store import inflate, list_objects
+from stowage.sources.store import inflate
+from stowage.sources.tree import list_objects
 
 
 def _write_archive(root):
