@@ -14,9 +14,11 @@ from stowage import layout
 from stowage.operators import integrity
 from stowage.operators.folders import folder_usage
 from stowage.operators.stored_digests import refresh_digests
+from stowage.operators.warc import field_map
 from stowage.plans.archive import write_reconciliation
 from stowage.sinks import commit_version, next_version
 from stowage.sources.tree import list_tree
+from stowage.sources.warc_splits import SPLIT_BYTES, read_warc_splits
 
 
 def storage_tree_usage(spark: SparkSession, top: str) -> DataFrame:
@@ -56,3 +58,22 @@ def stored_copies_reconcile(
     table = write_reconciliation(integrity.reconcile_checksums(rows).join(reads, "key"), out)
     commit_version(spark, out)
     return table
+
+
+def crawl_split_read(spark: SparkSession, root: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """List the records of all compressed crawl files below ``root``, each file read by several tasks.
+
+    Place and digest are those of the inflated record with the line ends that close it.
+    """
+    records = read_warc_splits(spark, root, split_bytes, blocks=False)
+    listed = records.withColumn("headers", field_map("header", "complete or has_body"))
+    field = lambda name: F.try_element_at("headers", F.lit(name))
+    return listed.select(
+        F.col("path").alias("crawl_file"),
+        "record_offset",
+        "record_length",
+        field("WARC-Type").alias("warc_type"),
+        field("WARC-Record-ID").alias("record_id"),
+        field("WARC-Target-URI").alias("target_uri"),
+        "sha1",
+    )
