@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from stowage import layout
 from stowage.operators import integrity, observations
+from stowage.operators.copy_differences import copy_differences
+from stowage.operators.hash_tree import compare_trees, tree_nodes
 from stowage.session import read_table, run_dir
 from stowage.sinks import commit_version, next_version, write_report_csv
+from stowage.sources.archive import copy_files
 from stowage.sources.archive import scan_year_range as _scan_year_range
 from stowage.sources.store import gzip_states, list_year_files
 
@@ -169,6 +172,31 @@ def station_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return observations.station_years(observations.file_lines(files))
 
 
+def archive_hash_tree(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Find where the two copies differ by comparing trees of digests from the top.
+
+    Each copy's tree is written as a table beside the visited nodes. Nodes of level 3
+    with unequal digests are the files that differ or are missing.
+    """
+    out = next_version(spark, out_dir or run_dir(spark, "archive_hash_tree"))
+    for name, root in (("primary", layout.PRIMARY_ROOT), ("replica", layout.REPLICA_ROOT)):
+        files = copy_files(_files(spark, tables_dir), root)
+        year = F.lpad(F.col("year").cast("string"), 4, "0").alias("year")
+        digests = files.select(year, F.col("key").alias("name"), F.md5("raw").alias("md5sum"))
+        # Hashed once: every level of the tree is made from these.
+        digests.write.parquet(f"{out}/digests/{name}")
+        tree_nodes(spark.read.parquet(f"{out}/digests/{name}")).write.partitionBy("level").parquet(f"{out}/tree/{name}")
+    visited = compare_trees(f"{out}/tree/primary", f"{out}/tree/replica", f"{out}/visited", spark)
+    commit_version(spark, out)
+    return visited
+
+
+def copy_difference_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the copies of each mismatched file differ: where they part and what they share."""
+    copies = (copy_files(_files(spark, tables_dir), root) for root in (layout.PRIMARY_ROOT, layout.REPLICA_ROOT))
+    return copy_differences(*(files.select("year", F.col("key").alias("name"), "text") for files in copies))
+
+
 def stored_gzip_check(
     spark: SparkSession,
     copies: dict[str, str],
@@ -357,3 +385,27 @@ SELECT station, wban, CAST(year(observed_at) AS INT) AS year, count(*) AS observ
        round(avg(pressure), 6) AS mean_pressure, max(wind_speed) AS max_wind_speed
 FROM once GROUP BY ALL
 """
+
+# Nodes of both digest trees that a comparison from the top visits.
+VISITED_NODES_SQL = f"""
+WITH {_COPY_FILES_SQL.strip()},
+files AS (
+  SELECT side, lpad(year::VARCHAR, 4, '0') || '/' || substr(md5(key), 1, 2) || '/' || key AS node, md5_raw AS digest
+  FROM copy_files WHERE side IS NOT NULL
+),
+buckets AS (SELECT side, substr(node, 1, 7) AS node, md5(string_agg(node || ':' || digest || chr(10), '' ORDER BY node)) AS digest
+  FROM files GROUP BY ALL),
+years AS (SELECT side, substr(node, 1, 4) AS node, md5(string_agg(node || ':' || digest || chr(10), '' ORDER BY node)) AS digest
+  FROM buckets GROUP BY ALL),
+tops AS (SELECT side, '' AS node, md5(string_agg(node || ':' || digest || chr(10), '' ORDER BY node)) AS digest FROM years GROUP BY ALL),
+nodes AS (
+  SELECT 0 AS level, NULL AS parent, * FROM tops UNION ALL SELECT 1, '', * FROM years
+  UNION ALL SELECT 2, substr(node, 1, 4), * FROM buckets UNION ALL SELECT 3, substr(node, 1, 7), * FROM files
+),
+both_sides AS (
+  SELECT level, parent, node, min(digest) FILTER (side = 1) AS primary_md5, min(digest) FILTER (side = 2) AS replica_md5
+  FROM nodes GROUP BY ALL
+),
+differing AS (SELECT node FROM both_sides WHERE primary_md5 IS DISTINCT FROM replica_md5)
+SELECT node, level, primary_md5, replica_md5 FROM both_sides WHERE level = 0 OR parent IN (SELECT node FROM differing)
+"""

@@ -9,7 +9,7 @@ the runs logged (``transfer_log``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowage import layout
@@ -76,6 +76,20 @@ def chunk_balance_report(
     return chunking.chunk_balance(spark.read.parquet(path), targets)
 
 
+def trial_sample(spark: SparkSession, tables_dir: str, n: int = 200) -> DataFrame:
+    """Pick ``n`` listed files for a trial run, taking years in turn.
+
+    Within a year the order is that of a hash of the path, so the choice is fair and
+    does not depend on how the listing is read, and a smaller sample is part of a larger
+    one. Only a year's first ``n`` files take part in the last sort.
+    """
+    files = mlsd_files(_t(spark, tables_dir, "mlsd_lines")).select("year", "name", "size")
+    path = F.md5(F.concat_ws("/", F.col("year").cast("string"), "name").cast("binary"))
+    turn = F.row_number().over(Window.partitionBy("year").orderBy("hash", "name"))
+    placed = files.withColumn("hash", path).withColumn("turn", turn).where(F.col("turn") <= n)
+    return placed.orderBy("turn", "hash", "year", "name").limit(n).select("year", "name", "size", F.col("turn").cast("bigint"))
+
+
 # --------------------------------------------------------------- manifests
 
 
@@ -427,6 +441,17 @@ SELECT year, name, size,
 FROM placed
 """
 
+# The first 200 listed files, years taking turns in order of the paths' hashes.
+TRIAL_SAMPLE_SQL = f"""
+WITH {_MLSD_FILES.strip()},
+placed AS (
+  SELECT year, name, size, md5(year || '/' || name) AS hash,
+         row_number() OVER (PARTITION BY year ORDER BY md5(year || '/' || name), name) AS turn
+  FROM mlsd_files
+)
+SELECT year, name, size, turn FROM placed ORDER BY turn, hash, year, name LIMIT 200
+"""
+
 # How many manifests hold each listed or manifested file.
 MANIFEST_COVERAGE_SQL = f"""
 WITH {_ENTRIES.strip()}, {_MLSD_FILES.strip()},
