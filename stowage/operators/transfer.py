@@ -78,12 +78,16 @@ def _place(filesystem, base: str, relative: str, blocks) -> tuple[int, str]:
     temp, target = f"{base}/_incoming/{uuid.uuid4().hex}", f"{base}/{relative}"
     filesystem.create_dir(f"{base}/_incoming", recursive=True)
     filesystem.create_dir(posixpath.dirname(target), recursive=True)
-    with filesystem.open_output_stream(temp, compression=None) as out:
-        for block in blocks:
-            out.write(block)
-            digest.update(block)
-            size += len(block)
-    filesystem.move(temp, target)
+    try:
+        with filesystem.open_output_stream(temp, compression=None) as out:
+            for block in blocks:
+                out.write(block)
+                digest.update(block)
+                size += len(block)
+        filesystem.move(temp, target)
+    except BaseException:
+        filesystem.delete_file(temp)
+        raise
     return size, digest.hexdigest()
 
 

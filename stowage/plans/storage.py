@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage import layout
-from stowage.operators import integrity
+from stowage.operators import integrity, range_copy, sync
 from stowage.operators.folders import folder_usage
 from stowage.operators.stored_digests import refresh_digests
 from stowage.operators.warc import field_map
 from stowage.plans.archive import write_reconciliation
 from stowage.sinks import commit_version, next_version
+from stowage.sources.manifest import FILE_NAME_PATTERN, read_manifest_files
+from stowage.sources.manifest import scan_manifest as read_entries
 from stowage.sources.tree import list_tree
 from stowage.sources.warc_splits import SPLIT_BYTES, read_warc_splits
 
@@ -77,3 +79,50 @@ def crawl_split_read(spark: SparkSession, root: str, split_bytes: int = SPLIT_BY
         field("WARC-Target-URI").alias("target_uri"),
         "sha1",
     )
+
+
+def resumable_transfer(
+    spark: SparkSession,
+    manifest_root: str,
+    source_root: str,
+    out_dir: str,
+    range_bytes: int = 256 << 20,
+    most_ranges: int | None = None,
+) -> DataFrame:
+    """Copy all files of the published manifests in ranges, going on where an earlier run stopped.
+
+    Manifests are the files ``chunks_{n}.json`` in ``manifest_root``. Each file arrives
+    at ``{year}/{name}`` under ``out_dir/files`` once it is whole. A range that an earlier
+    run finished is not read from the source again. ``most_ranges`` ends a run after so many
+    ranges, for instance to fit a night; files that still lack some are reported as unfinished.
+    Each run appends the ranges that it copied to ``out_dir/ranges``.
+    """
+    files_root, parts_root = f"{out_dir}/files", f"{out_dir}/parts"
+    entries = read_entries(read_manifest_files(spark, manifest_root), key_pattern=FILE_NAME_PATTERN)
+    files = entries.groupBy("year", "name").agg(F.min("chunk_id").alias("chunk_id"))
+    out = next_version(spark, f"{out_dir}/runs")
+    range_copy.source_states(files, source_root).write.parquet(f"{out}/files")
+    files = spark.read.parquet(f"{out}/files")
+    ranges = range_copy.unfinished_ranges(files, parts_root, range_bytes)
+    if most_ranges is not None:
+        ranges = ranges.limit(most_ranges)
+    range_copy.copy_ranges(ranges, source_root, parts_root, range_bytes).write.mode("append").parquet(f"{out_dir}/ranges")
+    range_copy.join_ranges(files, parts_root, files_root, range_bytes).write.parquet(f"{out}/outcomes")
+    commit_version(spark, out)
+    return spark.read.parquet(f"{out}/outcomes")
+
+
+def archive_sync(spark: SparkSession, source_root: str, store_root: str, out_dir: str) -> DataFrame:
+    """Bring the files below ``store_root`` in line with those below ``source_root``; nothing is deleted.
+
+    Files that lie elsewhere in the store are moved, new ones copied and changed ones
+    replaced. Digests of both sides are kept under ``out_dir``, so a later run reads only
+    changed files. The plan is written before any file is touched.
+    """
+    digests = refresh_digests(list_tree(spark, [source_root, store_root]), f"{out_dir}/digests")
+    side = lambda root: digests.where(F.col("root") == root).where(~F.col("key").startswith("_incoming/")).select("key", "size", "md5sum")
+    out = next_version(spark, f"{out_dir}/runs")
+    sync.plan_sync(side(source_root), side(store_root)).write.parquet(f"{out}/plan")
+    sync.apply_sync(spark.read.parquet(f"{out}/plan"), source_root, store_root).write.parquet(f"{out}/outcomes")
+    commit_version(spark, out)
+    return spark.read.parquet(f"{out}/outcomes")

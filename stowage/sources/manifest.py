@@ -10,11 +10,14 @@ last value counts. A manifest that was cut short has no entries and is reported
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage import layout
 
+#: Names of manifest files, with the chunk's number.
+FILE_NAME_PATTERN = r"^chunks_([0-9]+)\.json$"
+
 _INTEGER_TYPES = "('BIGINT', 'INT', 'SMALLINT', 'TINYINT')"
 
 
@@ -33,6 +36,15 @@ def _manifest_rows(manifests: DataFrame, key_pattern: str) -> DataFrame:
     )
 
 
+def read_manifest_files(spark: SparkSession, root: str) -> DataFrame:
+    """The stored manifest files ``root/chunks_{n}.json`` as rows ``key, body``.
+
+    ``key`` is the file name; pass :data:`FILE_NAME_PATTERN` on as ``key_pattern``.
+    """
+    files = spark.read.text(root, wholetext=True, pathGlobFilter="chunks_*.json")
+    return files.select(F.col("_metadata.file_name").alias("key"), F.col("value").alias("body"))
+
+
 def unreadable_manifests(manifests: DataFrame, key_pattern: str = layout.MANIFEST_KEY_PATTERN) -> DataFrame:
     """Manifests whose body is no whole JSON array: ``chunk_id, key, bytes``."""
     rows = _manifest_rows(manifests, key_pattern)

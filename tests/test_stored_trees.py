@@ -1,8 +1,11 @@
 """Jobs on folder trees that the tests write. All names and contents are made up."""
 
+import hashlib
+import json
 import os
 from collections import Counter
 
+from stowage.operators.sync import number_in_groups
 from stowage.plans import storage
 from stowage.sources import tree
 
@@ -65,3 +68,54 @@ def test_second_reconciliation_reads_only_what_changed(spark, scratch):
     assert sorted(again.select(columns).collect()) == sorted(anew.select(columns).collect())
     status = {r.key: r.status for r in again.collect()}
     assert (status["2.gz"], status["3.gz"], status["new.gz"]) == ("mismatch", "missing_replica", "missing_replica")
+
+
+def _read(root):
+    found = {}
+    for folder, _, names in os.walk(root):
+        for name in names:
+            with open(f"{folder}/{name}", "rb") as stored:
+                found[os.path.relpath(f"{folder}/{name}", root)] = stored.read()
+    return found
+
+
+def test_transfer_goes_on_where_it_stopped(spark, scratch):
+    files = {"1995/large.gz": bytes(range(256)) * 40, "1995/small.gz": b"abc", "1996/empty.gz": b"", "1996/even.gz": b"x" * 2000}
+    _write(f"{scratch}/source", files)
+    entries = [{"name": "large.gz", "year": 1995}, {"name": "small.gz", "year": "1995"}, {"name": "gone.gz", "year": 1995}]
+    more = [{"name": "empty.gz", "year": 1996}, {"name": "even.gz", "year": 1996}, {"name": "../../x", "year": 1996}, {"name": "y"}]
+    _write(f"{scratch}/manifests", {"chunks_3.json": json.dumps(entries).encode(), "chunks_7.json": json.dumps(more + entries[:1]).encode()})
+    run = lambda **more: storage.resumable_transfer(spark, f"{scratch}/manifests", f"{scratch}/source", f"{scratch}/out", 1000, **more)
+    stopped = {r.name: r.error for r in run(most_ranges=5).collect()}
+    assert stopped["large.gz"].startswith("unfinished") and "1995/large.gz" not in _read(f"{scratch}/out/files")
+    found = {r.name: r for r in run().collect()}
+    assert _read(f"{scratch}/out/files") == files
+    for path, data in files.items():
+        r = found[path.split("/")[1]]
+        assert (r.ranges, r.bytes, r.md5sum, r.error) == (-(-len(data) // 1000), len(data), hashlib.md5(data).hexdigest(), None)
+    assert found["large.gz"].chunk_id == 3
+    assert all(found[n].error and found[n].bytes is None for n in ("gone.gz", "../../x", "y"))
+    copied = [(r.name, r.start) for r in spark.read.parquet(f"{scratch}/out/ranges").collect()]
+    assert len(copied) == len(set(copied)) == 14  # no range twice over both runs
+
+
+def test_sync_moves_what_the_store_already_has(spark, scratch):
+    source = {"1990/a": b"A", "1990/b": b"B", "1991/c": b"C2", "1991/e1": b"", "1991/e2": b"", "1991/e3": b"", "1992/new": b"N"}
+    stored = {"1990/a": b"A", "old/b": b"B", "1991/c": b"C1", "old/e1": b"", "old/e2": b"", "old/left": b"L"}
+    _write(f"{scratch}/source", source)
+    _write(f"{scratch}/store", stored)
+    run = lambda: {r.path: (r.action, r.moved_from) for r in storage.archive_sync(spark, f"{scratch}/source", f"{scratch}/store", f"{scratch}/out").collect()}
+    assert run() == {
+        "1990/a": ("kept", None), "1990/b": ("moved", "old/b"), "1991/c": ("replaced", None), "1991/e1": ("moved", "old/e1"),
+        "1991/e2": ("moved", "old/e2"), "1991/e3": ("copied", None), "1992/new": ("copied", None), "old/left": ("extra", None),
+    }
+    assert _read(f"{scratch}/store") == {**source, "old/left": b"L"}
+    assert run() == {**{path: ("kept", None) for path in source}, "old/left": ("extra", None)}
+
+
+def test_numbers_in_a_large_group(spark):
+    rows = spark.createDataFrame([("x" if i % 7 else str(i), f"{i:05d}") for i in range(3000)], "content string, key string")
+    found = number_in_groups(rows.repartition(5), "content", "key").collect()
+    large = sorted((r.number, r.key) for r in found if r.content == "x")
+    assert [n for n, _ in large] == list(range(1, len(large) + 1)) and [k for _, k in large] == sorted(k for _, k in large)
+    assert all(r.number == 1 for r in found if r.content != "x")
