@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.llm.storage import number_rows, stage
+from stowage.llm.storage import number_rows, settle, stage
 from stowage.session import read_table, run_dir
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -111,5 +111,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
     numbered, row = number_rows(docs, "numbered-documents")
     texts = numbered.select(F.col(row).alias("_row"), "doc_id", "text")
-    stay = decide(texts, new_index(docs.sparkSession)).where("kept").select(F.col("_row").alias(row))
+    stay = settle(
+        lambda: decide(texts, new_index(docs.sparkSession)).where("kept").select(F.col("_row").alias(row)), "kept-rows"
+    )
     return numbered.join(stay, row, "left_semi").drop(row)

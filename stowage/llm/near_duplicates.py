@@ -11,8 +11,10 @@ Documents with the same words are one text from the start. In a bucket of any
 size each text is first compared with one leader, the text that shares the most
 buckets with others, which in a group of edited copies is the one closest to
 all. Texts that differ from their leader meet again under a new leader. That joins
-large groups in little work. Every other pair of texts in a bucket that is not in
-one group by then is compared by its samples, and in full if they agree enough.
+large groups in little work. What is left are buckets of texts that share much, such as a
+long passage, but are mostly no near copies. Only their texts get a second signature of
+512 samples, which tells a similarity of 0.7 from 0.8. With it every remaining pair of a
+bucket is compared, and in full if the two agree enough.
 
 A null or empty text has no words; such documents form one group. A text of
 fewer than five words is one shingle. Repeated rows are copies of one text. An
@@ -30,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.llm.components import components
-from stowage.llm.storage import number_rows, stage
+from stowage.llm.storage import discard, number_rows, settle, stage
 from stowage.session import read_table, ship_by_value
 
 ship_by_value(__name__)
@@ -43,6 +45,9 @@ MIN_AGREEMENT = 0.55
 #: How often the texts that differ from their bucket's leader choose another one
 #: before all remaining pairs are compared.
 LEADERS = 3
+#: Samples of the second signature, and how far below the similarity two texts may agree:
+#: about three deviations, so one pair in some hundred at the very similarity is lost.
+LONG_SAMPLES, LONG_SLACK = 512, 0.05
 #: Texts of a bucket that one task compares with as many others.
 BLOCK_TEXTS = 5_000
 #: Document frequencies are counted in this many hashed buckets: 4 MB at any corpus size.
@@ -131,8 +136,8 @@ def shingle_weights(texts: DataFrame) -> np.ndarray:
     return (1 - (1 - LEAST_WEIGHT) * np.minimum(share, 1)).astype("f4")
 
 
-def signatures(texts: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``_row`` and the document's consistent weighted samples, 48 integers."""
+def signatures(texts: DataFrame, weights: np.ndarray, count: int = _SAMPLES, seed: int = 7) -> DataFrame:
+    """``_row`` and the document's consistent weighted samples, ``count`` integers."""
     log_weights = np.log(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,12 +145,12 @@ def signatures(texts: DataFrame, weights: np.ndarray) -> DataFrame:
         grid = np.concatenate([np.geomspace(1e-6, 0.05, 4000), np.linspace(0.0501, 30, 60000)])
         gamma = np.interp((np.arange(65536) + 0.5) / 65536, 1 - np.exp(-grid) * (1 + grid), grid)
         step, log_start = gamma.astype("f4"), np.log(gamma).astype("f4")
-        mixers = np.random.default_rng(7).integers(1 << 62, size=_SAMPLES).astype("u8") * np.uint64(2) + np.uint64(1)
+        mixers = np.random.default_rng(seed).integers(1 << 62, size=count).astype("u8") * np.uint64(2) + np.uint64(1)
         for batch in _slices(batches):
-            document, shingle, count = _shingles(batch.column("words"))
-            log_weight = np.log(count).astype("f4") + log_weights[(shingle % np.uint64(FREQUENCY_BUCKETS)).astype("i8")]
+            document, shingle, times = _shingles(batch.column("words"))
+            log_weight = np.log(times).astype("f4") + log_weights[(shingle % np.uint64(FREQUENCY_BUCKETS)).astype("i8")]
             firsts = np.flatnonzero(np.diff(document, prepend=-1))
-            out = np.zeros((len(firsts), _SAMPLES), "u4")
+            out = np.zeros((len(firsts), count), "u4")
             chunks, low = [], 0  # whole documents, about 50,000 shingles at a time, to stay in cache
             while low < len(firsts):
                 high = max(low + 1, int(np.searchsorted(firsts, firsts[low] + 50_000)))
@@ -169,7 +174,7 @@ def signatures(texts: DataFrame, weights: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("_row"),
-                    pa.ListArray.from_arrays(np.arange(len(out) + 1, dtype="i4") * _SAMPLES, flat),
+                    pa.ListArray.from_arrays(np.arange(len(out) + 1, dtype="i4") * count, flat),
                 ],
                 ["_row", "samples"],
             )
@@ -207,21 +212,23 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, simil
     return pairs.join(left, "a").join(right, "b").mapInArrow(run, "a long, b long")
 
 
-def _agreeing(left: list[np.ndarray], right: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows from different groups whose samples agree often enough; each side is rows, groups and samples."""
+def _agreeing(left: list[np.ndarray], right: list[np.ndarray], share: float) -> Iterator[pa.RecordBatch]:
+    """Pairs of rows from different groups that agree on a ``share`` of samples; each side is rows, groups and samples."""
     (a, group_a, samples_a), (b, group_b, samples_b) = left, right
     columns = np.ascontiguousarray(samples_b.T)
     for low in range(0, len(a), 256):
         some = slice(low, low + 256)
-        agreed = np.zeros((len(a[some]), len(b)), "u1")
+        agreed = np.zeros((len(a[some]), len(b)), "u2")
         for own, other in zip(samples_a[some].T, columns):
             agreed += own[:, None] == other
-        x, y = np.nonzero((agreed >= int(MIN_AGREEMENT * _SAMPLES)) & (group_a[some, None] != group_b))
+        x, y = np.nonzero((agreed >= int(share * len(columns))) & (group_a[some, None] != group_b))
         x, y = a[some][x], b[y]
         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
 
 
-def remaining_pairs(members: DataFrame, samples: DataFrame, links: DataFrame) -> DataFrame:
+def remaining_pairs(
+    members: DataFrame, texts: DataFrame, weights: np.ndarray, links: DataFrame, similarity: float
+) -> DataFrame:
     """Likely pairs ``a``, ``b`` of all texts that share a bucket and that ``links`` do not join yet.
 
     A bucket is dealt into blocks, and each two blocks meet in one cell.
@@ -248,15 +255,20 @@ def remaining_pairs(members: DataFrame, samples: DataFrame, links: DataFrame) ->
             F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "block", "_row", "root"
         )
     )
-    cells = stage(cells, "bucket-cells").join(samples, "_row").select("cell", "block", "_row", "root", "samples")
+    cells = stage(cells, "bucket-cells")
+    left = texts.join(cells.select("_row").distinct(), "_row", "left_semi")
+    # The last byte of a sample is enough to compare it.
+    last = F.transform("samples", lambda x: x.bitwiseAND(127).cast("tinyint"))
+    samples = stage(signatures(left, weights, LONG_SAMPLES, seed=11).select("_row", last.alias("samples")), "long-signatures")
+    cells = cells.join(samples, "_row").select("cell", "block", "_row", "root", "samples")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cell = pa.Table.from_batches(parts)
             block, row, root = (cell[c].to_numpy() for c in ("block", "_row", "root"))
-            drawn = cell["samples"].combine_chunks().flatten().to_numpy().reshape(-1, _SAMPLES)
+            drawn = cell["samples"].combine_chunks().flatten().to_numpy().reshape(-1, LONG_SAMPLES)
             sides = [[x[block == b] for x in (row, root, drawn)] for b in np.unique(block)]
-            yield from _agreeing(sides[0], sides[-1])
+            yield from _agreeing(sides[0], sides[-1], similarity - LONG_SLACK)
 
         held = []
         for batch in batches:
@@ -321,7 +333,7 @@ def similar_links(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
             met.join(found, ["a", "b"], "left_anti").select("bucket", F.col("a").alias("_row"), "company"),
             "bucket-members",
         )
-    rest = stage(remaining_pairs(everyone, samples, links), "remaining-pairs")
+    rest = stage(remaining_pairs(everyone, texts, weights, links, similarity), "remaining-pairs")
     return links.union(stage(similar_pairs(rest, texts, weights, similarity), "similar-pairs"))
 
 
@@ -332,13 +344,15 @@ def group(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     row that stands for it, and ``same_text`` counts the rows with the same words.
     """
     hashed = stage(word_hashes(docs), "word-hashes")
-    keys = hashed.select("_row", "doc_id", "key", "key2")
+    keys = stage(hashed.select("_row", "doc_id", "key", "key2"), "text-keys")
     texts = stage(keys.groupBy("key", "key2").agg(F.min("_row").alias("text"), F.count("*").alias("same_text")), "texts")
     distinct = stage(
         hashed.select("_row", "words").join(texts.select(F.col("text").alias("_row")), "_row", "left_semi"),
         "distinct-texts",
     )
-    roots = components(similar_links(distinct, similarity))
+    discard(hashed)
+    roots = settle(lambda: components(similar_links(distinct, similarity)), "near-copies")
+    discard(distinct)
     texts = stage(
         texts.join(roots.withColumnRenamed("node", "text"), "text", "left").select(
             "key", "key2", "same_text", F.coalesce("root", "text").alias("root")
@@ -368,5 +382,5 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each near-duplicate group, with all its columns."""
     numbered, row = number_rows(docs, "numbered-documents")
     texts = numbered.select(F.col(row).alias("_row"), "doc_id", "text")
-    stay = group(texts).where("kept").select(F.col("_row").alias(row))
+    stay = settle(lambda: group(texts).where("kept").select(F.col("_row").alias(row)), "kept-rows")
     return numbered.join(stay, row, "left_semi").drop(row)

@@ -226,11 +226,10 @@ def source_distances(postings: DataFrame, sources: DataFrame) -> DataFrame:
     """The divergence ``value`` of each ``source`` from every other one, ``item``, of its ``lang``."""
     sizes = sources.groupBy("lang").agg(F.count("*").alias("sources"))
     held = postings.groupBy("lang").agg(F.count("*").alias("postings"))
-    sizes = sizes.join(held, "lang", "left").select(
-        "lang",
-        F.greatest(F.lit(1), F.ceil(F.col("postings") / SLICE_POSTINGS)).alias("slices"),
-        F.ceil(F.col("sources") / BLOCK_SOURCES).alias("blocks"),
-    )
+    slices = F.greatest(F.lit(1), F.ceil(F.col("postings") / SLICE_POSTINGS)).alias("slices")
+    blocks = F.ceil(F.col("sources") / BLOCK_SOURCES).alias("blocks")
+    # As a table of known size it need not be joined by shuffling the index by language.
+    sizes = stage(sizes.join(held, "lang", "left").select("lang", slices, blocks), "language-sizes")
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     terms = postings.join(sizes, "lang").withColumn("slice", F.pmod(F.xxhash64("term"), "slices"))
     terms = terms.withColumn("block", every("blocks")).select("lang", "slice", "block", "source", "term", "p", F.lit(False).alias("own"))

@@ -7,10 +7,18 @@ adaptive execution can split a hot key on either side.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowage.session import run_dir
+from stowage.sinks import hadoop_fs
+
+#: Where the tables lie that this run has staged, and those of each call of ``settle`` that is under way.
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_passing: list[list[DataFrame]] = []
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -18,7 +26,33 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = run_dir(spark, name)
     df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _paths[table] = path
+    if _passing:
+        _passing[-1].append(table)
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete ``tables`` that ``stage`` returned in this run; nothing may need them any more."""
+    for table in tables:
+        if path := _paths.pop(table, None):
+            filesystem, folder = hadoop_fs(table.sparkSession, path)
+            filesystem.delete(folder, True)
+
+
+def settle(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Stage what ``make`` returns, and delete all that was staged on the way there."""
+    _passing.append([])
+    try:
+        result = stage(make(), name)
+    finally:
+        passed = _passing.pop()
+    passed.remove(result)
+    discard(*passed)
+    if _passing:
+        _passing[-1].append(result)
+    return result
 
 
 def free_name(df: DataFrame, name: str) -> str:
