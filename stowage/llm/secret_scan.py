@@ -205,9 +205,15 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     numbered, row = number_rows(docs.withColumn(suspect, has_candidate), "numbered-documents")
     found = scan(numbered.select(F.col(row).alias("_row"), "doc_id", F.col("source").alias("path"), "text"))
     values = found.where("secret").groupBy(F.col("_row").alias(row)).agg(F.collect_set(F.struct("nth", "value")).alias(secrets))
-    matches, places = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), F.col(secrets)["nth"]
-    shown = lambda i: F.when(F.array_contains(places, i + 1), F.lit(REDACTED)).otherwise(F.coalesce(F.get(matches, i), F.lit("")))
-    in_place = F.array_join(F.transform(F.split("text", CANDIDATE), lambda gap, i: F.concat(gap, shown(i))), "")
+    places = F.col(secrets)["nth"]
+
+    def pieced(x: Column) -> Column:
+        shown = lambda i: F.when(F.array_contains(places, i + 1), F.lit(REDACTED)).otherwise(F.coalesce(F.get(x["matches"], i), F.lit("")))
+        return F.array_join(F.transform(x["gaps"], lambda gap, i: F.concat(gap, shown(i))), "")
+
+    # As the element of an array the text is searched once, not once for each of its pieces.
+    pieces = F.struct(F.split("text", CANDIDATE).alias("gaps"), F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("matches"))
+    in_place = F.transform(F.array(pieces), pieced)[0]
     # longest first, as one secret may begin like another
     distinctive = F.filter(F.array_distinct(F.col(secrets)["value"]), lambda v: F.length(v) >= DISTINCTIVE)
     ordered = F.sort_array(F.transform(distinctive, lambda v: F.struct(F.length(v).alias("n"), v.alias("v"))), asc=False)
