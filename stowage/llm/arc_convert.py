@@ -10,9 +10,10 @@ timestamp; a type (``warcinfo`` for the version block, ``response`` for HTTP,
 Of responses with equal payloads one is written whole and the others as
 ``revisit`` records that keep their HTTP headers and refer to it. Only digests
 are shuffled to decide that. A record whose file ends before its declared length
-is written as far as it goes, marked ``WARC-Truncated``. A header line that does
-not parse ends its file's records, as lengths can no longer be trusted. Missing
-or odd dates become 1970. Empty files and folders have no records.
+is written as far as it goes, marked ``WARC-Truncated``. What stands between a record
+and the next line that parses as a header is skipped, and a ``metadata`` record tells how
+many bytes that were. Missing or odd dates become 1970. Empty files and folders have
+no records.
 """
 
 from __future__ import annotations
@@ -76,22 +77,41 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema, size) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), schema.types)], schema=schema)
 
 
+def _skipped(name: str, at: int, skipped: int) -> tuple:
+    """A metadata record that says how many bytes of an ARC file could not be read at one place."""
+    block = f"arcFile: {name}\r\nskippedBytes: {skipped}\r\n".encode()
+    identity, digest = uuid.uuid5(uuid.NAMESPACE_URL, f"{name}/{at}/skipped/{skipped}"), sha1(block)
+    about = (f"<urn:uuid:{identity}>", "metadata", "1970-01-01T00:00:00Z", name, None, "application/warc-fields", False)
+    return (*about, block, 0, len(block), digest, digest)
+
+
 def arc_records(name: str, content: bytes) -> Iterator[tuple]:
-    """The records of one ARC file, in the columns of the WARC records they become."""
-    stream, fields, at = _opened(content), [], 0
+    """The records of one ARC file, in the columns of the WARC records they become.
+
+    After a line that is no header the search goes on at the next one that is, and a
+    metadata record tells how much was skipped.
+    """
+    stream, fields, at, skipped = _opened(content), [], 0, 0
     while line := stream.readline():
         if not line.strip():
             continue
         columns = max(len(fields), 5)
         parts = line.decode("utf-8", "backslashreplace").rstrip("\r\n").rsplit(" ", columns - 1)
-        if len(parts) != columns or not parts[-1].isdigit():
-            return
+        whole = len(parts) == columns and re.fullmatch("[0-9]{1,18}", parts[-1])
+        # Inside lost content a line must look more like a header to end the search.
+        if not whole or skipped and not (re.fullmatch("[0-9]{14}", parts[2]) and ":" in parts[0]):
+            skipped += len(line)
+            continue
+        if skipped:
+            yield _skipped(name, at, skipped)
+            at, skipped = at + 1, 0
         block = stream.read(int(parts[-1]))
         if not fields:  # the version block: its second line names the fields
             lines = block.decode("latin-1").splitlines()
             fields = lines[1].split(" ") if len(lines) > 1 else []
             kind, mime = "warcinfo", "application/warc-fields"
             if len(fields) < 5:
+                yield _skipped(name, at, len(content))
                 return
         else:
             named = dict(zip(fields, parts))
@@ -106,8 +126,10 @@ def arc_records(name: str, content: bytes) -> Iterator[tuple]:
         yield (
             f"<urn:uuid:{identity}>", kind, date, parts[0], parts[1], mime, len(block) < int(parts[-1]),
             block, header, len(block) - header, digest, sha1(block[header:]) if header else digest,
-        )
+        )
         at += 1
+    if skipped:
+        yield _skipped(name, at, skipped)
 
 
 def read_arc(spark: SparkSession, path: str, blocks: bool = True) -> DataFrame:
@@ -119,9 +141,12 @@ def read_arc(spark: SparkSession, path: str, blocks: bool = True) -> DataFrame:
     kinds = [pa.string()] * 6 + [pa.bool_(), pa.binary(), pa.int64(), pa.int64(), pa.string(), pa.string()]
     names = [column.split()[0] for column in _RECORDS.split(", ")]
 
+    # Files in different folders may have one name, so records are named by the path below the root.
+    root = re.sub("^[A-Za-z0-9]+:/*(?=/)", "", path).rstrip("/") + "/"
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = (x for batch in batches for x in zip(batch.column("path"), batch.column("content")))
-        rows = (row for name, content in files for row in arc_records(name.as_py().rsplit("/", 1)[-1], content.as_py()))
+        rows = (row for name, content in files for row in arc_records(name.as_py().split(root, 1)[-1], content.as_py()))
         if not blocks:
             rows = ((*row[:7], None, *row[8:]) for row in rows)
         yield from _batches(rows, pa.schema(list(zip(names, kinds))), lambda row: 1000 + len(row[7] or b""))
@@ -217,7 +242,7 @@ def warc_records(content: bytes) -> Iterator[tuple]:
         yield (
             header.get("warc-record-id"), kind, header.get("warc-target-uri"), header.get("warc-refers-to"),
             header.get("warc-refers-to-target-uri"), block[:cut].decode("latin-1"), payload, digest,
-        )
+        )
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:

@@ -33,7 +33,7 @@ def open_index(spark: SparkSession, path: str, buckets: int = 64) -> str:
     """
     table = f"digest_index_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} (digest BINARY, keep_id BIGINT, keep_row BIGINT, batch STRING)"
+        f"CREATE TABLE IF NOT EXISTS {table} (digest BINARY, keep_id BIGINT, batch STRING)"
         f" USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS"
         f" LOCATION '{path}'"
     )
@@ -51,41 +51,45 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     )
 
 
-def append_new(batch: DataFrame, index: str) -> DataFrame:
-    """Append the digests of ``batch`` that ``index`` lacks.
+def append_new(batch: DataFrame, index: str, name: str) -> DataFrame:
+    """Append the digests of ``batch`` that ``index`` lacks, under the batch's ``name``.
 
     Returns one row per digest of the batch: the row that stays for it and the
-    number of the batch's rows that share it. ``keep_row`` is null when an
-    earlier batch brought the text.
+    number of the batch's rows that share it. ``keep_row`` is null when another
+    batch brought the text. What an earlier attempt at the same batch has
+    appended counts as the batch's own.
     """
     spark = batch.sparkSession
-    run = uuid.uuid4().hex
     first = F.min(F.struct(-F.col("code_points"), F.col("doc_id").isNull(), "doc_id", "_row"))
     groups = stage(
         batch.groupBy("digest")
         .agg(first.alias("first"), F.count("*").alias("group_size"))
-        .select("digest", "group_size", F.col("first.doc_id").alias("keep_id"), F.col("first._row").alias("keep_row")),
+        .select("digest", "group_size", F.col("first.doc_id").alias("own_id"), F.col("first._row").alias("own_row")),
         "digest-groups",
     )
-    known = spark.table(index)
-    groups.join(known.hint("merge"), "digest", "left_anti").select(
-        "digest", "keep_id", "keep_row", F.lit(run).alias("batch")
+    groups.join(spark.table(index).hint("merge"), "digest", "left_anti").select(
+        "digest", F.col("own_id").alias("keep_id"), F.lit(name).alias("batch")
     ).write.insertInto(index)
     spark.catalog.refreshTable(index)
-    return groups.select("digest", "group_size").join(
-        spark.table(index)
-        .hint("merge")
-        .select("digest", "keep_id", F.when(F.col("batch") == run, F.col("keep_row")).alias("keep_row")),
+    own = F.col("batch") == name
+    return groups.join(spark.table(index).hint("merge"), "digest").select(
         "digest",
+        "group_size",
+        F.when(own, F.col("own_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+        F.when(own, F.col("own_row")).alias("keep_row"),
     )
 
 
-def decide(docs: DataFrame, index: str) -> DataFrame:
-    """One row per row of ``docs``, which carries ``_row``: who stays for its text."""
-    batch = stage(fingerprints(docs), "digests")
+def decide(docs: DataFrame, index: str, batch: str | None = None) -> DataFrame:
+    """One row per row of ``docs``, which carries ``_row``: who stays for its text.
+
+    ``batch`` names the documents. Pass the same name when a batch that failed is tried
+    again, and it gets the answer that it would have had; by default the name is new.
+    """
+    digests = stage(fingerprints(docs), "digests")
     # written out, so that the join below reads two plain scans and can split a hot digest
-    groups = stage(append_new(batch, index), "digest-decisions")
-    return batch.join(groups, "digest").select(
+    groups = stage(append_new(digests, index, batch or uuid.uuid4().hex), "digest-decisions")
+    return digests.join(groups, "digest").select(
         "_row",
         "doc_id",
         "keep_id",

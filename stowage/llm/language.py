@@ -7,7 +7,7 @@ the relative saving over the runner-up is the score. A narrow score means that
 no language explains the text better than another, and the row is rejected.
 
 The dictionaries come from a bounded sample of the labelled documents, up to
-``sample_documents`` passages a language. A null text, or one without a letter,
+``sample_documents`` passages a language, each from a place in its text that a hash chooses. A null text, or one without a letter,
 is ``und`` with score 0 and is rejected. A tie goes to the language with the most
 labelled documents. Without any labelled text every document is ``und``.
 Repeated rows each get a prediction. Columns beside the text stay as they are; an
@@ -50,10 +50,13 @@ def learn(
     labelled = docs.where("lang is not null and length(trim(text)) > 0")
     # Hashing the row spreads the sample over the corpus and repeats on a retry.
     order = F.xxhash64("doc_id", F.length("text"))
+    # Any part of a text may be its passage, as many texts of one source can open alike.
+    room = F.greatest(F.length("text") - passage_chars, F.lit(0)) + 1
+    place = (F.pmod(F.xxhash64(F.lit(1), "doc_id", F.length("text")), room) + 1).cast("int")
     share = F.lit(2.0**63 * 2 * 2 * sample_documents) / F.greatest("rows", F.lit(1))
     counts = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
     thinned = (
-        labelled.select("lang", F.substring("text", 1, passage_chars).alias("passage"), order.alias("order"))
+        labelled.select("lang", F.substring("text", place, F.lit(passage_chars)).alias("passage"), order.alias("order"))
         .join(F.broadcast(counts), "lang")
         .where(F.col("order").cast("double") + 2.0**63 <= share)
         .select("lang", "passage", "order")

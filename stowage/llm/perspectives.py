@@ -8,8 +8,14 @@ Turns are grouped into pieces of ``PIECE_TURNS`` turn numbers, so a dialogue of
 any length is rendered whole, as consecutive pieces, and none grows without
 bound. Turns with equal numbers are ordered by speaker and text, and a turn that
 is repeated exactly counts once. A null text is an empty turn. A turn without a
-speaker is shown as ``unknown``, which gets no perspective of its own. A turn
-without a dialogue or a number cannot be placed and is a dialogue by itself.
+speaker is shown as ``unknown`` and gets no perspective of its own; a participant of
+that name does. Instructions, the turns of role ``system``, keep that role from every
+perspective and are never trained. A dialogue without any participant is rendered once,
+with a null perspective and nothing to train on. A turn without a dialogue or a
+number cannot be placed and is a dialogue by itself.
+
+Marks of the template inside a text or name get a backslash, so that nobody can write
+a turn of someone else.
 """
 
 from __future__ import annotations
@@ -23,11 +29,20 @@ from stowage.session import read_table
 PIECE_TURNS = 64
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
+SYSTEM = "system"
+
+
+def _escaped(text: Column) -> Column:
+    return F.replace(text, F.lit("<|im_"), F.lit("<\\|im_"))
 
 
 def _header(turn: Column, perspective: Column) -> Column:
-    named = F.concat(F.lit(f"{OPEN}user name="), turn["speaker"], F.lit("\n"))
-    return F.when(turn["speaker"] == perspective, f"{OPEN}assistant\n").otherwise(named)
+    name = F.translate(_escaped(F.coalesce(turn["speaker"], F.lit("unknown"))), "\r\n", "  ")
+    return (
+        F.when(turn["speaker"] == SYSTEM, f"{OPEN}system\n")
+        .when(turn["speaker"] == perspective, f"{OPEN}assistant\n")
+        .otherwise(F.concat(F.lit(f"{OPEN}user name="), name, F.lit("\n")))
+    )
 
 
 def rotate(turns: DataFrame, piece_turns: int = PIECE_TURNS) -> DataFrame:
@@ -41,8 +56,8 @@ def rotate(turns: DataFrame, piece_turns: int = PIECE_TURNS) -> DataFrame:
         alone.alias("alone"),
         F.floor(F.col("turn") / piece_turns).alias("piece"),
         "turn",
-        F.coalesce("role", F.lit("unknown")).alias("speaker"),
-        F.coalesce("text", F.lit("")).alias("text"),
+        F.col("role").alias("speaker"),
+        _escaped(F.coalesce("text", F.lit(""))).alias("text"),
     )
     pieces = turns.groupBy("conv_id", "alone", "piece").agg(
         F.array_sort(F.collect_set(F.struct("turn", "speaker", "text"))).alias("turns")
@@ -52,7 +67,7 @@ def rotate(turns: DataFrame, piece_turns: int = PIECE_TURNS) -> DataFrame:
         turns.select(
             F.col("conv_id").alias("conv"), F.col("alone").alias("by_itself"), F.col("speaker").alias("perspective")
         )
-        .where("perspective != 'unknown'")
+        .where(F.col("perspective") != SYSTEM)
         .distinct(),
         "dialogue-speakers",
     )
@@ -64,7 +79,7 @@ def rotate(turns: DataFrame, piece_turns: int = PIECE_TURNS) -> DataFrame:
         lambda t: F.struct(
             _header(t, perspective).alias("header"),
             F.concat(t["text"], F.lit(CLOSE)).alias("body"),
-            (t["speaker"] == perspective).alias("trained"),
+            F.coalesce(t["speaker"] == perspective, F.lit(False)).alias("trained"),
         ),
     )
 
@@ -80,7 +95,7 @@ def rotate(turns: DataFrame, piece_turns: int = PIECE_TURNS) -> DataFrame:
         F.lit(0).alias("end"), F.array().cast("array<struct<start:int,length:int>>").alias("spans")
     )
     return (
-        pieces.join(speakers, same)
+        pieces.join(speakers, same, "left")
         .withColumn("rendered", rendered)
         .select(
             "conv_id",

@@ -61,7 +61,7 @@ PLACEHOLDERS = "example|sample|dummy|test|fake|mock|placeholder|fixture"
 FEATURES = [
     "length", "digits", "capitals", "transitions", "coverage", "assigned", "quoted",
     "credential_before", "placeholder_near", "test_path", "path_depth", "known_form",
-]
+]
 
 
 def common_words(docs: DataFrame, words: int = DICTIONARY_WORDS) -> list[str]:

@@ -20,7 +20,7 @@ NAMES = [
     "_row", "words", "key", "key2", "samples", "bucket", "group_id", "kept", "keep_id", "group_size", "text_sha256",
     "lang_pred", "score", "rejected", "ids", "start", "length", "sequence_id", "offset", "piece", "part", "finding",
     "candidate", "features", "label", "path", "a", "b", "rank", "query_id", "n_tokens", "held_out", "digest", "count",
-]
+]
 
 
 def widened(df):
