@@ -9,7 +9,7 @@ tenths of m/s (4), visibility V in metres (6) and a quality digit Q.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LINE_PATTERN = (
@@ -87,3 +87,33 @@ def station_years(lines: DataFrame) -> DataFrame:
             F.max("wind_speed").alias("max_wind_speed"),
         )
     )
+
+
+def climate_anomalies(lines: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """Each station's monthly mean temperature against its normal for that calendar month.
+
+    The normal is the mean of the month's means from ``first_year`` to ``last_year``, each year
+    weighing the same. Equal lines count once. A window holds one row a year, so no
+    group grows with the observations.
+    """
+    keys = ["station", "wban", "year"]
+    good = decode_lines(lines).where(~F.col("damaged")).withColumn("year", F.year("observed_at"))
+    distinct = good.select(*keys, "line").repartition(*keys).distinct()
+    months = (
+        decode_lines(distinct)
+        .groupBy(*keys, F.month("observed_at").alias("month"))
+        # whole tenths add up exactly, in any order
+        .agg(F.count("*").alias("observations"), (F.avg(_integer(43, 5)) / 10).alias("mean"))
+    )
+    same_month = Window.partitionBy("station", "wban", "month")
+    counted = F.when(F.col("year").between(first_year, last_year), F.col("mean"))
+    placed = months.withColumns({"normal": F.avg(counted).over(same_month), "normal_years": F.count(counted).over(same_month)})
+    return placed.select(
+        *keys,
+        "month",
+        "observations",
+        F.round("mean", 6).alias("mean_temperature"),
+        F.round("normal", 6).alias("normal"),
+        "normal_years",
+        F.round(F.col("mean") - F.col("normal"), 6).alias("anomaly"),
+    )

@@ -172,6 +172,14 @@ def station_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return observations.station_years(observations.file_lines(files))
 
 
+def climate_anomalies(
+    spark: SparkSession, tables_dir: str, first_year: int = layout.FIRST_YEAR, last_year: int = layout.LAST_YEAR
+) -> DataFrame:
+    """Unusually warm and cold months: each station's monthly means against their normals."""
+    files = _scan_year_range(_files(spark, tables_dir), start_year=0, end_year=9999)
+    return observations.climate_anomalies(observations.file_lines(files), first_year, last_year)
+
+
 def archive_hash_tree(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find where the two copies differ by comparing trees of digests from the top.
 
@@ -409,3 +417,19 @@ both_sides AS (
 differing AS (SELECT node FROM both_sides WHERE primary_md5 IS DISTINCT FROM replica_md5)
 SELECT node, level, primary_md5, replica_md5 FROM both_sides WHERE level = 0 OR parent IN (SELECT node FROM differing)
 """
+
+# Monthly mean temperatures against the station's normal for that calendar month.
+MONTH_ANOMALIES_SQL = f"""
+WITH {_OBSERVATIONS.strip()},
+once AS (SELECT DISTINCT line, station, wban, observed_at, temperature FROM observations),
+months AS (
+  SELECT station, wban, CAST(year(observed_at) AS INT) AS year, CAST(month(observed_at) AS INT) AS month,
+         count(*) AS observations, avg(temperature) AS mean
+  FROM once GROUP BY ALL
+),
+normals AS (SELECT station, wban, month, avg(mean) AS normal, count(*) AS years FROM months
+            WHERE year BETWEEN 1901 AND 2017 GROUP BY ALL)
+SELECT station, wban, year, month, observations, round(mean, 6) AS mean_temperature, round(normal, 6) AS normal,
+       coalesce(years, 0) AS normal_years, round(mean - normal, 6) AS anomaly
+FROM months LEFT JOIN normals USING (station, wban, month)
+"""

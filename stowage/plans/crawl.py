@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.operators import redirects, warc
+from stowage.operators import recrawl, redirects, warc
 from stowage.session import read_table, run_dir
 from stowage.sinks import commit_version, next_version
+from stowage.sources.warc import frame_warc
 from stowage.sources.warc import scan_warc_records as _scan_warc_records
 
 
@@ -29,6 +30,11 @@ def scan_warc_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _scan_warc_records(_files(spark, tables_dir))
 
 
+def recrawl_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every address whose fetch failed or broke off, in a timetable that keeps each host's crawl delay."""
+    return recrawl.recrawl_schedule(warc.parse_records(frame_warc(_files(spark, tables_dir))))
+
+
 def warc_record_extract(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split WARC files into typed records and write the records table.
 

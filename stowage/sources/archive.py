@@ -33,9 +33,15 @@ def copy_files(
 
     The ``startswith`` test reaches the Parquet scan as a pushed filter; the
     pattern then requires the four-digit year to follow the root directly,
-    so a root that prefixes another copy does not capture it.
+    so a root that prefixes another copy does not capture it. A range of years also reaches
+    the scan, where a table sorted by path skips the other years.
     """
     pattern = year_file_pattern(root)
+    # Years have four digits, so a range of them is a range of paths.
+    if start_year is not None:
+        files = files.where(F.col("path") >= f"{_root_prefix(root)}{max(start_year, 0):04d}/")
+    if end_year is not None:
+        files = files.where(F.col("path") < f"{_root_prefix(root)}{min(end_year, 9999):04d}0")
     out = (
         files.where(F.col("path").startswith(_root_prefix(root)))
         .where(F.col("path").rlike(pattern))
@@ -47,10 +53,6 @@ def copy_files(
             "raw",
         )
     )
-    if start_year is not None:
-        out = out.where(F.col("year") >= start_year)
-    if end_year is not None:
-        out = out.where(F.col("year") <= end_year)
     return out
 
 

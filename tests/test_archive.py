@@ -22,6 +22,7 @@ CASES = [
     (archive.scan_year_range, archive.PRIMARY_YEAR_FILES_SQL),
     (archive.observation_extract, archive.OBSERVATIONS_SQL),
     (archive.station_year_summary, archive.STATION_YEARS_SQL),
+    (archive.climate_anomalies, archive.MONTH_ANOMALIES_SQL),
 ]
 
 
