@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage import layout
-from stowage.operators import integrity, observations
+from stowage.operators import bundles, integrity, observations
 from stowage.operators.copy_differences import copy_differences
 from stowage.operators.hash_tree import compare_trees, tree_nodes
 from stowage.session import read_table, run_dir
@@ -172,6 +172,29 @@ def station_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return observations.station_years(observations.file_lines(files))
 
 
+def archive_bundle(
+    spark: SparkSession, tables_dir: str, bundle_bytes: int = 20_000, out_dir: str | None = None
+) -> DataFrame:
+    """Pack the primary copy's files into bundles by year, and check every file as read back.
+
+    Bundles go to ``bundles`` in a new version under ``out_dir``, beside the ``index`` by which
+    each file is found. For a real archive choose some hundred million ``bundle_bytes``.
+    """
+    out = next_version(spark, out_dir or run_dir(spark, "archive_bundle"))
+    files = copy_files(_files(spark, tables_dir), layout.PRIMARY_ROOT).select("year", F.col("key").alias("name"), "raw")
+    sizes = files.select("year", "name", F.length("raw").cast("bigint").alias("bytes"))
+    bundles.plan_bundles(sizes, bundle_bytes).write.parquet(f"{out}/plan")
+    plan = spark.read.parquet(f"{out}/plan")
+    bundles.write_bundles(files, plan, f"{out}/bundles").write.parquet(f"{out}/written")
+    bundles.read_back(plan, f"{out}/bundles").write.parquet(f"{out}/index")
+    index = spark.read.parquet(f"{out}/index")
+    packed = files.select("year", "name", F.md5("raw").alias("packed"))
+    if not index.join(packed, ["year", "name"]).where("md5sum != packed").isEmpty():
+        raise OSError(f"some files do not read back from {out}/bundles as they were packed")
+    commit_version(spark, out)
+    return index
+
+
 def climate_anomalies(
     spark: SparkSession, tables_dir: str, first_year: int = layout.FIRST_YEAR, last_year: int = layout.LAST_YEAR
 ) -> DataFrame:

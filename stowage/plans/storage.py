@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage import layout
-from stowage.operators import integrity, range_copy, sync
+from stowage.operators import integrity, range_copy, repair, sync
 from stowage.operators.folders import folder_usage
-from stowage.operators.stored_digests import refresh_digests
+from stowage.operators.stored_digests import hash_files, refresh_digests
 from stowage.operators.warc import field_map
 from stowage.plans.archive import write_reconciliation
 from stowage.sinks import commit_version, next_version
@@ -126,3 +126,18 @@ def archive_sync(spark: SparkSession, source_root: str, store_root: str, out_dir
     sync.apply_sync(spark.read.parquet(f"{out}/plan"), source_root, store_root).write.parquet(f"{out}/outcomes")
     commit_version(spark, out)
     return spark.read.parquet(f"{out}/outcomes")
+
+
+def archive_repair(spark: SparkSession, log: DataFrame, copies: Mapping[str, str], out_dir: str) -> DataFrame:
+    """Restore the damaged and missing files of both stored copies from whichever place has them whole.
+
+    ``copies`` maps ``primary``, ``replica`` and ``source`` to their folders. A file is whole if it has the
+    MD5 that the transfer ledger ``log`` last recorded for it. The plan is written before any
+    file is touched, so it tells what was found.
+    """
+    out = next_version(spark, out_dir)
+    digests = hash_files(list_tree(spark, list(copies.values())))
+    repair.plan_repair(repair.recorded_checksums(log), digests, copies, ("primary", "replica")).write.parquet(f"{out}/plan")
+    repair.restore(spark.read.parquet(f"{out}/plan"), copies).write.parquet(f"{out}/outcomes")
+    commit_version(spark, out)
+    return spark.read.parquet(f"{out}/outcomes")

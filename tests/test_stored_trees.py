@@ -119,3 +119,41 @@ def test_numbers_in_a_large_group(spark):
     large = sorted((r.number, r.key) for r in found if r.content == "x")
     assert [n for n, _ in large] == list(range(1, len(large) + 1)) and [k for _, k in large] == sorted(k for _, k in large)
     assert all(r.number == 1 for r in found if r.content != "x")
+
+
+def test_repair_restores_files_and_a_second_run_none(spark, scratch):
+    import datetime as dt
+
+    # Made-up copies: one file damaged in the primary, one missing there, one whole nowhere.
+    copies = {name: f"{scratch}/{name}" for name in ("primary", "replica", "source")}
+    _write(copies["primary"], {"1995/a": b"bad", "1995/c": b"bad too", "1995/unrecorded": b"x"})
+    _write(copies["replica"], {"1995/a": b"good", "1995/b": b"older"})
+    _write(copies["source"], {"1995/b": b""})
+    md5 = lambda data: hashlib.md5(data).hexdigest()
+    rows = [("a", 1, b"good"), ("b", 1, b"older"), ("b", 2, b""), ("c", 1, b"lost")]
+    log = spark.createDataFrame([(1995, n, dt.datetime(2017, 1, day), md5(data)) for n, day, data in rows], "year int, name string, logged_at timestamp, md5sum string")
+    run = lambda: {(r.copy, r.name): (r.state, r.restored_from) for r in storage.archive_repair(spark, log, copies, f"{scratch}/out").collect()}
+    assert run() == {
+        ("primary", "a"): ("damaged", "replica"), ("replica", "a"): ("intact", None), ("primary", "b"): ("missing", "source"),
+        ("replica", "b"): ("damaged", "source"), ("primary", "c"): ("damaged", None), ("replica", "c"): ("missing", None),
+    }
+    assert _read(copies["primary"]) == {"1995/a": b"good", "1995/b": b"", "1995/c": b"bad too", "1995/unrecorded": b"x"}
+    assert {k: v for k, v in run().items() if v[1]} == {}
+
+
+def test_bundles_of_the_archive(spark, medium, scratch):
+    from stowage import layout
+    from stowage.plans import archive
+    from stowage.sources.archive import copy_files
+
+    files = copy_files(spark.read.parquet(f"{medium}/archive_files.parquet"), layout.PRIMARY_ROOT).collect()
+    plain, totals, slots, sizes = {}, Counter(), {}, Counter()
+    for r in sorted(files, key=lambda r: (r.year, r.key.encode())):
+        numbers = slots.setdefault(r.year, {})
+        bundle = numbers.setdefault(totals[r.year] // 3000, len(numbers))
+        plain[r.year, r.key] = (bundle, sizes[r.year, bundle], len(r.raw), hashlib.md5(r.raw).hexdigest())
+        totals[r.year] += len(r.raw)
+        sizes[r.year, bundle] += len(r.raw)
+    found = archive.archive_bundle(spark, medium, 3000, scratch).collect()
+    assert {(r.year, r.name): (r.bundle, r.byte_offset, r.bytes, r.md5sum) for r in found} == plain
+    assert max(len(x) for x in slots.values()) > 1
