@@ -8,14 +8,16 @@ and differences that decide what to fetch, re-fetch or clean up.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage import layout
 from stowage.operators import inventory as inv
 from stowage.operators import listing_history
-from stowage.session import read_table, run_dir
-from stowage.sinks import CSV_OPTIONS, commit_version, next_version, read_index_csv, write_index_csv
+from stowage.session import read_table, run_dir, shared_dir
+from stowage.sinks import commit_version, next_version, read_index_csv, read_manifests, write_index_csv
 from stowage.sinks.files import hadoop_fs
 from stowage.sources import index_csv
 from stowage.sources.listing import scan_inventory as _scan_inventory
@@ -230,8 +232,7 @@ def store_index_upsert(spark: SparkSession, tables_dir: str, index_root: str | N
     merged = inv.upsert_index(old, new)
     merged.write.parquet(f"{root}/changes")
     changes = spark.read.parquet(f"{root}/changes")
-    rewritten = changes.where(F.col("change") != "deleted").select("year", "bytes", "path").repartition(1)
-    rewritten.write.options(header="true", **CSV_OPTIONS).csv(f"{root}/index")
+    write_index_csv(changes.where(F.col("change") != "deleted"), f"{root}/index", single_file=False)
     commit_version(spark, root)
     return changes
 
@@ -239,31 +240,34 @@ def store_index_upsert(spark: SparkSession, tables_dir: str, index_root: str | N
 def retry_missing_files(spark: SparkSession, tables_dir: str, manifest_root: str | None = None) -> DataFrame:
     """Publish the files missing from the store as one new retry chunk.
 
-    The chunk number follows the highest manifest in the listing; the new
-    manifest is written as JSON with real sizes and integer years under
-    ``manifest_root/chunk_id={n}``, and an existing number is never reused.
+    The chunk number follows the highest manifest in the listing and under
+    ``manifest_root``; the new manifest is written as JSON with real sizes and integer
+    years under ``manifests/chunk_id={n}`` there. If the last retry chunk lists the very
+    files that are missing now, it stands and no other is published, so running the job
+    again is safe. All runs of an application share the default folder of their tables.
     """
-    root = manifest_root or run_dir(spark, "retry_missing_files")
+    root = manifest_root or f"{shared_dir(spark)}/retry_missing_files/{uuid.uuid5(uuid.NAMESPACE_URL, tables_dir).hex}"
     lines = _t(spark, tables_dir, "index_lines")
     source = index_csv.index_entries(lines, layout.SOURCE_INDEX_PREFIX)
     store = index_csv.index_rows(lines, layout.STORE_INDEX_PREFIX)
     missing = inv.missing_files(source, store)
-    nxt = inv.last_chunk_number(_t(spark, tables_dir, "object_listing")).select("next_chunk")
-    chunk = nxt.scalar()
-    retry = missing.select(
-        chunk.alias("chunk_id"), "year", F.col("path").alias("name"), F.col("bytes").alias("size")
-    )
     plan_dir = next_version(spark, f"{root}/plans")
-    retry.write.parquet(plan_dir)
+    missing.select("year", F.col("path").alias("name"), F.col("bytes").alias("size")).write.parquet(plan_dir)
     planned = spark.read.parquet(plan_dir)
-    numbers = [r.chunk_id for r in planned.select("chunk_id").distinct().collect()]
-    fs, _ = hadoop_fs(spark, root)
-    jvm = spark.sparkContext._jvm
-    for n in numbers:
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/manifests/chunk_id={n}")):
-            raise FileExistsError(f"manifest {n} already exists under {root}/manifests")
-    planned.write.mode("append").partitionBy("chunk_id").json(f"{root}/manifests")
-    return planned
+    number = inv.last_chunk_number(_t(spark, tables_dir, "object_listing")).first().next_chunk
+    manifests = f"{root}/manifests"
+    fs, folder = hadoop_fs(spark, manifests)
+    if fs.exists(folder):
+        published = read_manifests(spark, manifests)
+        last = published.agg(F.max("chunk_id")).first()[0]
+        if last is not None:
+            chunk = published.where(F.col("chunk_id") == last).select("year", "name", "size")
+            if chunk.exceptAll(planned).isEmpty() and planned.exceptAll(chunk).isEmpty():
+                return planned.select(F.lit(last).cast("bigint").alias("chunk_id"), "year", "name", "size")
+            number = max(number, last + 1)
+    retry = planned.select(F.lit(number).cast("bigint").alias("chunk_id"), "year", "name", "size")
+    retry.write.mode("append").partitionBy("chunk_id").json(manifests)
+    return retry
 
 
 # Oracle SQL (DuckDB) stating what the jobs above return, used as tests.

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stowage.plans import inventory as jobs
+from stowage.sinks import read_manifests
 from tests.oracle import assert_same, duckdb_rows
 
 CASES = [
@@ -173,8 +174,14 @@ def test_upsert_and_retry(spark, medium, scratch):
     assert retry.count() == jobs.missing_files(spark, medium).count()
     nxt = jobs.last_chunk_number(spark, medium).first().next_chunk
     assert {r.chunk_id for r in retry.collect()} <= {nxt}
-    with pytest.raises(FileExistsError):
-        jobs.retry_missing_files(spark, medium, manifest_root=f"{scratch}/retry")
+    # the same missing files are not published twice, others get a number of their own
+    again = jobs.retry_missing_files(spark, medium, manifest_root=f"{scratch}/retry")
+    assert sorted(again.collect()) == sorted(retry.collect())
+    other = jobs.retry_missing_files(spark, medium.replace("sf0.01", "sf0.1"), manifest_root=f"{scratch}/retry")
+    numbers = {r.chunk_id for r in other.collect()}
+    assert len(numbers) == 1 and min(numbers) > nxt
+    published = {r.chunk_id: r["count"] for r in read_manifests(spark, f"{scratch}/retry/manifests").groupBy("chunk_id").count().collect()}
+    assert published == {nxt: retry.count(), min(numbers): other.count()}
 
 
 def _csv_fields(text):
