@@ -150,9 +150,12 @@ def extract_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def warc_records(warc_files: DataFrame) -> DataFrame:
-    """Frame, parse and type the records of ``path, content`` WARC rows."""
-    return extract_records(parse_records(frame_warc(warc_files)))
+def warc_records(warc_files: DataFrame, payloads: bool = True) -> DataFrame:
+    """Frame, parse and type the records of ``path, content`` WARC rows.
+
+    Without ``payloads`` those of HTTP messages are empty.
+    """
+    return extract_records(parse_records(frame_warc(warc_files, payloads)))
 
 
 def url_index(parsed: DataFrame) -> DataFrame:

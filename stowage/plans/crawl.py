@@ -21,8 +21,8 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "warc_files")
 
 
-def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return warc.warc_records(_files(spark, tables_dir))
+def _records(spark: SparkSession, tables_dir: str, payloads: bool = True) -> DataFrame:
+    return warc.warc_records(_files(spark, tables_dir), payloads)
 
 
 def scan_warc_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def scan_warc_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recrawl_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every address whose fetch failed or broke off, in a timetable that keeps each host's crawl delay."""
-    return recrawl.recrawl_schedule(warc.parse_records(frame_warc(_files(spark, tables_dir))))
+    return recrawl.recrawl_schedule(warc.parse_records(frame_warc(_files(spark, tables_dir), payloads=False)))
 
 
 def warc_record_extract(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,19 +73,17 @@ def crawl_url_index(spark: SparkSession, tables_dir: str, out_dir: str | None =
     The index is written in order of URI and time, so a lookup of one URI reads
     few row groups, and the capture itself is one range of bytes in its file.
     """
-    from stowage.sources.warc import frame_warc
-
     out = next_version(spark, out_dir or run_dir(spark, "crawl_url_index"))
-    index = warc.url_index(warc.parse_records(frame_warc(_files(spark, tables_dir))))
-    index.orderBy("uri", "fetched_at").write.parquet(f"{out}/index")
+    index = warc.url_index(warc.parse_records(frame_warc(_files(spark, tables_dir), payloads=False)))
+    # Sorting samples its input first, which would frame all files twice.
+    index.write.parquet(f"{out}/unsorted")
+    spark.read.schema(index.schema).parquet(f"{out}/unsorted").orderBy("uri", "fetched_at").write.parquet(f"{out}/index")
     commit_version(spark, out)
     return spark.read.schema(index.schema).parquet(f"{out}/index")
 
 
 def warc_field_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header and body fields of each record as name-value pairs."""
-    from stowage.sources.warc import frame_warc
-
     return warc.field_pairs(warc.parse_records(frame_warc(_files(spark, tables_dir))))
 
 
@@ -101,22 +99,22 @@ def warc_digest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def response_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses and distinct hosts per HTTP status code."""
-    return warc.status_counts(_records(spark, tables_dir))
+    return warc.status_counts(_records(spark, tables_dir, payloads=False))
 
 
 def crawl_host_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host: successes, redirects, client errors and server errors."""
-    return warc.host_status(_records(spark, tables_dir))
+    return warc.host_status(_records(spark, tables_dir, payloads=False))
 
 
 def redirect_chain_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final destination of every redirecting crawled URI."""
-    return redirects.resolve_chains(warc.latest_responses(_records(spark, tables_dir)))
+    return redirects.resolve_chains(warc.latest_responses(_records(spark, tables_dir, payloads=False)))
 
 
 def fetch_time_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and largest fetch time per host."""
-    return warc.fetch_times(_records(spark, tables_dir))
+    return warc.fetch_times(_records(spark, tables_dir, payloads=False))
 
 
 def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,34 +125,34 @@ def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def warc_file_structure_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: records by type, first type, truncation and date span."""
     files = _files(spark, tables_dir)
-    return warc.file_structure(files, warc.warc_records(files))
+    return warc.file_structure(files, warc.warc_records(files, payloads=False))
 
 
 def crawl_segment_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per crawl segment: files, truncated files and responses by status class."""
-    return warc.segment_status(_records(spark, tables_dir))
+    return warc.segment_status(_records(spark, tables_dir, payloads=False))
 
 
 def unanswered_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request records that no response in the same file answers."""
-    return warc.unanswered_requests(_records(spark, tables_dir))
+    return warc.unanswered_requests(_records(spark, tables_dir, payloads=False))
 
 
 def warcinfo_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each file's warcinfo record: file name, crawler host, software, crawl, operator."""
-    return warc.warcinfo_catalog(_records(spark, tables_dir))
+    return warc.warcinfo_catalog(_records(spark, tables_dir, payloads=False))
 
 
 def approx_distinct_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct response hosts per crawl segment."""
-    return warc.approx_distinct_hosts(_records(spark, tables_dir))
+    return warc.approx_distinct_hosts(_records(spark, tables_dir, payloads=False))
 
 
 def approx_distinct_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct fetched URIs."""
-    return warc.approx_distinct_urls(_records(spark, tables_dir))
+    return warc.approx_distinct_urls(_records(spark, tables_dir, payloads=False))
 
 
 def approx_heavy_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hosts with at least 5% of the responses."""
-    return warc.heavy_hosts(_records(spark, tables_dir))
+    return warc.heavy_hosts(_records(spark, tables_dir, payloads=False))

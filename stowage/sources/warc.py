@@ -121,33 +121,49 @@ def after_empty_line(block: bytes) -> int | None:
     return lf + 2 if lf >= 0 else crlf + 3 if crlf >= 0 else None
 
 
-def _frame_batches(batches):
+_CONTENT_TYPE = re.compile(rb"^[ \t\r\f\v]*Content-Type[ \t\r\f\v]*:[ \t\r\f\v]*(.*)$", re.MULTILINE)
+
+
+def _is_http(header: bytes) -> bool:
+    types = _CONTENT_TYPE.findall(header)
+    return bool(types) and types[-1].lower().startswith(b"application/http")
+
+
+def _frame_batches(payloads: bool):
     names = _ARROW_SCHEMA.names
-    for batch in batches:
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            if content is None:
-                continue
-            rows, held = [], 0
-            for no, record in enumerate(frame_records(content), start=1):
-                header, block, *rest = record
-                rows.append((path, no, header, block, *rest, after_empty_line(block)))
-                held += len(header) + len(block)
-                if held > BATCH_BYTES:
+
+    def run(batches):
+        for batch in batches:
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+                if content is None:
+                    continue
+                rows, held = [], 0
+                for no, record in enumerate(frame_records(content), start=1):
+                    header, block, *rest = record
+                    start = after_empty_line(block)
+                    if not payloads and start is not None and _is_http(header):
+                        block = block[:start]
+                    rows.append((path, no, header, block, *rest, start))
+                    held += len(header) + len(block)
+                    if held > BATCH_BYTES:
+                        yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows))), schema=_ARROW_SCHEMA)
+                        rows, held = [], 0
+                if rows:
                     yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows))), schema=_ARROW_SCHEMA)
-                    rows, held = [], 0
-            if rows:
-                yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows))), schema=_ARROW_SCHEMA)
+
+    return run
 
 
-def frame_warc(warc_files: DataFrame) -> DataFrame:
+def frame_warc(warc_files: DataFrame, payloads: bool = True) -> DataFrame:
     """Raw records of ``path, content`` WARC rows.
 
     The columns are those of :data:`FRAMED_SCHEMA`, with ``header`` and ``block`` as
     strings of the same bytes and ``after_empty_line`` the block's offset after its
-    first empty line, null without one.
+    first empty line, null without one. Without ``payloads`` the blocks of HTTP messages end
+    with their headers, so reports that need no more leave the pages where they were read.
     """
     content = F.col("content").cast("binary").alias("content")
-    framed = warc_files.select("path", content).mapInArrow(_frame_batches, FRAMED_SCHEMA)
+    framed = warc_files.select("path", content).mapInArrow(_frame_batches(payloads), FRAMED_SCHEMA)
     return framed.withColumns({name: F.col(name).cast("string") for name in ("header", "block")})
 
 
