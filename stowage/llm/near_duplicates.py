@@ -14,7 +14,7 @@ all. Texts that differ from their leader meet again under a new leader. That joi
 large groups in little work. What is left are buckets of texts that share much, such as a
 long passage, but are mostly no near copies. Only their texts get a second signature of
 512 samples, which tells a similarity of 0.7 from 0.8. With it every remaining pair of a
-bucket is compared, and in full if the two agree enough.
+bucket is compared, and in full if the two agree enough and no other pair has joined them.
 
 A null or empty text has no words; such documents form one group. A text of
 fewer than five words is one shingle. Repeated rows are copies of one text. An
@@ -50,6 +50,8 @@ LEADERS = 3
 LONG_SAMPLES, LONG_SLACK = 512, 0.05
 #: Texts of a bucket that one task compares with as many others.
 BLOCK_TEXTS = 5_000
+#: Words of such a block, which a task holds: 80 MB.
+BLOCK_WORDS = 20_000_000
 #: Document frequencies are counted in this many hashed buckets: 4 MB at any corpus size.
 #: Unrelated shingles add about one document in 2,000 to a bucket's share.
 FREQUENCY_BUCKETS = 1 << 20
@@ -182,27 +184,31 @@ def signatures(texts: DataFrame, weights: np.ndarray, count: int = _SAMPLES, see
     return texts.select("_row", "words").mapInArrow(run, "_row long, samples array<int>")
 
 
+def _similar(left: pa.ListArray, right: pa.ListArray, weights: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether the weighted Jaccard similarity of each of up to 4,096 pairs of word lists is high enough."""
+
+    def weighed(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        document, shingle, count = _shingles(words)
+        weight = count * weights[(shingle % np.uint64(FREQUENCY_BUCKETS)).astype("i8")].astype("f8")
+        return (document.astype("u8") << np.uint64(52)) | shingle, weight
+
+    n = len(left)
+    (left, left_weight), (right, right_weight) = weighed(left), weighed(right)
+    _, at_left, at_right = np.intersect1d(left, right, assume_unique=True, return_indices=True)
+    document = (left >> np.uint64(52)).astype("i8")
+    shared = np.bincount(document[at_left], np.minimum(left_weight[at_left], right_weight[at_right]), minlength=n)
+    total = np.bincount(document, left_weight, minlength=n) + np.bincount(
+        (right >> np.uint64(52)).astype("i8"), right_weight, minlength=n
+    )
+    return shared >= similarity * (total - shared)
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
     """The ``pairs`` of rows ``a``, ``b`` whose weighted Jaccard similarity is high enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def weighed(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-            document, shingle, count = _shingles(words)
-            weight = count * weights[(shingle % np.uint64(FREQUENCY_BUCKETS)).astype("i8")].astype("f8")
-            return (document.astype("u8") << np.uint64(52)) | shingle, weight
-
         for batch in _slices(batches):
-            n = batch.num_rows
-            (left, left_weight), (right, right_weight) = (weighed(batch.column(c)) for c in ("words_a", "words_b"))
-            _, at_left, at_right = np.intersect1d(left, right, assume_unique=True, return_indices=True)
-            document = (left >> np.uint64(52)).astype("i8")
-            shared = np.bincount(
-                document[at_left], np.minimum(left_weight[at_left], right_weight[at_right]), minlength=n
-            )
-            total = np.bincount(document, left_weight, minlength=n) + np.bincount(
-                (right >> np.uint64(52)).astype("i8"), right_weight, minlength=n
-            )
-            found = pa.array(shared >= similarity * (total - shared))
+            found = pa.array(_similar(batch.column("words_a"), batch.column("words_b"), weights, similarity))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("a").filter(found), batch.column("b").filter(found)], ["a", "b"]
             )
@@ -212,26 +218,44 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, simil
     return pairs.join(left, "a").join(right, "b").mapInArrow(run, "a long, b long")
 
 
-def _agreeing(left: list[np.ndarray], right: list[np.ndarray], share: float) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows from different groups that agree on a ``share`` of samples; each side is rows, groups and samples."""
-    (a, group_a, samples_a), (b, group_b, samples_b) = left, right
-    columns = np.ascontiguousarray(samples_b.T)
-    for low in range(0, len(a), 256):
-        some = slice(low, low + 256)
-        agreed = np.zeros((len(a[some]), len(b)), "u2")
-        for own, other in zip(samples_a[some].T, columns):
-            agreed += own[:, None] == other
-        x, y = np.nonzero((agreed >= int(share * len(columns))) & (group_a[some, None] != group_b))
-        x, y = a[some][x], b[y]
-        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
-
+def _joining_pairs(cell: pa.Table, weights: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
+    """Similar pairs of rows from the two blocks of ``cell``, each of which joins two groups.
 
-def remaining_pairs(
+    Pairs that agree on enough samples are compared in full, the likeliest first. Once a
+    pair has joined two groups, their other pairs tell nothing new and are passed over.
+    """
+    block, row = cell["block"].to_numpy(), cell["_row"].to_numpy()
+    _, group = np.unique(cell["root"].to_numpy(), return_inverse=True)
+    words = cell["words"].combine_chunks()
+    drawn = cell["samples"].combine_chunks().flatten().to_numpy().reshape(-1, LONG_SAMPLES)
+    left, right = (np.flatnonzero(block == b) for b in (block.min(), block.max()))
+    columns = np.ascontiguousarray(drawn[right].T)
+    for low in range(0, len(left), 256):
+        some = left[low : low + 256]
+        agreed = np.zeros((len(some), len(right)), "u2")
+        for own, other in zip(drawn[some].T, columns):
+            agreed += own[:, None] == other
+        x, y = np.nonzero((agreed >= int((similarity - LONG_SLACK) * LONG_SAMPLES)) & (group[some, None] != group[right]))
+        order = np.argsort(-agreed[x, y].astype("i4"), kind="stable")
+        x, y = some[x[order]], right[y[order]]
+        while len(x):
+            found = _similar(words.take(pa.array(x[:500])), words.take(pa.array(y[:500])), weights, similarity)
+            for a, b in zip(x[:500][found], y[:500][found]):
+                if group[a] != group[b]:
+                    group[group == group[b]] = group[a]
+                    yield min(row[a], row[b]), max(row[a], row[b])
+            x, y = x[500:], y[500:]
+            apart = group[x] != group[y]
+            x, y = x[apart], y[apart]
+
+
+def remaining_links(
     members: DataFrame, texts: DataFrame, weights: np.ndarray, links: DataFrame, similarity: float
 ) -> DataFrame:
-    """Likely pairs ``a``, ``b`` of all texts that share a bucket and that ``links`` do not join yet.
+    """Links ``a``, ``b`` between all similar texts that share a bucket and that ``links`` do not join yet.
 
-    A bucket is dealt into blocks, and each two blocks meet in one cell.
+    A bucket is dealt into blocks, and each two blocks meet in one cell. A cell gives
+    fewer links than it has texts, however many of its pairs are similar.
     """
     roots = components(links).withColumnRenamed("node", "_row")
     members = stage(
@@ -243,32 +267,35 @@ def remaining_pairs(
         members.groupBy("bucket")
         .agg(F.count("*").alias("texts"), F.min("root").alias("least"), F.max("root").alias("most"))
         .where("texts > 2 and least != most")
-        .select("bucket", F.ceil(F.col("texts") / BLOCK_TEXTS).cast("int").alias("blocks")),
+        .select("bucket"),
         "open-buckets",
     )
+    members = stage(members.join(open_buckets, "bucket"), "open-members")
+    texts = stage(texts.join(members.select("_row").distinct(), "_row", "left_semi").select("_row", "words"), "open-texts")
+    size = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_WORDS)
+    blocks = (
+        members.join(texts.select("_row", F.size("words").alias("size")), "_row")
+        .groupBy("bucket")
+        .agg(F.ceil(size).cast("int").alias("blocks"))
+    )
     block = F.pmod(F.xxhash64("_row"), "blocks").cast("int")
     cells = (
-        members.join(open_buckets, "bucket")
+        members.join(stage(blocks, "bucket-blocks"), "bucket")
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "block", "_row", "root"
         )
     )
-    cells = stage(cells, "bucket-cells")
-    left = texts.join(cells.select("_row").distinct(), "_row", "left_semi")
     # The last byte of a sample is enough to compare it.
     last = F.transform("samples", lambda x: x.bitwiseAND(127).cast("tinyint"))
-    samples = stage(signatures(left, weights, LONG_SAMPLES, seed=11).select("_row", last.alias("samples")), "long-signatures")
-    cells = cells.join(samples, "_row").select("cell", "block", "_row", "root", "samples")
+    samples = stage(signatures(texts, weights, LONG_SAMPLES, seed=11).select("_row", last.alias("samples")), "long-signatures")
+    cells = cells.join(samples, "_row").join(texts, "_row").select("cell", "block", "_row", "root", "samples", "words")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pairs(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            cell = pa.Table.from_batches(parts)
-            block, row, root = (cell[c].to_numpy() for c in ("block", "_row", "root"))
-            drawn = cell["samples"].combine_chunks().flatten().to_numpy().reshape(-1, LONG_SAMPLES)
-            sides = [[x[block == b] for x in (row, root, drawn)] for b in np.unique(block)]
-            yield from _agreeing(sides[0], sides[-1], similarity - LONG_SLACK)
+        def joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+            found = np.array([*_joining_pairs(pa.Table.from_batches(parts), weights, similarity)], "i8").reshape(-1, 2)
+            return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
         held = []
         for batch in batches:
@@ -277,15 +304,15 @@ def remaining_pairs(
             low = 0
             for high in ends:
                 if held and held[-1].column("cell")[0].as_py() != cell[low]:
-                    yield from pairs(held)
+                    yield joined(held)
                     held = []
                 held.append(batch.slice(low, high - low))
                 low = high
         if held:
-            yield from pairs(held)
+            yield joined(held)
 
     sorted_cells = cells.repartition("cell").sortWithinPartitions("cell")
-    return sorted_cells.mapInArrow(compare, "a long, b long").where("a != b").distinct()
+    return sorted_cells.mapInArrow(compare, "a long, b long").distinct()
 
 
 def similar_links(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -333,8 +360,7 @@ def similar_links(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
             met.join(found, ["a", "b"], "left_anti").select("bucket", F.col("a").alias("_row"), "company"),
             "bucket-members",
         )
-    rest = stage(remaining_pairs(everyone, texts, weights, links, similarity), "remaining-pairs")
-    return links.union(stage(similar_pairs(rest, texts, weights, similarity), "similar-pairs"))
+    return links.union(stage(remaining_links(everyone, texts, weights, links, similarity), "remaining-links"))
 
 
 def group(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

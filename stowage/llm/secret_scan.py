@@ -29,23 +29,30 @@ from stowage.session import read_table
 
 #: Private key blocks, keys that begin as a service's keys do, and JSON web tokens.
 KNOWN_FORM = (
-    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?s:.*?)-----END [A-Z ]*PRIVATE KEY-----|[^-]*+)"
+    r"(?=[-Aegrsx])(?:-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?s:.*?)-----END [A-Z ]*PRIVATE KEY-----|[^-]*+)"
     r"|(?<![A-Za-z0-9_+/-])(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[opsur]_[A-Za-z0-9]{36,}+|github_pat_\w{22,}+|glpat-[\w-]{20,}+"
-    r"|xox[abeprs]-[\w-]{10,}+|AIza[\w-]{35}|[sr]k_live_[A-Za-z0-9]{16,}+|eyJ[\w-]{8,}+(?:\.[\w-]++){1,4})(?![A-Za-z0-9_+/-])"
+    r"|xox[abeprs]-[\w-]{10,}+|AIza[\w-]{35}|[sr]k_live_[A-Za-z0-9]{16,}+|eyJ[\w-]{8,}+(?:\.[\w-]++){1,4})(?![A-Za-z0-9_+/-]))"
 )
-_ASSIGNED = (
-    r"(?<=[:=]\s{0,2}%s)(?<=(?i:password|passwd|passphrase|pwd|secret|token|credential|api.?key|access.?key|private.?key)"
-    r"\w{0,12}[\"']?\s{0,2}[:=]\s{0,2}%s)"
+_NAMED = (
+    r"(?i:password|passwd|passphrase|pwd|secret|token|credential|api.?key|access.?key|private.?key)"
+    r"\w{0,12}[\"']?\s{0,2}[:=]"
 )
+# The single character before the value is tested first, as that rules out most places at once.
+_ASSIGNED = r"(?<=%s)(?<=[:=]\s{0,2}%s)(?<=" + _NAMED + r"\s{0,2}%s)"
 CANDIDATE = "|".join(
     [
         KNOWN_FORM,
-        _ASSIGNED % ('"', '"') + r'[^"\r\n]++(?=")',
-        _ASSIGNED % ("'", "'") + r"[^'\r\n]++(?=')",
-        _ASSIGNED % ("", "") + r"[^\s\"']++",
+        _ASSIGNED % ('"', '"', '"') + r'[^"\r\n]++(?=")',
+        _ASSIGNED % ("'", "'", "'") + r"[^'\r\n]++(?=')",
+        _ASSIGNED % (r"[:=\s]", "", "") + r"[^\s\"']++",
         r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+(?:\.[A-Za-z0-9_+/-]{12,}+)*+={0,2}",
     ]
 )
+#: Found in every text that holds a candidate, and quick to look for: it starts at characters that prose has few of.
+TRACE = (
+    r"[-AJ_:=0-9](?:(?<=-)(?=----BEGIN )|(?<=A)(?=KIA|SIA|Iza)|(?<=eyJ|gh[opsur]_|github_pat_|[sr]k_live_|glpat-|xox[abeprs]-)"
+    r"|(?<=[:=])(?<=" + _NAMED + r")|(?<=[0-9])(?:(?<=[A-Za-z0-9_+/-]{6}[0-9])|(?=[A-Za-z0-9_+/-]{6})))"
+)
 #: Secrets of this length are replaced wherever they stand in a text, shorter ones only where they were found.
 DISTINCTIVE = 12
 #: Characters beside a candidate in which its neighbouring words are sought.
@@ -71,11 +78,16 @@ def common_words(docs: DataFrame, words: int = DICTIONARY_WORDS) -> list[str]:
     return [x.word for x in counted.orderBy(F.desc("count"), "word").limit(words).collect()]
 
 
+def has_candidate() -> Column:
+    """Whether ``text`` holds a candidate; false for null."""
+    return F.coalesce(F.col("text").rlike(TRACE) & F.col("text").rlike(CANDIDATE), F.lit(False))
+
+
 def find_candidates(docs: DataFrame) -> DataFrame:
     """One row per candidate: ``_row, doc_id, path, nth, value, before, after``."""
     matches = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
     return (
-        docs.where(F.col("text").rlike(CANDIDATE))
+        docs.where(has_candidate())
         .select("_row", "doc_id", "path", matches.alias("values"), F.split("text", CANDIDATE).alias("gaps"))
         .select(
             "_row",
@@ -201,8 +213,7 @@ def scan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced; no row is dropped."""
     suspect, secrets = free_name(docs, "_suspect"), free_name(docs, "_secrets")
-    has_candidate = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
-    numbered, row = number_rows(docs.withColumn(suspect, has_candidate), "numbered-documents")
+    numbered, row = number_rows(docs.withColumn(suspect, has_candidate()), "numbered-documents")
     found = scan(numbered.select(F.col(row).alias("_row"), "doc_id", F.col("source").alias("path"), "text"))
     values = found.where("secret").groupBy(F.col("_row").alias(row)).agg(F.collect_set(F.struct("nth", "value")).alias(secrets))
     places = F.col(secrets)["nth"]
