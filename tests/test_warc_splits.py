@@ -4,11 +4,13 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 import zlib
 
+import pyarrow as pa
 import pytest
 
-from stowage.sources import warc_splits
+from stowage.sources import warc, warc_splits
 from stowage.sources.warc import frame_records
 
 
@@ -65,3 +67,15 @@ def test_damaged_and_plain_files(spark, scratch, members):
     count = lambda name, whole: sum(r.path == name and r.complete == whole for r in rows)
     assert count("cut", True) == 39 and count("plain", True) == 5 and count("empty", True) == 0
     assert count("bad", True) in (20, 21) and not any(r.path == "bad" and r.record_no > 21 for r in rows)
+
+
+def test_framing_copies_one_file_of_a_batch_at_a_time():
+    # Crawl files made up for this test: 200 of 100 kB.
+    content = b"WARC/1.0\r\nContent-Length: 100000\r\n\r\n" + b"x" * 100_000 + b"\r\n\r\n"
+    batch = pa.RecordBatch.from_pydict({"path": [f"f{i}" for i in range(200)], "content": [content] * 200})
+    tracemalloc.start()
+    records = sum(framed.num_rows for framed in warc._frame_batches(True)([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert records == 200
+    assert peak < 2_000_000
