@@ -12,7 +12,8 @@ from ``LEAST_COUNT`` occurrences on, however large the corpus, so the tree grows
 with it. Runs are counted from short to long, as a frequent run only holds
 frequent shorter ones. The tree is a table: each of its words, runs and contexts
 adds its part to a text's score wherever it occurs. The commonest entries, at most
-``BROADCAST_ENTRIES``, are broadcast and all others are looked up in a join.
+``BROADCAST_ENTRIES``, are broadcast and all others are looked up in a join. Words too
+rare to begin a run are always looked up there, so that work grows with the corpus alone.
 
 Only ASCII capitals are folded and only ASCII white space separates words. A
 null text counts as empty and scores the end alone. Repeated rows count as often
@@ -49,8 +50,10 @@ LEAST_GAIN = 10.0
 #: Weight of the shorter context's distribution, in occurrences.
 SMOOTHING = 2.0
 BROADCAST_ENTRIES = 2_000_000
-#: Bits of a hash that a filter tells apart. A fuller filter lets more keys through to the joins and loses none.
-FILTER_BITS = 27
+#: Bits of a hash that choose a place in a filter. A fuller filter lets more keys through to the joins and loses none.
+FILTER_BITS = 28
+#: Bits of a run's hash that its first, compact count tells apart: those that choose its slice, and 32 more.
+SLICE_BITS = 10
 
 #: Stands for the end of a text among the words' hashes.
 END = 1
@@ -59,7 +62,11 @@ END = 1
 def word_hashes(text: Column) -> Column:
     """The 64-bit hashes of the words of ``text``, in order."""
     space = " \t\n\x0b\x0c\r"
-    folded = F.translate(F.btrim(F.coalesce(text, F.lit("")), F.lit(space)), string.ascii_uppercase, string.ascii_lowercase)
+    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(space))
+    # In a text of ASCII alone both fold the same letters, and the first is quicker.
+    folded = F.when(F.octet_length(trimmed) == F.length(trimmed), F.lower(trimmed)).otherwise(
+        F.translate(trimmed, string.ascii_uppercase, string.ascii_lowercase)
+    )
     words = F.transform(F.split(folded, r"[\x20\x09-\x0D]+"), lambda w: F.xxhash64(w))
     return F.when(folded == "", F.array().cast("array<long>")).otherwise(words)
 
@@ -110,18 +117,35 @@ def _runs(words: pa.ListArray, longest: int) -> tuple[np.ndarray, np.ndarray, li
     return document, position, runs
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """For each of ``wanted`` its index in the sorted ``keys``, or -1."""
+def _index(keys: np.ndarray) -> tuple[np.ndarray, int]:
+    """Where the keys with each value of their first bits begin in the sorted ``keys``, and how many bits follow those."""
+    shift = 64 - max(len(keys).bit_length(), 1)
+    return np.searchsorted(keys, np.arange(1 << (64 - shift), dtype="u8") << np.uint64(shift)), shift
+
+
+def _find(keys: np.ndarray, index: tuple[np.ndarray, int], wanted: np.ndarray) -> np.ndarray:
+    """For each of ``wanted`` its place in the sorted ``keys``, or -1; ``index`` is that of ``keys``."""
     if not len(keys):
         return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
+    starts, shift = index
+    wanted, last = wanted.view("u8"), len(keys) - 1
+    at = np.minimum(starts[wanted >> np.uint64(shift)], last)
+    held = keys[at]
+    behind = np.flatnonzero((held < wanted) & (at < last))
+    while len(behind):
+        at[behind] += 1
+        held[behind] = keys[at[behind]]
+        behind = behind[(held[behind] < wanted[behind]) & (at[behind] < last)]
+    return np.where(held == wanted, at, -1)
 
 
 def hash_filter(keys: DataFrame) -> np.ndarray:
-    """A bit map of the first ``FILTER_BITS`` bits of each ``hash`` in ``keys``."""
-    place = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
-    bits = keys.select(F.shiftright(place, 6).alias("at"), place.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
+    """A bit map with two bits for each ``hash`` in ``keys``, chosen by the first bits of the hash."""
+    mask = (1 << FILTER_BITS) - 1
+    first = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
+    second = F.shiftrightunsigned("hash", 32 - SLICE_BITS).bitwiseAND(F.lit(mask))
+    place = keys.select(F.explode(F.array(first, second)).alias("place"))
+    bits = place.select(F.shiftright("place", 6).alias("at"), F.col("place").bitwiseAND(F.lit(63)).cast("int").alias("bit"))
     found = bits.groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
     out = np.zeros(1 << (FILTER_BITS - 6), "i8")
     out[found["at"].to_numpy()] = found["bits"].to_numpy()
@@ -130,8 +154,15 @@ def hash_filter(keys: DataFrame) -> np.ndarray:
 
 def _passes(held: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each of ``keys`` may be among those of the filter ``held``."""
-    place = keys.view("u8") >> np.uint64(64 - FILTER_BITS)
-    return (held[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+    keys = keys.view("u8")
+
+    def has(place: np.ndarray) -> np.ndarray:
+        return (held[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+
+    passes = has(keys >> np.uint64(64 - FILTER_BITS))
+    some = np.flatnonzero(passes)
+    passes[some] = has((keys[some] >> np.uint64(32 - SLICE_BITS)) & np.uint64((1 << FILTER_BITS) - 1))
+    return passes
 
 
 def count_words(hashed: DataFrame) -> DataFrame:
@@ -153,13 +184,42 @@ def count_runs(hashed: DataFrame, length: int, known: DataFrame, least: int) ->
     """
     held = hash_filter(known)
 
+    def ends(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where runs that may be frequent end, the hashes of all runs one token shorter, and those of the runs."""
+        _, position, runs = _runs(block.column("words"), length - 1)
+        inner = runs[-1]
+        passes = _passes(held, inner)
+        at = np.flatnonzero(passes & np.roll(passes, 1) & (position >= length - 1))
+        return at, inner, _join_runs(inner[at - 1], inner[at])
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, BLOCK_TOKENS):
+            runs, n = np.unique(ends(block)[2].view("u8"), return_counts=True)
+            # More occurrences than it takes to be frequent need not be told.
+            runs = np.repeat(runs, np.minimum(n, least))
+            bounds = np.searchsorted(runs >> np.uint64(64 - SLICE_BITS), np.arange((1 << SLICE_BITS) + 1))
+            short = ((runs >> np.uint64(32 - SLICE_BITS)) & np.uint64(0xFFFFFFFF)).astype("u4")
+            slices = np.flatnonzero(np.diff(bounds))
+            parts = [short[bounds[i] : bounds[i + 1]].tobytes() for i in slices]
+            yield pa.RecordBatch.from_arrays([pa.array(slices, pa.int64()), pa.array(parts, pa.binary())], ["slice", "runs"])
+
+    def frequent(table: pa.Table) -> pa.Table:
+        short = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), "u4") for x in table["runs"]]))
+        later = short[least - 1 :]
+        often = np.unique(later[later == short[: len(later)]]).astype("u8")
+        first = np.uint64(table["slice"][0].as_py() << (64 - SLICE_BITS))
+        return pa.table({"hash": pa.array((first | (often << np.uint64(32 - SLICE_BITS))).view("i8"))})
+
+    # A first count takes four bytes for each run; only runs that it finds frequent are then counted with their parts.
+    short = hashed.select("words").mapInArrow(shorten, "slice long, runs binary")
+    likely = hash_filter(stage(short.groupBy("slice").applyInArrow(frequent, "hash long"), "likely-runs"))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, BLOCK_TOKENS):
-            _, position, runs = _runs(block.column("words"), length - 1)
-            inner = runs[-1]
-            passes = _passes(held, inner)
-            at = np.flatnonzero(passes & np.roll(passes, 1) & (position >= length - 1))
-            _, first, n = np.unique(_join_runs(inner[at - 1], inner[at]), return_index=True, return_counts=True)
+            at, inner, runs = ends(block)
+            passes = _passes(likely, runs)
+            at = at[passes]
+            _, first, n = np.unique(runs[passes], return_index=True, return_counts=True)
             at = at[first]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(inner[at - 1]), pa.array(inner[at]), pa.array(n)], ["context", "shorter", "n"]
@@ -275,12 +335,14 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
         F.coalesce(base - unknown_base, F.lit(0.0)).alias("base"),
         (F.col("adds") - F.when(F.col("c").isNotNull(), unknown_adds).otherwise(0.0)).alias("adds"),
     )
-    held, least = hash_filter(tree), common_count(tree)
+    held, least = hash_filter(tree.where("known = 0")), max(LEAST_COUNT, common_count(tree))
     common = tree.where(F.col("n") >= least).drop("n").toArrow()
-    order = np.argsort(common["hash"].to_numpy())
+    order = np.argsort(common["hash"].to_numpy().view("u8"))
     keys, *parts = (common[c].to_numpy()[order] for c in ("hash", "known", "base", "adds"))
+    keys = keys.view("u8")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = _index(keys)
         for block in _blocks(batches, 250_000):
             document, position, runs = _runs(block.column("words"), DEPTH + 1)
             n = block.num_rows
@@ -288,8 +350,13 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
             totals = [np.zeros(n), sizes * unknown_base, sizes * unknown_adds]
             rare, owner = [], []
             for length, run in enumerate(runs, 1):
-                inner = np.flatnonzero(_passes(held, run) & (position >= length - 1))
-                at = _find(keys, run[inner])
+                if length <= DEPTH:
+                    passes = _passes(held, run) if length > 1 else np.ones(len(run), bool)
+                    inner = np.flatnonzero(passes & (position >= length - 1))
+                else:  # the longest runs are no contexts, so the tree holds one only beside its context
+                    inner = np.flatnonzero(np.roll(passes, 1) & (position >= length - 1))
+                    inner = inner[_passes(held, run[inner])]
+                at = _find(keys, index, run[inner])
                 found = at >= 0
                 for total, part in zip(totals, parts):
                     total += np.bincount(document[inner[found]], part[at[found]], minlength=n)
