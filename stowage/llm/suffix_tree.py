@@ -50,8 +50,9 @@ LEAST_GAIN = 10.0
 #: Weight of the shorter context's distribution, in occurrences.
 SMOOTHING = 2.0
 BROADCAST_ENTRIES = 2_000_000
-#: Bits of a hash that choose a place in a filter. A fuller filter lets more keys through to the joins and loses none.
-FILTER_BITS = 28
+#: A filter has this many bits for each of its hashes, and 2 to the power of ``FILTER_BITS`` at most. A fuller
+#: filter lets more keys through to the joins and loses none.
+KEY_BITS, FILTER_BITS = 128, 28
 #: Bits of a run's hash that its first, compact count tells apart: those that choose its slice, and 32 more.
 SLICE_BITS = 10
 
@@ -141,27 +142,27 @@ def _find(keys: np.ndarray, index: tuple[np.ndarray, int], wanted: np.ndarray) -
 
 def hash_filter(keys: DataFrame) -> np.ndarray:
     """A bit map with two bits for each ``hash`` in ``keys``, chosen by the first bits of the hash."""
-    mask = (1 << FILTER_BITS) - 1
-    first = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
-    second = F.shiftrightunsigned("hash", 32 - SLICE_BITS).bitwiseAND(F.lit(mask))
+    bits = min(max((KEY_BITS * keys.count()).bit_length(), 16), FILTER_BITS)
+    out = np.zeros(1 << (bits - 6), "i8")
+    first = F.shiftrightunsigned("hash", 64 - bits)
+    second = F.shiftrightunsigned("hash", 32 - SLICE_BITS).bitwiseAND(F.lit((1 << bits) - 1))
     place = keys.select(F.explode(F.array(first, second)).alias("place"))
-    bits = place.select(F.shiftright("place", 6).alias("at"), F.col("place").bitwiseAND(F.lit(63)).cast("int").alias("bit"))
-    found = bits.groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
-    out = np.zeros(1 << (FILTER_BITS - 6), "i8")
+    single = place.select(F.shiftright("place", 6).alias("at"), F.col("place").bitwiseAND(F.lit(63)).cast("int").alias("bit"))
+    found = single.groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
     out[found["at"].to_numpy()] = found["bits"].to_numpy()
     return out.view("u8")
 
 
 def _passes(held: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each of ``keys`` may be among those of the filter ``held``."""
-    keys = keys.view("u8")
+    keys, bits = keys.view("u8"), len(held).bit_length() + 5
 
     def has(place: np.ndarray) -> np.ndarray:
         return (held[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
-    passes = has(keys >> np.uint64(64 - FILTER_BITS))
+    passes = has(keys >> np.uint64(64 - bits))
     some = np.flatnonzero(passes)
-    passes[some] = has((keys[some] >> np.uint64(32 - SLICE_BITS)) & np.uint64((1 << FILTER_BITS) - 1))
+    passes[some] = has((keys[some] >> np.uint64(32 - SLICE_BITS)) & np.uint64((1 << bits) - 1))
     return passes
 
 
