@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.llm.storage import number_rows, settle, stage
+from stowage.llm.storage import keep_rows, number_rows, settle, stage
 from stowage.session import read_table, run_dir
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -118,4 +118,4 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     stay = settle(
         lambda: decide(texts, new_index(docs.sparkSession)).where("kept").select(F.col("_row").alias(row)), "kept-rows"
     )
-    return numbered.join(stay, row, "left_semi").drop(row)
+    return keep_rows(numbered, stay, row).drop(row)

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.llm.components import components
-from stowage.llm.storage import discard, number_rows, settle, stage
+from stowage.llm.storage import discard, keep_rows, number_rows, settle, stage
 from stowage.session import read_table, ship_by_value
 
 ship_by_value(__name__)
@@ -213,6 +213,8 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, simil
                 [batch.column("a").filter(found), batch.column("b").filter(found)], ["a", "b"]
             )
 
+    # Most texts are in no pair and need not be moved.
+    texts = keep_rows(texts.select("_row", "words"), pairs.select(F.explode(F.array("a", "b")).alias("_row")))
     left = texts.select(F.col("_row").alias("a"), F.col("words").alias("words_a"))
     right = texts.select(F.col("_row").alias("b"), F.col("words").alias("words_b"))
     return pairs.join(left, "a").join(right, "b").mapInArrow(run, "a long, b long")
@@ -271,7 +273,7 @@ def remaining_links(
         "open-buckets",
     )
     members = stage(members.join(open_buckets, "bucket"), "open-members")
-    texts = stage(texts.join(members.select("_row").distinct(), "_row", "left_semi").select("_row", "words"), "open-texts")
+    texts = stage(keep_rows(texts.select("_row", "words"), members.select("_row")), "open-texts")
     size = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_WORDS)
     blocks = (
         members.join(texts.select("_row", F.size("words").alias("size")), "_row")
@@ -372,10 +374,7 @@ def group(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     hashed = stage(word_hashes(docs), "word-hashes")
     keys = stage(hashed.select("_row", "doc_id", "key", "key2"), "text-keys")
     texts = stage(keys.groupBy("key", "key2").agg(F.min("_row").alias("text"), F.count("*").alias("same_text")), "texts")
-    distinct = stage(
-        hashed.select("_row", "words").join(texts.select(F.col("text").alias("_row")), "_row", "left_semi"),
-        "distinct-texts",
-    )
+    distinct = stage(keep_rows(hashed.select("_row", "words"), texts.select(F.col("text").alias("_row"))), "distinct-texts")
     discard(hashed)
     roots = settle(lambda: components(similar_links(distinct, similarity)), "near-copies")
     discard(distinct)
@@ -409,4 +408,4 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     numbered, row = number_rows(docs, "numbered-documents")
     texts = numbered.select(F.col(row).alias("_row"), "doc_id", "text")
     stay = settle(lambda: group(texts).where("kept").select(F.col("_row").alias(row)), "kept-rows")
-    return numbered.join(stay, row, "left_semi").drop(row)
+    return keep_rows(numbered, stay, row).drop(row)

@@ -20,6 +20,9 @@ from stowage.sinks import hadoop_fs
 _paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _passing: list[list[DataFrame]] = []
 
+#: A bit map of row numbers with more entries than this, each for 64 numbers, is joined and not broadcast: about 60 MB.
+BROADCAST_ENTRIES = 1_000_000
+
 
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in a new shared folder and read it back."""
@@ -67,3 +70,21 @@ def number_rows(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """``df`` with a unique long per row, equal on every later read, and that column's name."""
     row = free_name(df, "_row")
     return stage(df.withColumn(row, F.monotonically_increasing_id()), name), row
+
+
+def keep_rows(df: DataFrame, rows: DataFrame, row: str = "_row") -> DataFrame:
+    """The rows of ``df`` whose number in column ``row`` is among those in ``rows``.
+
+    The numbers travel as a bit map and not as a list, so up to some ten million rows
+    long texts are filtered where they lie, without a shuffle.
+    """
+    place, bits = free_name(df, "_place"), free_name(df, "_bits")
+    nth = F.col(row).bitwiseAND(F.lit(63)).cast("int")
+    entries = stage(
+        rows.groupBy(F.shiftright(row, 6).alias(place)).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), nth)).alias(bits)),
+        "row-bits",
+    )
+    if entries.count() <= BROADCAST_ENTRIES:
+        entries = F.broadcast(entries)
+    held = df.withColumn(place, F.shiftright(row, 6)).join(entries, place)
+    return held.where(F.getbit(bits, nth) == 1).select(df.columns)
