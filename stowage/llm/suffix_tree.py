@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -183,13 +184,15 @@ def count_runs(hashed: DataFrame, length: int, known: DataFrame, least: int) ->
     ``context`` is the run without its last token, ``shorter`` without its first;
     both are among ``known``, the runs one token shorter seen as often.
     """
-    held = hash_filter(known)
+    # Broadcast apart from the functions, which would be copied with all they hold each time Spark takes one.
+    broadcast = hashed.sparkSession.sparkContext.broadcast
+    held = broadcast(hash_filter(known))
 
     def ends(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where runs that may be frequent end, the hashes of all runs one token shorter, and those of the runs."""
         _, position, runs = _runs(block.column("words"), length - 1)
         inner = runs[-1]
-        passes = _passes(held, inner)
+        passes = _passes(held.value, inner)
         at = np.flatnonzero(passes & np.roll(passes, 1) & (position >= length - 1))
         return at, inner, _join_runs(inner[at - 1], inner[at])
 
@@ -213,32 +216,31 @@ def count_runs(hashed: DataFrame, length: int, known: DataFrame, least: int) ->
 
     # A first count takes four bytes for each run; only runs that it finds frequent are then counted with their parts.
     short = hashed.select("words").mapInArrow(shorten, "slice long, runs binary")
-    likely = hash_filter(stage(short.groupBy("slice").applyInArrow(frequent, "hash long"), "likely-runs"))
+    likely = broadcast(hash_filter(stage(short.groupBy("slice").applyInArrow(frequent, "hash long"), "likely-runs")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, BLOCK_TOKENS):
             at, inner, runs = ends(block)
-            passes = _passes(likely, runs)
+            passes = _passes(likely.value, runs)
             at = at[passes]
-            _, first, n = np.unique(runs[passes], return_index=True, return_counts=True)
+            runs, first, n = np.unique(runs[passes].view("u8"), return_index=True, return_counts=True)
             at = at[first]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(inner[at - 1]), pa.array(inner[at]), pa.array(n)], ["context", "shorter", "n"]
-            )
+            slices, starts = np.unique(runs >> np.uint64(64 - SLICE_BITS), return_index=True)
+            bounds = np.append(starts, len(runs)).astype("i4")
+            lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (inner[at - 1], inner[at], n.astype("i4"))]
+            yield pa.RecordBatch.from_arrays([pa.array(slices.astype("i8")), *lists], ["slice", "context", "shorter", "n"])
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            run = _join_runs(batch.column("context").to_numpy(), batch.column("shorter").to_numpy())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(run)], ["context", "shorter", "n", "hash"])
-
-    counted = (
-        hashed.select("words")
-        .mapInArrow(count, "context long, shorter long, n long")
-        .groupBy("context", "shorter")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= least)
-    )
-    return counted.mapInArrow(name, "context long, shorter long, n long, hash long")
+    def add(table: pa.Table) -> pa.Table:
+        context, shorter, n = (pc.list_flatten(table[c]).to_numpy() for c in ("context", "shorter", "n"))
+        runs, first, run = np.unique(_join_runs(context, shorter), return_index=True, return_inverse=True)
+        total = np.bincount(run, n, minlength=len(runs)).astype("i8")
+        often = total >= least
+        first = first[often]
+        return pa.table({"context": context[first], "shorter": shorter[first], "n": total[often], "hash": runs[often]})
+
+    # A block's runs of one slice travel as one row, and not each as its own.
+    counted = hashed.select("words").mapInArrow(count, "slice long, context array<long>, shorter array<long>, n array<int>")
+    return counted.groupBy("slice").applyInArrow(add, "context long, shorter long, n long, hash long")
 
 
 def weigh(runs: DataFrame, known: DataFrame) -> DataFrame:
@@ -302,6 +304,14 @@ def common_count(tree: DataFrame) -> int:
     return least
 
 
+def sorted_entries(tree: DataFrame) -> list[np.ndarray]:
+    """The columns ``hash``, ``known``, ``base`` and ``adds`` of ``tree``, in order of the unsigned hash."""
+    found = tree.select("hash", "known", "base", "adds").toArrow()
+    order = np.argsort(found["hash"].to_numpy().view("u8"))
+    keys, *parts = (column.to_numpy()[order] for column in found.columns)
+    return [keys.view("u8"), *parts]
+
+
 def score(docs: DataFrame, learn: Column) -> DataFrame:
     """Score every row of ``docs`` with a model of the rows for which ``learn`` holds."""
     hashed = stage(
@@ -332,17 +342,16 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
     tree = tree.select(
         "hash",
         "n",
-        F.col("c").isNotNull().cast("long").alias("known"),
+        F.col("c").isNotNull().cast("tinyint").alias("known"),
         F.coalesce(base - unknown_base, F.lit(0.0)).alias("base"),
         (F.col("adds") - F.when(F.col("c").isNotNull(), unknown_adds).otherwise(0.0)).alias("adds"),
     )
-    held, least = hash_filter(tree.where("known = 0")), max(LEAST_COUNT, common_count(tree))
-    common = tree.where(F.col("n") >= least).drop("n").toArrow()
-    order = np.argsort(common["hash"].to_numpy().view("u8"))
-    keys, *parts = (common[c].to_numpy()[order] for c in ("hash", "known", "base", "adds"))
-    keys = keys.view("u8")
+    broadcast, least = docs.sparkSession.sparkContext.broadcast, max(LEAST_COUNT, common_count(tree))
+    runs_held = broadcast(hash_filter(tree.where("known = 0")))
+    common = broadcast(sorted_entries(tree.where(F.col("n") >= least)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, (keys, *parts) = runs_held.value, common.value
         index = _index(keys)
         for block in _blocks(batches, 250_000):
             document, position, runs = _runs(block.column("words"), DEPTH + 1)
