@@ -1,8 +1,9 @@
-"""Listing stored folder trees level by level.
+"""Listing stored folder trees in rounds.
 
-Each round lists all known folders of one level, dealt out to many tasks, and the
-folders they hold make up the next round. One deep or wide tree is therefore listed
-in parallel, and there are as many rounds as the tree has levels. A task passes
+Each round lists all known folders, dealt out to many tasks. A task goes on into the
+folders it finds until it has seen ``SUBTREE_ENTRIES`` entries below the one it was given;
+the others make up the next round. A small tree is therefore listed by one task in one
+round and a large one in parallel, with no more rounds than it has levels. A task passes
 entries on in batches and, on a file system that is mounted, reads them one at a time,
 so a folder with very many files needs no more memory than a small one. An object store
 answers with one whole folder at a time.
@@ -26,6 +27,8 @@ from stowage.sources.store import open_root
 ship_by_value(__name__)
 
 BATCH_ENTRIES = 10_000
+#: Entries that a task sees below a given folder before it leaves further folders to the next round.
+SUBTREE_ENTRIES = 250
 
 _SCHEMA = pa.schema(
     [
@@ -62,6 +65,23 @@ def _entries(filesystem, folder: str) -> Iterator[tuple[str, bool, int | None, i
         yield info.base_name, is_folder, None if is_folder else info.size, info.mtime_ns
 
 
+def _subtree(filesystem, base: str, key: str) -> Iterator[tuple[str, bool, int | None, int | None]]:
+    """The files below the folder ``key``, and the folders there that are still to be listed."""
+    seen, waiting = 0, [key]
+    while waiting:
+        folder = waiting.pop()
+        if seen >= SUBTREE_ENTRIES:
+            yield folder, True, None, None
+            continue
+        for name, is_folder, *about in _entries(filesystem, f"{base}/{folder}".rstrip("/")):
+            seen += 1
+            path = f"{folder}/{name}".lstrip("/")
+            if is_folder and seen < SUBTREE_ENTRIES:
+                waiting.append(path)
+            else:
+                yield path, is_folder, *about
+
+
 def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def batch_of(rows: list) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _SCHEMA)], schema=_SCHEMA)
@@ -70,8 +90,8 @@ def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for root, key in zip(batch.column("root").to_pylist(), batch.column("key").to_pylist()):
             filesystem, base = open_root(root)
-            for name, *rest in _entries(filesystem, f"{base}/{key}".rstrip("/")):
-                rows.append((root, f"{key}/{name}".lstrip("/"), *rest))
+            for entry in _subtree(filesystem, base, key):
+                rows.append((root, *entry))
                 if len(rows) == BATCH_ENTRIES:
                     yield batch_of(rows)
                     rows = []
@@ -84,16 +104,16 @@ def list_tree(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
 
     ``key`` is the path relative to its root. A root that does not exist gives no rows.
     """
-    levels = run_dir(spark, "tree-listing")
+    rounds = run_dir(spark, "tree-listing")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    folders = spark.createDataFrame([(root, "") for root in dict.fromkeys(roots)], "root string, key string")
-    depth = 0
-    while depth == 0 or not folders.isEmpty():
-        level = f"{levels}/depth={depth}"
-        folders.repartition(tasks, "root", "key").mapInArrow(_list_folders, _COLUMNS).write.parquet(level)
-        folders = spark.read.schema(_COLUMNS).parquet(level).where("is_folder").select("root", "key")
-        depth += 1
-    return spark.read.schema(_COLUMNS).parquet(levels).where("not is_folder").select("root", "key", "size", "modified_ns")
+    start = [(root, "") for root in dict.fromkeys(roots)]
+    folders, known, number = spark.createDataFrame(start, "root string, key string"), len(start), 0
+    while number == 0 or known:
+        found = f"{rounds}/round={number}"
+        folders.repartition(max(1, min(tasks, known)), "root", "key").mapInArrow(_list_folders, _COLUMNS).write.parquet(found)
+        folders = spark.read.schema(_COLUMNS).parquet(found).where("is_folder").select("root", "key")
+        known, number = folders.count(), number + 1
+    return spark.read.schema(_COLUMNS).parquet(rounds).where("not is_folder").select("root", "key", "size", "modified_ns")
 
 
 def list_objects(spark: SparkSession, roots: Sequence[str]) -> DataFrame:

@@ -37,6 +37,16 @@ def test_tree_is_listed_whole_by_many_tasks(spark, scratch, monkeypatch):
     assert sizes == [3, 2]
 
 
+def test_small_trees_take_one_round_and_large_ones_are_shared(spark, scratch, monkeypatch):
+    _write(scratch, FILES)
+    top = [tree.pa.RecordBatch.from_pydict({"root": [scratch], "key": [""]})]
+    left = lambda: [row["key"] for batch in tree._list_folders(iter(top)) for row in batch.to_pylist() if row["is_folder"]]
+    assert left() == []
+    monkeypatch.setattr(tree, "SUBTREE_ENTRIES", 6)
+    assert left()
+    assert {r.key: r.size for r in tree.list_tree(spark, [scratch]).collect()} == {key: len(data) for key, data in FILES.items()}
+
+
 def test_usage_of_every_folder(spark, scratch):
     _write(scratch, FILES)
     files, sizes, all_files, all_sizes = Counter(), Counter(), Counter(), Counter()
