@@ -7,14 +7,15 @@ linked texts form one component.
 To find the links without comparing all fingerprints, each is cut into segments and
 mapped to the number of bits set in each segment. The Manhattan distance of two
 such points is never more than the number of bits in which the fingerprints differ.
-Of two linked fingerprints, one half of the segments is therefore at distance 0 or 1.
-The points of each half lie on a grid, and a fingerprint goes to its own cell and to the
-neighbours with one bit more; linked ones then share a cell where one of them is at home.
-All fingerprints that meet in a cell are verified bit by bit.
+Of two linked fingerprints, one half of the segments is therefore at distance 0 or 1, and
+one quarter of that half has equal bits. So a fingerprint travels to four places, one for
+the bits of each quarter, and not to every cell. The points of the quarter beside it lie on
+a grid there: a fingerprint goes to its own cell and to the neighbours with one bit more, and
+linked ones share a cell. All fingerprints that meet in a cell are verified bit by bit.
 
 Equal fingerprints are one from the start. Of the links in a cell only so many are kept
 as hold its components together, so that a large group of copies gives as many links as
-it has members. Cells with over ``BLOCK_FINGERPRINTS`` are dealt into blocks, and each two
+it has members. Places with over ``BLOCK_FINGERPRINTS`` are dealt into blocks, and each two
 blocks meet in one task.
 
 Only ASCII capitals are folded and only ASCII white space separates words. A text of
@@ -42,9 +43,10 @@ ship_by_value(__name__)
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
-#: Bits of a segment; half a fingerprint has 16 of them.
+#: Bits of a segment; a quarter of a fingerprint has 8 of them.
 SEGMENT_BITS = 2
-#: Fingerprints of a cell that one task compares with as many others.
+QUARTER_BITS = 16
+#: Fingerprints of a place that one task compares with as many others.
 BLOCK_FINGERPRINTS = 20_000
 
 
@@ -93,37 +95,32 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     return hashed.mapInArrow(run, "doc_id long, fingerprint long")
 
 
-def _cells(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each fingerprint goes: its place in ``points``, the cell, and whether that is its own."""
-    odd, segment = np.uint64(0x5555555555555555), np.uint64(SEGMENT_BITS)
-    counts = (points & odd) + ((points >> np.uint64(1)) & odd)  # bits set in each segment
-    at, cells, home = [], [], []
-    for half in range(2):
-        own = (counts >> np.uint64(32 * half)) & np.uint64(0xFFFFFFFF) | np.uint64(half << 32)
-        at.append(np.arange(len(points)))
-        cells.append(own)
-        home.append(np.ones(len(points), bool))
-        for i in range(32 // SEGMENT_BITS):
-            shift = segment * np.uint64(i)
-            room = np.flatnonzero((own >> shift) & np.uint64(3) < SEGMENT_BITS)
-            at.append(room)
-            cells.append(own[room] + (np.uint64(1) << shift))
-            home.append(np.zeros(len(room), bool))
-    return tuple(map(np.concatenate, (at, cells, home)))
-
-
 def grid(distinct: DataFrame) -> DataFrame:
-    """The ``cell`` rows of each distinct ``fingerprint``; ``home`` marks its own cells."""
+    """The four ``place`` rows of each distinct ``fingerprint``: the number of a quarter, and above it that quarter's bits."""
+    bits = lambda quarter: F.shiftrightunsigned("fingerprint", QUARTER_BITS * quarter).bitwiseAND(2**QUARTER_BITS - 1)
+    places = F.array(*(bits(quarter) * 4 + quarter for quarter in range(4)))
+    return distinct.select(F.explode(places).alias("place"), "fingerprint")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = batch.column("fingerprint").to_numpy()
-            at, cells, home = _cells(points.view("u8"))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(cells.view("i8")), pa.array(points[at]), pa.array(home)], ["cell", "fingerprint", "home"]
-            )
 
-    return distinct.select("fingerprint").mapInArrow(run, "cell long, fingerprint long, home boolean")
+def _cells(places: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cells of the fingerprints of each place, in order, and the fingerprint in each.
+
+    ``places`` are in order, and their two lowest bits hold the number of the quarter that is equal.
+    """
+    odd, segment = np.uint64(0x5555), np.uint64(SEGMENT_BITS)
+    beside = (places.view("u8") & np.uint64(3)) ^ np.uint64(1)  # the other quarter of the same half
+    quarter = points >> (beside * np.uint64(QUARTER_BITS))
+    own = (quarter & odd) + ((quarter >> np.uint64(1)) & odd)  # bits set in each segment
+    nth = np.cumsum(np.diff(places, prepend=places[:1]) != 0).astype("u8") << np.uint64(QUARTER_BITS)
+    at, cells = [np.arange(len(points))], [nth | own]
+    for i in range(QUARTER_BITS // SEGMENT_BITS):
+        shift = segment * np.uint64(i)
+        room = np.flatnonzero((own >> shift) & np.uint64(3) < SEGMENT_BITS)
+        at.append(room)
+        cells.append((nth | own)[room] + (np.uint64(1) << shift))
+    at, cells = np.concatenate(at), np.concatenate(cells)
+    order = np.argsort(cells, kind="stable")
+    return cells[order].view("i8"), points[at[order]]
 
 
 def _links(points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -146,19 +143,17 @@ def _links(points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def close_links(distinct: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that join all ``distinct`` fingerprints that ``MAX_BITS`` or fewer bits tell apart."""
-    placed = stage(grid(distinct), "fingerprint-cells")
-    sizes = placed.groupBy("cell").agg(F.count("*").alias("points"), F.bool_or("home").alias("lived_in"))
-    shared = stage(
-        sizes.where("points > 1 and lived_in").select("cell", F.ceil(F.col("points") / BLOCK_FINGERPRINTS).cast("int").alias("blocks")),
-        "shared-cells",
-    )
-    block = F.pmod(F.xxhash64("fingerprint"), "blocks").cast("int")
+    placed = grid(distinct)
+    sizes = placed.groupBy("place").agg(F.count("*").alias("points")).where(F.col("points") > BLOCK_FINGERPRINTS)
+    crowded = sizes.select("place", F.ceil(F.col("points") / BLOCK_FINGERPRINTS).alias("blocks"))
+    pair = F.least("block", "other") * 2**18 + F.greatest("block", "other") * 2**40  # above the 18 bits of a place
     met = (
-        placed.join(shared, "cell")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        placed.join(F.broadcast(crowded), "place", "left")
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+        .withColumn("block", F.pmod(F.xxhash64("fingerprint"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .where("blocks = 1 or block != other")
-        .select(F.xxhash64("cell", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "fingerprint")
+        .select((F.col("place") + pair).alias("place"), "fingerprint")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,15 +173,15 @@ def close_links(distinct: DataFrame) -> DataFrame:
 
         held = [np.zeros(0, "i8"), np.zeros(0, "u8")]
         for batch in batches:
-            columns = batch.column("cell").to_numpy(), batch.column("fingerprint").to_numpy().view("u8")
+            columns = batch.column("place").to_numpy(), batch.column("fingerprint").to_numpy().view("u8")
             held = [np.concatenate(pair) for pair in zip(held, columns)]
-            if len(held[0]):  # the last cell may go on in the next batch
+            if len(held[0]):  # the last place may go on in the next batch
                 last = int(np.searchsorted(held[0], held[0][-1]))
-                yield from link(*(x[:last] for x in held))
+                yield from link(*_cells(*(x[:last] for x in held)))
                 held = [x[last:] for x in held]
-        yield from link(*held)
+        yield from link(*_cells(*held))
 
-    together = met.repartition("cell").sortWithinPartitions("cell")
+    together = met.repartition("place").sortWithinPartitions("place")
     return together.mapInArrow(compare, "a long, b long").distinct()
 
 

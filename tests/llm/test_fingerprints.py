@@ -72,6 +72,12 @@ def test_no_link_is_lost_in_any_cell(spark, monkeypatch, block):
     assert {x: root(x) for x in points} == plain_roots(points)
 
 
+def test_a_fingerprint_travels_to_four_places(spark):
+    rows = spark.createDataFrame([(x,) for x in (0, -1, 3, 1 << 62)], "fingerprint long")
+    placed = [(r.place, r.fingerprint % (1 << 64)) for r in fingerprints.grid(rows).collect()]
+    assert sorted(placed) == sorted((4 * (x % (1 << 64) >> 16 * q & 0xFFFF) + q, x % (1 << 64)) for x in (0, -1, 3, 1 << 62) for q in range(4))
+
+
 def test_rows_without_ids_and_empty_tables(spark):
     rows = [(None, "a lonely text here", "x", 1), (None, None, "x", 1), (3, None, "x", 1)]
     found = fingerprints.link_documents(spark.createDataFrame(rows, SCHEMA)).collect()
