Count only the best scores of each block of vectors

Symptom: op4_nearest_vectors spends most of its Python time on counting scores, not on computing them.
Evidence: For each block of 1,024 vectors every query filled and summed up a histogram of 4,096 bins, of which only the few bins down to the block's own k-th score were passed on.
Fix: The k-th score of the block is found first, by partial sorting, and only scores from its bin on are put in bins and counted.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 184 -> 150 s, shuffle 0.16 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 102 -> 109 MB; at 6 GB of input CPU 2547 -> 1072 s, shuffle 9.99 -> 7.11 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.52 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 323 -> 419 MB; with hot keys, at 0.6 GB of input CPU 151 -> 135 s, shuffle 0.13 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 109 MB.

@@ -44,7 +44,9 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
 
 
 def _scores(queries: pa.Table, vectors: pa.Table, exact_in_double: bool):
-    """Score rows of 128 queries at a time; the query's own row scores the least."""
+    """Scores of 128 queries at a time, and which of them are not of the query's own row."""
+    if not len(vectors):
+        return
     left, right = _matrix(queries["vector"]), _matrix(vectors["vector"])
     width = min(left.shape[1], right.shape[1])
     left, right = left[:, :width], right[:, :width]
@@ -94,16 +96,17 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
 
     def count(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         out = []
-        low, high, width, need = (queries[c].to_numpy() for c in ("low", "high", "width", "need"))
+        low, high, width = (queries[c].to_numpy() for c in ("low", "high", "width"))
         for rows, scores, other in _scores(queries, candidates, fits):
-            bins = (scores - low[rows, None]) // width[rows, None]
             inside = (scores >= low[rows, None]) & (scores < high[rows, None]) & other
-            flat = (bins + BINS * np.arange(len(bins))[:, None])[inside]
-            counts = np.bincount(flat, minlength=BINS * len(bins)).reshape(len(bins), BINS)
-            above = counts[:, ::-1].cumsum(axis=1)[:, ::-1] - counts
-            # a bin below this block's own k-th score can't hold the global one
-            query, held = np.nonzero((counts > 0) & (above < need[rows, None]))
-            out.append((queries["_row"].to_numpy()[rows][query], held, counts[query, held]))
+            # a bin below that of this block's own k-th score can't hold the global one
+            ranked, nth = np.where(inside, scores, low[rows, None]), max(0, scores.shape[1] - k)
+            least = np.partition(ranked, nth, axis=1)[:, nth]
+            least -= (least - low[rows]) % width[rows]
+            query, at = np.nonzero(inside & (scores >= least[:, None]))
+            bins = (scores[query, at] - low[rows][query]) // width[rows][query]
+            held, counts = np.unique(query * BINS + bins, return_counts=True)
+            out.append((queries["_row"].to_numpy()[rows][held // BINS], held % BINS, counts))
         columns = [np.concatenate(x) if x else np.zeros(0, "i8") for x in (zip(*out) if out else ([], [], []))]
         return pa.table([pa.array(x.astype("i8")) for x in columns], ["_row", "bin", "n"])
 

@@ -65,6 +65,21 @@ def test_top_k_agrees_with_brute_force(spark):
     assert vector_search.top_k(df.limit(0), F.col("vec_id") == 50, 5).count() == 0
 
 
+def test_top_k_of_more_vectors_than_a_block_holds(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_VECTORS", 64)
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 4)
+    rng = np.random.default_rng(2)
+    vectors = rng.integers(-300, 300, (700, 8))
+    vectors[100:400] = vectors[100]  # one very common vector, which many queries have at their k-th place
+    vectors[500] = 0
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<long>")
+    scores = vectors @ vectors.T
+    for k in (1, 7, 100):
+        found = sorted(tuple(r) for r in vector_search.top_k(df, F.col("vec_id") % 50 == 0, k).collect())
+        best = {i: sorted((-int(scores[i, j]), j) for j in range(700) if j != i)[:k] for i in range(0, 700, 50)}
+        assert found == [(i, rank, j, -s) for i, rows in best.items() for rank, (s, j) in enumerate(rows, 1)]
+
+
 def test_each_speaker_is_the_assistant_once(spark):
     # Chat turns made up for this test.
     turns = [
