@@ -3,9 +3,10 @@
 Every query is scored against every vector, block by block. The first passes
 only count scores: each pass spreads the interval that still holds a query's
 k-th score over the bins of one global histogram and keeps the bin where the
-count reaches k, until a bin is one whole score wide. The last pass keeps what
-lies above that score, and of the vectors that tie with it those with the
-smallest ids. No task ever holds a query's full list of scores.
+count reaches k. Only queries with more than ``RANKED_SCORES`` in that bin need
+another pass, until a bin is one whole score wide. The last pass keeps what lies
+in that bin or above, and of the vectors that tie with its lowest score those with
+the smallest ids. No task ever holds a query's full list of scores.
 
 Vectors are whole numbers, so scores are exact. One that is null, has no id, or
 holds a null or non-finite component takes no part. Shorter vectors count as
@@ -16,6 +17,8 @@ all. Columns other than the id and the vector are never read.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,6 +33,8 @@ ship_by_value(__name__)
 BLOCK_VECTORS = 1024
 BLOCK_QUERIES = 1024
 BINS = 4096
+#: Scores in the bin of a query's k-th score that are ranked as they are, without another pass to narrow the bin.
+RANKED_SCORES = 100
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -74,10 +79,13 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
         F.count_if("asks").alias("queries"),
         F.max(F.size("vector")).alias("width"),
         F.max(F.expr("aggregate(vector, 0L, (m, x) -> greatest(m, abs(x)))")).alias("most"),
+        F.max(F.expr("aggregate(vector, 0D, (s, x) -> s + double(x) * double(x))")).alias("square"),
     ).first()
     bound = (size.width or 0) * (size.most or 0) ** 2
     fits = bound < 2**53
-    slots, blocks = -(-size.rows // BLOCK_VECTORS) or 1, -(-size.queries // BLOCK_QUERIES) or 1
+    if fits:  # the longest vector's product with itself is then exact, and no product is larger
+        bound = int(size.square or 0)
+    slots = -(-size.rows // BLOCK_VECTORS) or 1
 
     def spread(df: DataFrame, own: str, n: int, other: str, others: int) -> DataFrame:
         """Deal rows to ``n`` blocks, each beside every block of the other side."""
@@ -85,10 +93,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
             other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
         )
 
-    placed = spread(vectors.select("_row", "vec_id", "vector"), "slot", slots, "block", blocks)
     asking = vectors.where("asks").select(*(F.col(c).alias(c) for c in ("_row", "vec_id", "vector")))
 
-    def score(state: DataFrame, run, schema: str) -> DataFrame:
+    def score(state: DataFrame, number: int, run, schema: str) -> DataFrame:
+        """Score the queries in ``state``, of which there are ``number``, against all vectors."""
+        blocks = -(-number // BLOCK_QUERIES) or 1
+        placed = spread(vectors.select("_row", "vec_id", "vector"), "slot", slots, "block", blocks)
         queries = spread(asking.join(state, "_row"), "block", blocks, "slot", slots)
         return (
             queries.groupBy("slot", "block").cogroup(placed.groupBy("slot", "block")).applyInArrow(run, schema)
@@ -113,8 +123,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     width = -(-(2 * bound + 1) // BINS)
     start = {"low": -bound, "high": bound + 1, "width": width, "need": k}
     state = asking.select("_row", *(F.lit(v).cast("long").alias(c) for c, v in start.items()))
-    while True:
-        histogram = score(state, count, "_row long, bin long, n long").groupBy("_row", "bin").agg(F.sum("n").alias("n"))
+    remaining, settled = size.queries, []
+    while remaining or not settled:
+        histogram = score(state, remaining, count, "_row long, bin long, n long").groupBy("_row", "bin").agg(F.sum("n").alias("n"))
         higher = F.sum("n").over(Window.partitionBy("_row").orderBy(F.desc("bin"))) - F.col("n")
         narrow = -(-width // BINS)
         state = stage(
@@ -122,19 +133,20 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
             .join(state, "_row")
             .where("higher < need")
             .groupBy("_row", "low", "width", "need")
-            .agg(F.min(F.struct("bin", "higher")).alias("last"))
+            .agg(F.min(F.struct("bin", "higher", "n")).alias("last"))
             .select(
                 "_row",
                 (F.col("low") + F.col("last.bin") * F.col("width")).alias("low"),
                 (F.col("low") + (F.col("last.bin") + 1) * F.col("width")).alias("high"),
                 F.lit(narrow).cast("long").alias("width"),
                 (F.col("need") - F.col("last.higher")).alias("need"),
+                (F.lit(width > 1) & (F.col("last.n") > RANKED_SCORES)).alias("crowded"),
             ),
             "search-state",
         )
-        if width == 1:
-            break
-        width = narrow
+        settled.append(state.where("not crowded").drop("crowded"))
+        state = state.where("crowded").drop("crowded")
+        remaining, width = state.count(), narrow
 
     def keep(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         ids = candidates["vec_id"].to_numpy()
@@ -153,7 +165,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
 
     best = Window.partitionBy("_row").orderBy(F.desc("score"), "vec_id")
     return (
-        score(state, keep, "_row long, query_id long, vec_id long, score long")
+        score(reduce(DataFrame.union, settled), size.queries, keep, "_row long, query_id long, vec_id long, score long")
         .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from stowage.llm import arc_convert, perspectives, vector_search
+from stowage.llm.storage import stage
 
 HEADER = "HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"
 
@@ -80,6 +81,17 @@ def test_top_k_of_more_vectors_than_a_block_holds(spark, monkeypatch):
         assert found == [(i, rank, j, -s) for i, rows in best.items() for rank, (s, j) in enumerate(rows, 1)]
 
 
+def test_only_crowded_scores_take_another_pass(spark, monkeypatch):
+    staged = []
+    monkeypatch.setattr(vector_search, "stage", lambda df, name: staged.append(name) or stage(df, name))
+    vectors = np.random.default_rng(3).integers(-300, 300, (400, 8)).tolist()
+    frame = lambda rows: spark.createDataFrame(list(enumerate(rows)), "vec_id long, vector array<long>")
+    assert vector_search.top_k(frame(vectors), F.col("vec_id") % 50 == 0, 5).count() == 8 * 5
+    assert staged.count("search-state") == 1
+    assert vector_search.top_k(frame(vectors + vectors[:1] * 150), F.col("vec_id") == 0, 5).count() == 5
+    assert staged.count("search-state") == 3
+
+
 def test_each_speaker_is_the_assistant_once(spark):
     # Chat turns made up for this test.
     turns = [
